@@ -172,9 +172,23 @@ def update_columns(spark: SparkSession, name: str, assignments: Mapping[str, Col
     return spark.table(name)
 
 
-def truncate_table(spark: SparkSession, name: str) -> DataFrame:
-    """Remove all rows and keep the table and its schema."""
-    spark.sql(f"TRUNCATE TABLE {name}")
+def truncate_table(spark: SparkSession, name: str, staging: str | None = None) -> DataFrame:
+    """Remove all rows and keep the table, its schema and its catalog entry.
+
+    Managed tables use ``TRUNCATE TABLE``.  Spark refuses that on tables whose
+    files live at an external location, so those are pointed at a new, empty
+    folder at ``staging`` instead; the old files are left for their owner.
+    """
+    meta = spark.catalog.getTable(name)
+    if meta.tableType == "MANAGED":
+        spark.sql(f"TRUNCATE TABLE {name}")
+    else:
+        if not staging:
+            raise ValueError(f"{name} is an external table: pass a staging folder for its empty version")
+        current = spark.table(name)
+        spark.createDataFrame([], current.schema).write.mode("errorifexists").parquet(staging)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{staging}'")
+        spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

@@ -11,7 +11,9 @@ from reportkit.operators import shape as SH
 from reportkit.operators import summaries as S
 from reportkit.sources.tables import read_table
 
-STREAMS_ORDER = [F.col("streams").desc_nulls_last(), F.col("track_id").asc()]
+def streams_order() -> list:
+    """Streams descending with NULL last, ties by ascending track id: a total order."""
+    return [F.col("streams").desc_nulls_last(), F.col("track_id").asc()]
 
 
 def _tracks(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
@@ -40,7 +42,7 @@ def bpm_bin_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _top_keyed(spark: SparkSession, base_dir: str, n: int) -> DataFrame:
-    return S.top_n(_tracks(spark, base_dir, "track_id", "musical_key", "streams"), STREAMS_ORDER, n, not_null="musical_key")
+    return S.top_n(_tracks(spark, base_dir, "track_id", "musical_key", "streams"), streams_order(), n, not_null="musical_key")
 
 
 def top_tracks_by_streams(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
@@ -55,7 +57,7 @@ def top_streams_key_distribution(spark: SparkSession, base_dir: str, n: int = 10
 
 def track_stream_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every track numbered by streams, NULL streams last, ties by track id."""
-    ranked = S.global_rank(_tracks(spark, base_dir, "track_id", "streams"), STREAMS_ORDER, "position")
+    ranked = S.global_rank(_tracks(spark, base_dir, "track_id", "streams"), streams_order(), "position")
     return ranked.select("position", "track_id", "streams")
 
 

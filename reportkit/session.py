@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,8 +14,9 @@ def shared_root(spark: SparkSession) -> str:
     Jobs that persist intermediate tables, stream checkpoints or staged
     rewrites put them under this folder, so every executor can reach them and
     a lost executor does not lose them.  The folder comes from the session
-    (``SparkContext.setCheckpointDir`` or ``spark.checkpoint.dir``); there is
-    deliberately no fallback to a machine-local temporary folder.
+    (``SparkContext.setCheckpointDir`` or ``spark.checkpoint.dir``).  Only a
+    local-mode session without the setting gets a fresh temporary folder; on a
+    cluster a missing setting is an error, never a machine-local fallback.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -22,6 +24,11 @@ def shared_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir() or root
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session without the setting (tests, notebooks): the
+        # machine's temporary folder is shared by every task, so use a new one.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reportkit-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No shared checkpoint folder: set spark.checkpoint.dir or call "
