@@ -135,7 +135,7 @@ def fiscal_from_parts(year: Column | str, month: Column | str, start_month: int)
     if start_month == 1:
         fy = year.cast("int")
     else:
-        fy = F.when(month >= start_month, year + 1).otherwise(year).cast("int")
+        fy = F.when(month >= start_month, year + 1).when(month < start_month, year).cast("int")
     return {"fiscal_year": fy, "fiscal_quarter": fq, "fiscal_month": fm}
 
 

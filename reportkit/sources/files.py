@@ -140,10 +140,19 @@ def json_record(v: Column, fields: Mapping[str, str]) -> tuple[Column, Column]:
     return F.struct(*typed), ok
 
 
-def parse_json_lines(lines: DataFrame, text: str, fields: Mapping[str, str], keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """JSON-lines text to typed records: ``(records, bad_lines)``; blank lines are ignored."""
+def parse_json_lines(lines: DataFrame, text: str, fields: Mapping[str, str], keep: tuple[str, ...] = (),
+                     strict_types: bool = True) -> tuple[DataFrame, DataFrame]:
+    """JSON-lines text to typed records: ``(records, bad_lines)``; blank lines are ignored.
+
+    A line is bad when it is not one complete JSON object, or -- with
+    ``strict_types`` -- when a present field cannot take its type; otherwise
+    such a field is NULL.
+    """
     body = lines.where(F.trim(F.col(text)) != "")
-    rec, ok = json_record(F.try_parse_json(F.col(text)), fields)
+    v = F.try_parse_json(F.col(text))
+    rec, ok = json_record(v, fields)
+    if not strict_types:
+        ok = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     parsed = body.select(*keep, F.col(text), rec.alias("_r"), ok.alias("_ok"))
     good = parsed.where("_ok").select(*keep, "_r.*")
     bad = parsed.where(~F.col("_ok")).select(*keep, F.col(text).alias("raw_text"))
@@ -154,7 +163,7 @@ def read_json_lines(spark: SparkSession, path: str, fields: Mapping[str, str]) -
     """Records of a JSON-lines file; blank lines and lines that are not a complete
     object are skipped.  Adds ``file_name``."""
     lines = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("file_name"))
-    good, _ = parse_json_lines(lines, "value", fields, keep=("file_name",))
+    good, _ = parse_json_lines(lines, "value", fields, keep=("file_name",), strict_types=False)
     return good.select("file_name", *fields)
 
 
