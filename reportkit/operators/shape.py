@@ -90,7 +90,10 @@ def recode(df: DataFrame, col: str, mapping: DataFrame, code: str = "code", labe
     """
     m = mapping.groupBy(F.col(code).alias("_code")).agg(F.first(label).alias("_label"))
     out = df.join(m, df[col] == m["_code"], "left")
-    return out.select(*df.columns, F.coalesce("_label", F.col(col)).alias(name or col))
+    recoded = F.coalesce("_label", df[col])
+    if name is None or name == col:
+        return out.select(*[recoded.alias(c) if c == col else df[c] for c in df.columns])
+    return out.select(*[df[c] for c in df.columns], recoded.alias(name))
 
 
 def combine_text(cols: Sequence[str], sep: str) -> Column:

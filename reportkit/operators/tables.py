@@ -56,11 +56,15 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     inserts an anti join of the batch against the matched keys.
     """
     cols = target.columns
-    src = source.select(*cols)
     keyed = F.lit(True)
     for k in keys:
         keyed = keyed & F.col(k).isNotNull()
-    src_keys = src.select(*keys).where(keyed).distinct()
+    counts = source.where(keyed).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # Several source rows for one key make the result ambiguous: fail the job.
+    checked = F.when(F.col("_n") > 1, F.raise_error(F.concat(
+        F.lit("several source rows for key "), F.to_json(F.struct(*keys))))).otherwise(F.col(keys[0]))
+    src_keys = counts.select(checked.alias(keys[0]), *keys[1:])
+    src = source.select(*cols)
     matched = target.select(*keys).join(src, list(keys), "inner").select(*cols)
     kept = target.join(src_keys, list(keys), "left_anti")
     inserted = src.join(matched.select(*keys).distinct(), list(keys), "left_anti")
