@@ -64,3 +64,38 @@ def staged_view_query(spark: SparkSession, base_dir: str) -> DataFrame:
         FROM account_feed_stage
         GROUP BY batch_id, source_system
     """)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+RENAME_ACCOUNT_COLUMNS_SQL = """
+SELECT account_id, company_code, account_name AS name, status_code AS status, region_code AS region, phone, email,
+  credit_limit, extra, created_on FROM account_master"""
+
+SELECT_BY_POSITION_SQL = "SELECT account_name FROM account_master"
+
+COLLAPSE_OTHER_STATUS_SQL = """
+SELECT account_id, company_code, status_code,
+  CASE WHEN status_code IN ('A', 'I', '') THEN status_code ELSE 'Other' END AS status_group FROM account_master"""
+
+RECODE_REGION_SQL = """
+SELECT m.account_id, m.company_code, m.region_code,
+  COALESCE((SELECT MIN(label) FROM code_labels c WHERE c.code_type = 'region' AND c.code = m.region_code),
+           m.region_code) AS region
+FROM account_master m"""
+
+COMBINE_CONTACT_TEXT_SQL = "SELECT account_id, company_code, concat_ws(' | ', phone, email) AS contact FROM account_master"
+
+ACCOUNT_COMPANY_LIST_SQL = """
+SELECT account_id, string_agg(DISTINCT company_code, ',' ORDER BY company_code) AS company_codes,
+  COUNT(DISTINCT company_code) AS codes FROM account_master GROUP BY account_id"""
+
+TRY_CAST_CREDIT_LIMITS_SQL = """
+SELECT batch_id, account_id, credit_limit_text,
+  CASE WHEN regexp_full_match(trim(credit_limit_text), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+       THEN TRY_CAST(trim(credit_limit_text) AS DOUBLE) END AS credit_limit
+FROM account_feed"""
+
+STAGED_VIEW_QUERY_SQL = """
+SELECT batch_id, source_system, COUNT(*) AS rows, COUNT(DISTINCT account_id) AS accounts
+FROM account_feed GROUP BY 1, 2"""

@@ -77,3 +77,94 @@ def fiscal_from_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return tracks.select("track_id", f["fiscal_year"].alias("fiscal_year"), f["fiscal_quarter"].alias("fiscal_quarter"),
                          f["fiscal_month"].alias("fiscal_month"), D.fiscal_year_name(f["fiscal_year"]).alias("fiscal_year_name"),
                          D.quarter_name(f["fiscal_quarter"]).alias("fiscal_quarter_name"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+_DAY_LABELS = """
+  CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS date, CAST(year(d) AS INTEGER) AS year,
+  CAST(quarter(d) AS INTEGER) AS quarter, 'Q' || quarter(d) AS quarter_name, CAST(month(d) AS INTEGER) AS month,
+  monthname(d) AS month_name, strftime(d, '%b') AS month_abbr, CAST(day(d) AS INTEGER) AS day,
+  CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week, dayname(d) AS day_name, strftime(d, '%a') AS day_abbr"""
+
+DATE_DIM_FISCAL_SQL = f"""
+WITH b AS (SELECT CAST(strptime(CAST(MIN(date_key) AS VARCHAR), '%Y%m%d') AS DATE) AS lo,
+                  CAST(strptime(CAST(MAX(date_key) AS VARCHAR), '%Y%m%d') AS DATE) AS hi FROM revenue_lines),
+days AS (SELECT CAST(g AS DATE) AS d FROM b,
+         generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(g))
+SELECT {_DAY_LABELS},
+  CAST(year(d + INTERVAL 3 MONTH) AS INTEGER) AS fiscal_year, CAST(quarter(d + INTERVAL 3 MONTH) AS INTEGER) AS fiscal_quarter,
+  CAST(month(d + INTERVAL 3 MONTH) AS INTEGER) AS fiscal_month, strftime(d, '%b %Y') AS year_month,
+  'FY ' || year(d + INTERVAL 3 MONTH) AS fiscal_year_name, 'Q' || quarter(d + INTERVAL 3 MONTH) AS fiscal_quarter_name
+FROM days"""
+
+DATE_DIM_FULL_SQL = """
+WITH b AS (SELECT year(MIN(order_date)) AS fy, year(MAX(order_date)) AS ty, MAX(order_date) AS today FROM revenue_lines),
+days AS (SELECT CAST(g AS DATE) AS d, today FROM b,
+         generate_series(CAST(make_date(b.fy, 1, 1) AS TIMESTAMP), CAST(make_date(b.ty, 12, 31) AS TIMESTAMP),
+                         INTERVAL 1 DAY) AS t(g)),
+x AS (SELECT d, today, (isodow(d) - 1) AS dow, (isodow(CAST(date_trunc('year', d) AS DATE)) - 1) AS dow_jan1,
+             (isodow(CAST(date_trunc('month', d) AS DATE)) - 1) AS dow_first FROM days)
+SELECT d AS date, CAST(year(d) AS INTEGER) AS year, CAST(date_trunc('year', d) AS DATE) AS start_of_year,
+  make_date(year(d), 12, 31) AS end_of_year, CAST(month(d) AS INTEGER) AS month,
+  CAST(date_trunc('month', d) AS DATE) AS start_of_month, last_day(d) AS end_of_month,
+  CAST(day(last_day(d)) AS INTEGER) AS days_in_month, CAST(day(d) AS INTEGER) AS day, dayname(d) AS day_name,
+  CAST(dow AS INTEGER) AS day_of_week, CAST(dayofyear(d) AS INTEGER) AS day_of_year, monthname(d) AS month_name,
+  left(monthname(d), 3) AS month_abbr, CAST(quarter(d) AS INTEGER) AS quarter,
+  CAST(date_trunc('quarter', d) AS DATE) AS start_of_quarter,
+  CAST(date_trunc('quarter', d) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS end_of_quarter,
+  CAST(floor((dayofyear(d) - 1 + dow_jan1) / 7) + 1 AS INTEGER) AS week_of_year,
+  CAST(floor((day(d) - 1 + dow_first) / 7) + 1 AS INTEGER) AS week_of_month,
+  CAST(d - dow * INTERVAL 1 DAY AS DATE) AS start_of_week, CAST(d + (6 - dow) * INTERVAL 1 DAY AS DATE) AS end_of_week,
+  CAST(year(d) AS INTEGER) AS fiscal_year, CAST(quarter(d) AS INTEGER) AS fiscal_quarter,
+  CAST(month(d) AS INTEGER) AS fiscal_month, CAST(date_diff('day', today, d) AS INTEGER) AS day_offset,
+  CAST(12 * (year(d) - year(today)) + month(d) - month(today) AS INTEGER) AS month_offset,
+  CAST(year(d) - year(today) AS INTEGER) AS year_offset,
+  CAST(4 * (year(d) - year(today)) + quarter(d) - quarter(today) AS INTEGER) AS quarter_offset,
+  left(monthname(d), 3) || ' ' || year(d) AS year_month, CAST(year(d) * 100 + month(d) AS INTEGER) AS year_month_code
+FROM x"""
+
+DATE_DIM_COMPACT_SQL = """
+WITH b AS (SELECT MIN(order_date) AS lo, MAX(order_date) AS hi FROM revenue_lines),
+days AS (SELECT CAST(g AS DATE) AS d FROM b,
+         generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(g))
+SELECT d AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+  CAST(quarter(d) AS INTEGER) AS quarter, monthname(d) AS month_name, CAST(dayofweek(d) AS INTEGER) AS day_of_week,
+  CAST(floor((dayofyear(d) - 1 + dayofweek(CAST(date_trunc('year', d) AS DATE))) / 7) + 1 AS INTEGER) AS week_of_year
+FROM days"""
+
+DATE_SPINE_RANGE_SQL = """
+WITH b AS (SELECT MIN(as_of_date) AS lo, MAX(as_of_date) AS hi FROM report_dates)
+SELECT CAST(g AS DATE) AS date, CAST(date_diff('day', b.lo, CAST(g AS DATE)) AS INTEGER) AS day_number
+FROM b, generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(g)"""
+
+DATE_SPINE_FROM_ORDER_DATES_SQL = """
+WITH b AS (SELECT MIN(order_date) AS lo, MAX(order_date) AS hi FROM revenue_lines)
+SELECT CAST(g AS DATE) AS date,
+  EXISTS (SELECT 1 FROM revenue_lines l WHERE l.order_date = CAST(g AS DATE)) AS has_sales
+FROM b, generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(g)"""
+
+DATE_KEY_ROUNDTRIP_SQL = """
+WITH k AS (SELECT date_key, CAST(try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS key_date,
+                  COUNT(*) AS rows,
+                  COUNT(*) FILTER (WHERE order_date IS NOT NULL AND
+                      order_date IS DISTINCT FROM CAST(try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE))
+                    AS rows_disagreeing
+           FROM revenue_lines WHERE date_key IS NOT NULL GROUP BY date_key)
+SELECT date_key, key_date, CAST(year(key_date) * 10000 + month(key_date) * 100 + day(key_date) AS INTEGER) AS key_again,
+  rows, rows_disagreeing FROM k"""
+
+MONTH_START_KEYS_SQL = """
+SELECT date_key, CAST(date_key - date_key % 100 + 1 AS INTEGER) AS month_start_key,
+  CAST(try_strptime(CAST(date_key - date_key % 100 + 1 AS VARCHAR), '%Y%m%d') AS DATE) AS month_start
+FROM (SELECT DISTINCT date_key FROM revenue_lines WHERE date_key IS NOT NULL)"""
+
+FISCAL_FROM_YEAR_MONTH_SQL = """
+SELECT track_id, CAST(CASE WHEN release_month >= 10 THEN release_year + 1
+                           WHEN release_month < 10 THEN release_year END AS INTEGER) AS fiscal_year,
+  CAST(ceil((((release_month - 10) % 12 + 12) % 12 + 1) / 3.0) AS INTEGER) AS fiscal_quarter,
+  CAST(((release_month - 10) % 12 + 12) % 12 + 1 AS INTEGER) AS fiscal_month,
+  'FY ' || CASE WHEN release_month >= 10 THEN release_year + 1 WHEN release_month < 10 THEN release_year END
+    AS fiscal_year_name,
+  'Q' || CAST(ceil((((release_month - 10) % 12 + 12) % 12 + 1) / 3.0) AS INTEGER) AS fiscal_quarter_name
+FROM track_stats"""

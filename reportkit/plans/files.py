@@ -27,3 +27,18 @@ def split_file_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.select("file_path", parts.alias("parts")).select(
         "file_path", "parts", F.col("parts")[0].alias("stem"),
         F.when(F.size("parts") >= 2, F.element_at("parts", -1)).alias("extension"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+FILTER_LANDING_FILES_SQL = """
+SELECT file_path, file_name, length, modified FROM landing_files
+WHERE folder = '/landing/orders' AND starts_with(lower(file_name), 'orders') AND contains(lower(file_name), '.json')"""
+
+SPLIT_FILE_NAMES_SQL = """
+SELECT file_path, string_split(file_name, '.') AS parts, string_split(file_name, '.')[1] AS stem,
+  CASE WHEN len(string_split(file_name, '.')) >= 2 THEN string_split(file_name, '.')[-1] END AS extension
+FROM landing_files"""
+
+LANDING_FILE_MANIFEST_SQL = """
+SELECT folder, file_name, length, modified FROM landing_files WHERE folder = '/landing/orders'"""

@@ -26,3 +26,32 @@ def capability_summary(spark: SparkSession, base_dir: str, k: float = 1.3) -> Da
     """Overall and within bands and specification limits per group."""
     r = read_table(spark, base_dir, "gauge_readings", [*GROUP, "value", "lsl", "usl"])
     return S.capability_summary(r, "value", "lsl", "usl", GROUP, k)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+_CLEAN = """r AS (SELECT reading_id, line_code, characteristic, value, lsl, usl,
+                 CASE WHEN isnan(value) THEN NULL ELSE value END AS v FROM gauge_readings)"""
+
+GAUGE_OVERALL_STATS_SQL = f"""
+WITH {_CLEAN}
+SELECT line_code, characteristic, COUNT(v) AS n, AVG(v) AS mean, stddev_samp(v) AS sd_sample, stddev_pop(v) AS sd_population
+FROM r GROUP BY 1, 2"""
+
+GAUGE_SIGMA_FILTER_SQL = f"""
+WITH {_CLEAN},
+s AS (SELECT line_code, characteristic, AVG(v) AS mean, stddev_pop(v) AS sd FROM r GROUP BY 1, 2)
+SELECT r.reading_id, r.line_code, r.characteristic, r.value
+FROM r JOIN s USING (line_code, characteristic)
+WHERE r.v IS NOT NULL AND abs(r.v - s.mean) <= 1.3 * s.sd"""
+
+CAPABILITY_SUMMARY_SQL = f"""
+WITH {_CLEAN},
+s AS (SELECT line_code, characteristic, AVG(v) AS mean, stddev_pop(v) AS sd, stddev_samp(v) AS sds,
+             MAX(lsl) AS lsl, MAX(usl) AS usl FROM r GROUP BY 1, 2),
+w AS (SELECT r.line_code, r.characteristic, stddev_pop(r.v) AS within_sd
+      FROM r JOIN s USING (line_code, characteristic)
+      WHERE r.v IS NOT NULL AND abs(r.v - s.mean) <= 1.3 * s.sd GROUP BY 1, 2)
+SELECT s.line_code, s.characteristic, s.mean, s.mean - s.sds AS overall_lower, s.mean + s.sds AS overall_upper,
+  w.within_sd, s.mean - w.within_sd AS within_lower, s.mean + w.within_sd AS within_upper, s.lsl, s.usl
+FROM s LEFT JOIN w USING (line_code, characteristic)"""

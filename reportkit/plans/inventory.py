@@ -54,3 +54,63 @@ def sales_inventory_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     sales = P.monthly_totals(_sales(spark, base_dir), "order_date", "amount").select(
         MI, money("total").alias("sales"), F.col("rows").alias("sales_lines"))
     return I.align_months(sales, _inventory(spark, base_dir))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+_INVENTORY = """
+inv AS (SELECT CAST(date_trunc('month', snapshot_date) AS DATE) AS month_start,
+               CAST(SUM(inventory_value) AS DECIMAL(38,2)) AS inventory
+        FROM (SELECT DISTINCT ON (snapshot_id) snapshot_id, snapshot_date, inventory_value
+              FROM stock_snapshots WHERE snapshot_kind = 'month_end')
+        GROUP BY 1)"""
+
+_MONTHS_AND_DAYS = """
+days AS (SELECT order_date AS d, SUM(amount) AS total FROM revenue_lines WHERE order_date IS NOT NULL GROUP BY 1),
+months AS (SELECT CAST(g AS DATE) AS month_start
+           FROM (SELECT date_trunc('month', MIN(d)) AS lo, date_trunc('month', MAX(d)) AS hi FROM days) b,
+                generate_series(b.lo, b.hi, INTERVAL 1 MONTH) AS t(g))"""
+
+BACKWARD_DAYS_ON_HAND_SQL = f"""
+WITH {_MONTHS_AND_DAYS}, {_INVENTORY},
+r AS (SELECT m.month_start,
+        (SELECT AVG(CAST(total AS DOUBLE)) FROM days
+         WHERE d BETWEEN last_day(m.month_start) - INTERVAL 89 DAY AND last_day(m.month_start)) AS avg90
+      FROM months m)
+SELECT r.month_start, inv.inventory, r.avg90 AS avg_daily_sales_90,
+  CASE WHEN r.avg90 * 12 / 365 <> 0 THEN CAST(inv.inventory AS DOUBLE) / (r.avg90 * 12 / 365) END AS days_on_hand
+FROM r LEFT JOIN inv USING (month_start)"""
+
+PRIOR_YEAR_SALES_RATE_SQL = f"""
+WITH {_MONTHS_AND_DAYS}
+SELECT m.month_start,
+  (SELECT AVG(CAST(total AS DOUBLE)) FROM days
+   WHERE d BETWEEN last_day(m.month_start - INTERVAL 12 MONTH) - INTERVAL 89 DAY
+               AND last_day(m.month_start - INTERVAL 12 MONTH)) AS prior_year_avg_daily_sales
+FROM months m"""
+
+FORWARD_L12M_DAYS_ON_HAND_SQL = f"""
+WITH {_MONTHS_AND_DAYS}, {_INVENTORY},
+ms AS (SELECT m.month_start, (SELECT SUM(total) FROM days WHERE date_trunc('month', d) = m.month_start) AS sales
+       FROM months m),
+t AS (SELECT cur.month_start,
+        (SELECT SUM(sales) FROM ms x WHERE x.month_start > cur.month_start - INTERVAL 12 MONTH
+                                     AND x.month_start <= cur.month_start) AS t12,
+        (SELECT SUM(sales) FROM ms x WHERE x.month_start > cur.month_start - INTERVAL 24 MONTH
+                                     AND x.month_start <= cur.month_start - INTERVAL 12 MONTH) AS p12
+      FROM ms cur),
+g AS (SELECT *, CASE WHEN p12 IS NULL OR p12 = 0 THEN 0.0
+                     ELSE (CAST(COALESCE(t12, 0) AS DOUBLE) - CAST(p12 AS DOUBLE)) / CAST(p12 AS DOUBLE) END AS g
+      FROM t)
+SELECT g.month_start, inv.inventory, CAST(g.t12 AS DECIMAL(38,2)) AS t12, g.g AS growth_12m,
+  CASE WHEN CAST(g.t12 AS DOUBLE) * (1 + g.g) / 365 <> 0
+       THEN CAST(inv.inventory AS DOUBLE) / (CAST(g.t12 AS DOUBLE) * (1 + g.g) / 365) END AS days_on_hand
+FROM g LEFT JOIN inv USING (month_start)"""
+
+SALES_INVENTORY_ALIGNMENT_SQL = f"""
+WITH {_INVENTORY},
+s AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, CAST(SUM(amount) AS DECIMAL(38,2)) AS sales,
+             COUNT(*) AS sales_lines FROM revenue_lines WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT COALESCE(s.month_start, inv.month_start) AS month_start, s.sales, COALESCE(s.sales_lines, 0) AS sales_lines,
+  inv.inventory
+FROM s FULL OUTER JOIN inv ON s.month_start = inv.month_start"""

@@ -63,3 +63,16 @@ def account_xml_export(spark: SparkSession, base_dir: str) -> DataFrame:
          PL.xml_parent("contact", [PL.xml_element("phone", F.col("phone")), PL.xml_element("email", F.col("email"))]),
          PL.xml_element("credit_limit", F.col("credit_limit").cast("decimal(18,2)"))])
     return m.select("account_id", "company_code", doc.alias("xml"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+JSON_TOKEN_EXTRACT_SQL = """
+SELECT payload_id,
+  CASE WHEN json_valid(json_body) THEN json_extract_string(json_body, '$.token') END AS token,
+  CASE WHEN json_valid(json_body) THEN TRY_CAST(json_extract(json_body, '$.expires_in') AS BIGINT) END AS expires_in
+FROM api_payloads WHERE json_body IS NOT NULL"""
+
+UPLOAD_CONTENT_BASE64_SQL = """
+SELECT payload_id, base64(content) AS encoded, CAST(length(base64(content)) AS BIGINT) AS chars
+FROM api_payloads WHERE content IS NOT NULL"""

@@ -52,3 +52,47 @@ def feed_batch_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_resend_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock snapshots received more than once, with copies and first and last receipt."""
     return Q.resend_audit(read_table(spark, base_dir, "stock_snapshots"), "snapshot_id", "received_at")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+_ALL_SALES_COLUMNS = ("line_id, order_no, line_no, order_date, date_key, order_type, account_id, store_code, "
+                      "product_code, quantity, unit_price, amount, loaded_at, note")
+
+REVENUE_DUPLICATE_ROWS_SQL = f"""
+SELECT {_ALL_SALES_COLUMNS}, COUNT(*) AS copies FROM revenue_lines GROUP BY ALL HAVING COUNT(*) > 1"""
+
+REVENUE_SURPLUS_COPIES_SQL = f"""
+SELECT {_ALL_SALES_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_ALL_SALES_COLUMNS}) AS copy_no FROM revenue_lines)
+WHERE copy_no > 1"""
+
+REVENUE_DISTINCT_ROWS_SQL = f"SELECT DISTINCT {_ALL_SALES_COLUMNS} FROM revenue_lines"
+
+ORDER_LINE_DUPLICATE_KEYS_SQL = """
+SELECT order_no, line_no, COUNT(*) AS occurrences FROM revenue_lines GROUP BY 1, 2 HAVING COUNT(*) > 1"""
+
+ORDER_LINE_NUMBERING_SQL = """
+SELECT order_no, line_no, line_id, loaded_at, amount,
+  CAST(row_number() OVER (PARTITION BY order_no ORDER BY line_no, line_id, loaded_at, amount NULLS FIRST) AS INTEGER) AS seq
+FROM revenue_lines"""
+
+REVENUE_CURRENT_LINE_KEYS_SQL = """
+SELECT line_id, MAX(loaded_at) AS loaded_at,
+  (SELECT MAX(amount) FROM revenue_lines x WHERE x.line_id = l.line_id AND x.loaded_at = MAX(l.loaded_at)) AS amount,
+  (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM revenue_lines y WHERE y.line_id = l.line_id)) AS versions
+FROM revenue_lines l GROUP BY line_id"""
+
+FEED_BATCH_KEY_CONFLICTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM account_feed WHERE account_id IS NOT NULL AND company_code IS NOT NULL),
+g AS (SELECT batch_id, account_id, company_code, COUNT(*) AS distinct_rows, MAX(extracted_at) AS latest_extracted_at
+      FROM d GROUP BY 1, 2, 3 HAVING COUNT(*) >= 2)
+SELECT g.*, (SELECT COUNT(*) FROM d WHERE d.batch_id = g.batch_id AND d.account_id = g.account_id
+             AND d.company_code = g.company_code AND d.extracted_at = g.latest_extracted_at) >= 2 AS tied_latest
+FROM g"""
+
+SNAPSHOT_RESEND_AUDIT_SQL = """
+SELECT snapshot_id, COUNT(*) AS copies,
+  (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM stock_snapshots y WHERE y.snapshot_id = s.snapshot_id)) AS distinct_rows,
+  MIN(received_at) AS first_received_at, MAX(received_at) AS last_received_at
+FROM stock_snapshots s GROUP BY snapshot_id HAVING COUNT(*) > 1"""

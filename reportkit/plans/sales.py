@@ -202,3 +202,206 @@ def cast_sales_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = _sales(spark, base_dir, "line_id", "date_key", "quantity", "amount", "loaded_at")
     return cast_columns(lines, {"date_key": "string", "quantity": "bigint", "amount": "double",
                                 "loaded_at": D.utc_date("loaded_at")})
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+# Independent statements of the results above, over the raw tables registered as
+# views under their names.  Window frames are restated as range self-joins.
+
+_MONTH_SERIES = """
+m AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, SUM(amount) AS sales
+  FROM revenue_lines WHERE order_date IS NOT NULL GROUP BY 1),
+months AS (
+  SELECT CAST(g AS DATE) AS month_start
+  FROM (SELECT MIN(month_start) AS lo, MAX(month_start) AS hi FROM m) b,
+       generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 MONTH) AS t(g)),
+s AS (SELECT months.month_start, m.sales FROM months LEFT JOIN m USING (month_start))"""
+
+MONTHLY_SALES_OVERVIEW_SQL = f"""
+WITH {_MONTH_SERIES},
+w AS (
+  SELECT cur.month_start, cur.sales,
+    SUM(x.sales) FILTER (WHERE x.month_start > cur.month_start - INTERVAL 3 MONTH) AS t3,
+    SUM(x.sales) FILTER (WHERE x.month_start > cur.month_start - INTERVAL 12 MONTH) AS t12,
+    MAX(x.sales) FILTER (WHERE x.month_start = cur.month_start - INTERVAL 12 MONTH) AS py,
+    SUM(x.sales) FILTER (WHERE x.month_start >= CASE WHEN month(cur.month_start) >= 10
+                                THEN make_date(year(cur.month_start), 10, 1)
+                                ELSE make_date(year(cur.month_start) - 1, 10, 1) END) AS fytd
+  FROM s cur JOIN s x ON x.month_start BETWEEN cur.month_start - INTERVAL 12 MONTH AND cur.month_start
+  GROUP BY cur.month_start, cur.sales)
+SELECT month_start, CAST(sales AS DECIMAL(38,2)) AS sales, CAST(t3 AS DECIMAL(38,2)) AS trailing_3m,
+  CAST(t12 AS DECIMAL(38,2)) AS trailing_12m, CAST(py AS DECIMAL(38,2)) AS prior_year_sales,
+  CAST(fytd AS DECIMAL(38,2)) AS fiscal_ytd,
+  CASE WHEN py IS NULL OR py = 0 THEN NULL
+       ELSE (CAST(COALESCE(sales, 0) AS DOUBLE) - CAST(py AS DOUBLE)) / CAST(py AS DOUBLE) END AS growth_vs_prior_year
+FROM w"""
+
+TRAILING_SALES_BY_TYPE_SQL = """
+WITH d AS (SELECT order_type, order_date, amount FROM revenue_lines WHERE order_date IS NOT NULL),
+m AS (SELECT order_type, CAST(date_trunc('month', order_date) AS DATE) AS month_start, SUM(amount) AS sales
+      FROM d GROUP BY 1, 2),
+months AS (
+  SELECT CAST(g AS DATE) AS month_start
+  FROM (SELECT MIN(month_start) AS lo, MAX(month_start) AS hi FROM m) b,
+       generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 MONTH) AS t(g)),
+grid AS (SELECT g.order_type, months.month_start FROM (SELECT DISTINCT order_type FROM d) g CROSS JOIN months),
+s AS (SELECT grid.order_type, grid.month_start, m.sales FROM grid LEFT JOIN m
+      ON grid.order_type IS NOT DISTINCT FROM m.order_type AND grid.month_start = m.month_start)
+SELECT cur.order_type, cur.month_start, CAST(cur.sales AS DECIMAL(38,2)) AS sales,
+  CAST(SUM(x.sales) AS DECIMAL(38,2)) AS trailing_12m
+FROM s cur JOIN s x ON x.order_type IS NOT DISTINCT FROM cur.order_type
+  AND x.month_start > cur.month_start - INTERVAL 12 MONTH AND x.month_start <= cur.month_start
+GROUP BY cur.order_type, cur.month_start, cur.sales"""
+
+GROWTH_3M_SALES_SQL = f"""
+WITH {_MONTH_SERIES},
+w AS (
+  SELECT cur.month_start,
+    SUM(x.sales) FILTER (WHERE x.month_start > cur.month_start - INTERVAL 3 MONTH) AS t3,
+    SUM(x.sales) FILTER (WHERE x.month_start <= cur.month_start - INTERVAL 3 MONTH) AS p3
+  FROM s cur JOIN s x ON x.month_start > cur.month_start - INTERVAL 6 MONTH AND x.month_start <= cur.month_start
+  GROUP BY cur.month_start)
+SELECT month_start, CAST(t3 AS DECIMAL(38,2)) AS trailing_3m, CAST(p3 AS DECIMAL(38,2)) AS prior_3m,
+  CASE WHEN p3 IS NULL OR p3 = 0 THEN NULL
+       ELSE (CAST(COALESCE(t3, 0) AS DOUBLE) - CAST(p3 AS DOUBLE)) / CAST(p3 AS DOUBLE) END AS growth_3m
+FROM w"""
+
+GROWTH_VS_PRIOR_MONTH_SQL = f"""
+WITH {_MONTH_SERIES}
+SELECT cur.month_start, CAST(cur.sales AS DECIMAL(38,2)) AS sales, CAST(p.sales AS DECIMAL(38,2)) AS prior_month_sales,
+  CASE WHEN p.sales IS NULL OR p.sales = 0 THEN NULL
+       ELSE (CAST(COALESCE(cur.sales, 0) AS DOUBLE) - CAST(p.sales AS DOUBLE)) / CAST(p.sales AS DOUBLE) END AS growth
+FROM s cur LEFT JOIN s p ON p.month_start = cur.month_start - INTERVAL 1 MONTH"""
+
+ROLLING_CAGR_SALES_SQL = f"""
+WITH {_MONTH_SERIES},
+w AS (
+  SELECT cur.month_start,
+    (SELECT SUM(x.sales) FROM s x WHERE x.month_start > cur.month_start - INTERVAL 12 MONTH
+                                   AND x.month_start <= cur.month_start) AS t12,
+    (SELECT SUM(x.sales) FROM s x WHERE x.month_start > cur.month_start - INTERVAL 36 MONTH
+                                   AND x.month_start <= cur.month_start - INTERVAL 24 MONTH) AS base
+  FROM s cur),
+r AS (SELECT *, CASE WHEN base IS NULL OR base = 0 THEN 0.0
+                     ELSE CAST(COALESCE(t12, 0) AS DOUBLE) / CAST(base AS DOUBLE) END AS r FROM w)
+SELECT month_start, CAST(t12 AS DECIMAL(38,2)) AS trailing_12m, CAST(base AS DECIMAL(38,2)) AS base_12m,
+  CASE WHEN r >= 0 THEN pow(r, 0.5) - 1 END AS cagr_2y
+FROM r"""
+
+TO_DATE_SALES_SQL = f"""
+WITH {_MONTH_SERIES}
+SELECT cur.month_start, CAST(cur.sales AS DECIMAL(38,2)) AS sales,
+  CAST((SELECT SUM(x.sales) FROM s x WHERE x.month_start >= date_trunc('year', cur.month_start)
+        AND x.month_start <= cur.month_start) AS DECIMAL(38,2)) AS calendar_ytd,
+  CAST((SELECT SUM(x.sales) FROM s x WHERE x.month_start >= date_trunc('quarter', cur.month_start)
+        AND x.month_start <= cur.month_start) AS DECIMAL(38,2)) AS quarter_to_date
+FROM s cur"""
+
+PERIOD_MEASURE_BY_LABEL_SQL = f"""
+WITH {_MONTH_SERIES},
+w AS (
+  SELECT cur.month_start, cur.sales AS last_month,
+    SUM(x.sales) FILTER (WHERE x.month_start > cur.month_start - INTERVAL 3 MONTH) AS last_3,
+    SUM(x.sales) AS last_12,
+    SUM(x.sales) FILTER (WHERE x.month_start >= date_trunc('quarter', cur.month_start)) AS qtd,
+    SUM(x.sales) FILTER (WHERE x.month_start >= date_trunc('year', cur.month_start)) AS ytd,
+    SUM(x.sales) FILTER (WHERE x.month_start >= CASE WHEN month(cur.month_start) >= 10
+                                THEN make_date(year(cur.month_start), 10, 1)
+                                ELSE make_date(year(cur.month_start) - 1, 10, 1) END) AS fytd
+  FROM s cur JOIN s x ON x.month_start > cur.month_start - INTERVAL 12 MONTH AND x.month_start <= cur.month_start
+  GROUP BY cur.month_start, cur.sales)
+SELECT w.month_start, c.choice_index, c.measure,
+  CAST(CASE c.measure WHEN 'Last Month' THEN last_month WHEN 'Last 3 Months' THEN last_3
+       WHEN 'Last 12 Months' THEN last_12 WHEN 'QTD' THEN qtd WHEN 'Calendar YTD' THEN ytd
+       WHEN 'Fiscal YTD' THEN fytd END AS DECIMAL(38,2)) AS value
+FROM w CROSS JOIN period_choices c"""
+
+MOVING_AVERAGE_DAILY_SALES_SQL = f"""
+WITH {_MONTH_SERIES},
+days AS (SELECT order_date AS d, SUM(amount) AS total FROM revenue_lines WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT s.month_start,
+  (SELECT AVG(CAST(total AS DOUBLE)) FROM days
+   WHERE d >= s.month_start - INTERVAL 1 MONTH AND d < s.month_start + INTERVAL 1 MONTH) AS avg_daily_sales
+FROM s"""
+
+ONLINE_SALES_BY_TYPE_SQL = """
+WITH d AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, order_type, amount
+           FROM revenue_lines WHERE order_date IS NOT NULL)
+SELECT g.month_start, g.order_type, CAST(g.sales AS DECIMAL(38,2)) AS sales,
+  CAST((SELECT SUM(amount) FROM d WHERE d.month_start = g.month_start AND d.order_type = 'Online')
+       AS DECIMAL(38,2)) AS online_sales
+FROM (SELECT month_start, order_type, SUM(amount) AS sales FROM d GROUP BY 1, 2) g"""
+
+TRAILING_BY_KEY_SALES_SQL = """
+SELECT r.as_of_key, k.delta,
+  CAST((SELECT SUM(amount) FROM revenue_lines l
+        WHERE l.date_key >= r.as_of_key - k.delta AND l.date_key < r.as_of_key) AS DECIMAL(38,2)) AS sales
+FROM report_dates r CROSS JOIN (VALUES (10000), (300), (100)) AS k(delta)"""
+
+TRAILING_BEFORE_SALES_SQL = """
+SELECT r.as_of_date, CAST(r.as_of_date - INTERVAL 12 MONTH AS DATE) AS window_start,
+  CAST((SELECT SUM(amount) FROM revenue_lines l
+        WHERE l.order_date >= CAST(r.as_of_date - INTERVAL 12 MONTH AS DATE) AND l.order_date < r.as_of_date)
+       AS DECIMAL(38,2)) AS sales
+FROM report_dates r"""
+
+FISCAL_QUARTER_SALES_SQL = """
+WITH b AS (SELECT CAST(strptime(CAST(MIN(date_key) AS VARCHAR), '%Y%m%d') AS DATE) AS lo,
+                  CAST(strptime(CAST(MAX(date_key) AS VARCHAR), '%Y%m%d') AS DATE) AS hi FROM revenue_lines),
+cal AS (SELECT CAST(strftime(CAST(g AS DATE), '%Y%m%d') AS INTEGER) AS date_key,
+               year(CAST(g AS DATE) + INTERVAL 3 MONTH) AS fiscal_year,
+               quarter(CAST(g AS DATE) + INTERVAL 3 MONTH) AS fiscal_quarter
+        FROM b, generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(g))
+SELECT CAST(cal.fiscal_year AS INTEGER) AS fiscal_year, CAST(cal.fiscal_quarter AS INTEGER) AS fiscal_quarter,
+  CASE WHEN cal.fiscal_year IS NOT NULL THEN 'FY ' || cal.fiscal_year END AS fiscal_year_name,
+  CAST(SUM(l.amount) AS DECIMAL(38,2)) AS sales, COUNT(*) AS lines
+FROM revenue_lines l LEFT JOIN cal ON l.date_key = cal.date_key
+GROUP BY 1, 2, 3"""
+
+SALES_WITHIN_REPORT_RANGE_SQL = """
+SELECT line_id, order_no, order_date, amount FROM revenue_lines
+WHERE order_date BETWEEN (SELECT MIN(as_of_date) FROM report_dates) AND (SELECT MAX(as_of_date) FROM report_dates)"""
+
+QUARTERLY_SALES_BY_STORE_SQL = """
+SELECT store_code, CAST(date_trunc('quarter', order_date) AS DATE) AS quarter_start,
+  CAST(SUM(amount) AS DECIMAL(38,2)) AS sales, COUNT(*) AS lines, COUNT(*) FILTER (WHERE quantity < 0) AS returned_lines
+FROM revenue_lines WHERE order_date IS NOT NULL GROUP BY 1, 2"""
+
+ACCOUNT_ACTIVITY_SPAN_SQL = """
+SELECT account_id, MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date,
+  CAST(date_diff('day', MIN(order_date), MAX(order_date)) AS INTEGER) AS span_days, COUNT(*) AS lines
+FROM revenue_lines GROUP BY account_id"""
+
+LATE_LOADED_LINES_SQL = """
+WITH d AS (SELECT order_date, date_diff('day', order_date, CAST(timezone('UTC', loaded_at) AS DATE)) AS lag
+           FROM revenue_lines WHERE order_date IS NOT NULL)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, COUNT(*) AS lines,
+  COUNT(*) FILTER (WHERE lag > 30) AS late_lines, CAST(MAX(lag) AS INTEGER) AS max_lag_days
+FROM d GROUP BY 1"""
+
+ACCOUNT_SALES_SUMMARY_SQL = """
+SELECT s.account_id, CAST(s.sales AS DECIMAL(38,2)) AS sales, s.lines,
+  (SELECT COUNT(*) FROM account_master m WHERE m.account_id = s.account_id) AS master_rows,
+  (SELECT MIN(account_name) FROM account_master m WHERE m.account_id = s.account_id) AS account_name
+FROM (SELECT account_id, SUM(amount) AS sales, COUNT(*) AS lines FROM revenue_lines GROUP BY 1) s"""
+
+SALES_HISTORY_UNION_SQL = """
+SELECT line_id, order_no, order_type, date_key, amount FROM revenue_lines
+WHERE loaded_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND order_type <> 'Return'
+UNION ALL
+SELECT line_id, order_no, order_type, date_key, amount FROM revenue_lines
+WHERE loaded_at < TIMESTAMPTZ '2024-01-01 00:00:00+00' AND order_type <> 'Return'
+  AND date_key NOT IN (SELECT as_of_key FROM report_dates)"""
+
+DROP_HELPER_COLUMNS_SQL = """
+SELECT line_id, order_no, line_no, order_date, date_key, order_type, account_id, store_code, product_code,
+  quantity, amount, loaded_at FROM revenue_lines"""
+
+CAST_SALES_COLUMNS_SQL = """
+SELECT line_id, CAST(date_key AS VARCHAR) AS date_key, CAST(quantity AS BIGINT) AS quantity,
+  CAST(amount AS DOUBLE) AS amount, CAST(timezone('UTC', loaded_at) AS DATE) AS loaded_at FROM revenue_lines"""
+
+APPROX_DISTINCT_ACCOUNTS_EXACT_SQL = """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, COUNT(DISTINCT account_id) AS accounts,
+  COUNT(*) AS lines FROM revenue_lines WHERE order_date IS NOT NULL GROUP BY 1"""

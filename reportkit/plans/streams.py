@@ -120,3 +120,21 @@ def streaming_gauge_hourly_stats(spark: SparkSession, base_dir: str) -> DataFram
     return stream_gauge_hourly(spark, base_dir, "gauge_readings.parquet",
                                run_folder(spark, "streaming_gauge_hourly_stats"),
                                _schema(spark, base_dir, "gauge_readings"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+SALES_LINES_STREAM_LOAD_SQL = """
+SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month FROM revenue_lines"""
+
+STREAMING_MONTHLY_SALES_SQL = """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, CAST(SUM(amount) AS DECIMAL(38,2)) AS sales,
+  COUNT(*) AS lines, MAX(loaded_at) AS last_loaded_at
+FROM revenue_lines WHERE order_date IS NOT NULL GROUP BY 1"""
+
+STREAMING_GAUGE_HOURLY_STATS_SQL = """
+WITH r AS (SELECT *, CASE WHEN isnan(value) THEN NULL ELSE value END AS v,
+                  date_trunc('hour', timezone('UTC', measured_at)) AS hour_start FROM gauge_readings)
+SELECT line_code, characteristic, hour_start, COUNT(*) AS readings, COUNT(v) AS n, AVG(v) AS mean,
+  MIN(v) AS min_value, MAX(v) AS max_value, COUNT(*) FILTER (WHERE v < lsl OR v > usl) AS out_of_spec
+FROM r GROUP BY 1, 2, 3"""

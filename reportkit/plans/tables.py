@@ -123,3 +123,27 @@ def drop_relations(spark: SparkSession, base_dir: str) -> DataFrame:
         before, after = TB.drop_relation(spark, name, kind)
         rows.append((name, kind, before, after))
     return spark.createDataFrame(rows, "relation string, kind string, existed_before boolean, exists_after boolean")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+_LENIENT_DECIMAL = """CASE WHEN regexp_full_match(trim(credit_limit_text), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+       THEN TRY_CAST(trim(credit_limit_text) AS DECIMAL(18,2)) END"""
+
+ACCOUNT_FEED_HISTORY_APPEND_SQL = f"""
+SELECT batch_id, account_id, company_code, account_name, status_code, region_code, phone, email,
+  {_LENIENT_DECIMAL} AS credit_limit, source_system, extracted_at
+FROM account_feed"""
+
+UPDATE_MONTH_START_COLUMN_SQL = """
+SELECT line_id, date_key, CAST(date_key - date_key % 100 + 1 AS INTEGER) AS month_start_key FROM revenue_lines"""
+
+TRUNCATE_FEED_TABLE_SQL = "SELECT * FROM account_feed WHERE false"
+
+ADD_ACCOUNT_COLUMNS_SQL = """
+SELECT *, CAST(NULL AS VARCHAR) AS segment, CAST(NULL AS DATE) AS closed_on FROM account_master"""
+
+PUBLISH_SALES_VIEW_SQL = """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, order_type,
+  CAST(SUM(amount) AS DECIMAL(38,2)) AS sales, COUNT(*) AS lines
+FROM revenue_lines WHERE order_date IS NOT NULL GROUP BY 1, 2"""

@@ -64,3 +64,40 @@ def track_stream_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 def copy_by_position(spark: SparkSession, base_dir: str, index: int = 1, name: str = "title") -> DataFrame:
     """A ``title`` column copying the track column at a zero-based position."""
     return SH.copy_by_position(_tracks(spark, base_dir), index, name).select("track_id", name)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+_SEASON = """CASE WHEN release_month IN (12, 1, 2) THEN 'Winter' WHEN release_month IN (3, 4, 5) THEN 'Spring'
+                  WHEN release_month IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END"""
+
+STREAMS_RATE_SINCE_RELEASE_SQL = """
+SELECT track_id, track_name, artist_name, release_date, streams,
+  CAST(date_diff('day', release_date, DATE '2025-03-14') AS INTEGER) AS days_since_release,
+  CASE WHEN date_diff('day', release_date, DATE '2025-03-14') = 0 THEN CAST(streams AS DOUBLE)
+       ELSE CAST(streams AS DOUBLE) / date_diff('day', release_date, DATE '2025-03-14') END AS avg_streams_per_day
+FROM track_stats"""
+
+SEASON_AVERAGE_STREAMS_SQL = f"""
+SELECT {_SEASON} AS season, AVG(CAST(streams AS DOUBLE)) AS avg_streams, COUNT(*) AS tracks FROM track_stats GROUP BY 1"""
+
+SEASON_TRACK_COUNT_SQL = f"SELECT {_SEASON} AS season, COUNT(track_name) AS track_count FROM track_stats GROUP BY 1"
+
+BPM_BIN_SUMMARY_SQL = """
+SELECT CAST(floor(bpm / 20) * 20 AS INTEGER) AS bin_start, CAST(floor(bpm / 20) * 20 + 19 AS INTEGER) AS bin_end,
+  CAST(floor(bpm / 20) * 20 AS INTEGER) || '-' || CAST(floor(bpm / 20) * 20 + 19 AS INTEGER) AS bin_label,
+  CASE WHEN COUNT(track_name) = 0 THEN NULL ELSE CAST(SUM(streams) AS DOUBLE) / COUNT(track_name) END AS streams_per_song
+FROM track_stats GROUP BY 1, 2, 3"""
+
+TOP_TRACKS_BY_STREAMS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY streams DESC NULLS LAST, track_id) AS INTEGER) AS position,
+  track_id, musical_key, streams
+FROM track_stats WHERE musical_key IS NOT NULL ORDER BY streams DESC NULLS LAST, track_id LIMIT 100"""
+
+TOP_STREAMS_KEY_DISTRIBUTION_SQL = f"""
+SELECT musical_key, COUNT(*) AS track_count FROM ({TOP_TRACKS_BY_STREAMS_SQL}) GROUP BY 1"""
+
+TRACK_STREAM_RANKING_SQL = """
+SELECT row_number() OVER (ORDER BY streams DESC NULLS LAST, track_id) AS position, track_id, streams FROM track_stats"""
+
+COPY_BY_POSITION_SQL = "SELECT track_id, track_name AS title FROM track_stats"
