@@ -138,3 +138,12 @@ def align_months(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     out = sales.join(inventory, [MI], "full")
     return out.select(P.month_start_col(), "sales", F.coalesce("sales_lines", F.lit(0)).cast("long").alias("sales_lines"),
                       "inventory")
+
+
+def prior_forward_l12m_doh(fact: DataFrame, date: str, value: str, inventory: DataFrame) -> DataFrame:
+    """Trailing-12-month cover of the same month one year earlier, beside each month."""
+    cur = forward_l12m_doh(fact, date, value, inventory).select(D.month_index("month_start").alias(MI), "*")
+    prior = cur.select((F.col(MI) + 12).alias(MI), F.col("inventory").alias("prior_inventory"),
+                       F.col("days_on_hand").alias("prior_days_on_hand"))
+    return cur.select(MI).join(prior, [MI], "left").select(P.month_start_col(), "prior_inventory",
+                                                           "prior_days_on_hand")

@@ -49,6 +49,11 @@ def forward_l12m_days_on_hand(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.forward_l12m_doh(_sales(spark, base_dir), "order_date", "amount", _inventory(spark, base_dir))
 
 
+def prior_forward_l12m_days_on_hand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trailing-12-month days on hand of the same month a year earlier."""
+    return I.prior_forward_l12m_doh(_sales(spark, base_dir), "order_date", "amount", _inventory(spark, base_dir))
+
+
 def sales_inventory_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly sales and month-end inventory on one monthly grain."""
     sales = P.monthly_totals(_sales(spark, base_dir), "order_date", "amount").select(

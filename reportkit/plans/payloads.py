@@ -46,6 +46,11 @@ def api_vendor_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return api_vendor_records_with_quarantine(spark, base_dir)[0]
 
 
+def api_vendor_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """XML responses that are not well-formed, set aside with their bodies."""
+    return api_vendor_records_with_quarantine(spark, base_dir)[1]
+
+
 def upload_content_base64(spark: SparkSession, base_dir: str) -> DataFrame:
     """Uploaded contents as single-line Base64 text."""
     p = _payloads(spark, base_dir, "content").where(F.col("content").isNotNull())
