@@ -62,13 +62,16 @@ def backward_doh(fact: DataFrame, date: str, value: str, inventory: DataFrame, d
 
 
 def prior_year_sales_rate(fact: DataFrame, date: str, value: str, days: int = 90, shift_years: int = 1) -> DataFrame:
-    """Mean daily sales of the N days ending at the same month's end ``shift_years`` earlier."""
+    """Mean daily sales of the N days ending at the same month's end ``shift_years`` earlier.
+
+    The window average is taken at every month end, then read ``12 * shift_years``
+    months back with a month frame -- the same month end of the earlier year.
+    """
     series = P.dense_days(P.daily_totals(fact, date, value))
-    avg = daily_window_average(series, days).select(F.col("date").alias("_b"), "avg_sales")
-    months = _month_ends(series).select(
-        D.month_index("date").alias(MI), F.last_day(F.add_months(F.trunc("date", "month"), -12 * shift_years)).alias("_b"))
-    out = months.join(avg, ["_b"], "left")
-    return out.select(P.month_start_col(), F.col("avg_sales").alias("prior_year_avg_daily_sales"))
+    ends = _month_ends(daily_window_average(series, days)).select(D.month_index("date").alias(MI), "avg_sales")
+    back = 12 * shift_years
+    prior = F.max("avg_sales").over(P.month_window().rangeBetween(-back, -back))
+    return ends.select(P.month_start_col(), prior.alias("prior_year_avg_daily_sales"))
 
 
 def _trailing_year(days: DataFrame, prefix: str, at: Column) -> DataFrame:
@@ -89,6 +92,9 @@ def grown_daily_sales(fact: DataFrame, date: str, value: str, years: int = 2) ->
     differences of prefix sums, looked up by equi-joins on shifted days.
     """
     days = P.running_totals(P.dense_days(P.daily_totals(fact, date, value)), ["total"])
+    # The daily series (a few thousand rows) is looked up by several equi-joins;
+    # checkpointing it to the shared folder computes it from the fact once.
+    days = days.checkpoint(eager=True)
     now = _trailing_year(days, "now_", F.col("date"))
     base = _trailing_year(now, "base_", D.shift_months("date", -12 * years))
     g = compound_rate("now_t", "base_t", years)
@@ -110,11 +116,14 @@ def forward_doh(fact: DataFrame, date: str, value: str, inventory: DataFrame, ye
 def prior_forward_doh(fact: DataFrame, date: str, value: str, inventory: DataFrame, years: int = 2,
                       periods_per_year: int = 12) -> DataFrame:
     """Forward days on hand of the month twelve months earlier, beside each month; shifted once."""
-    fwd = forward_doh(fact, date, value, inventory, years, periods_per_year)
-    prior = fwd.select((F.col(MI) + 12).alias(MI), F.col("inventory").alias("prior_inventory"),
-                       F.col("days_on_hand").alias("prior_days_on_hand"))
-    return fwd.select(MI).join(prior, [MI], "left").select(P.month_start_col(), "prior_inventory",
-                                                           "prior_days_on_hand")
+    return _year_earlier(forward_doh(fact, date, value, inventory, years, periods_per_year))
+
+
+def _year_earlier(monthly: DataFrame) -> DataFrame:
+    """``inventory`` and ``days_on_hand`` of the month twelve months earlier, by a month frame."""
+    w = P.month_window().rangeBetween(-12, -12)
+    return monthly.select(P.month_start_col(), F.max("inventory").over(w).alias("prior_inventory"),
+                          F.max("days_on_hand").over(w).alias("prior_days_on_hand"))
 
 
 def forward_l12m_doh(fact: DataFrame, date: str, value: str, inventory: DataFrame) -> DataFrame:
@@ -142,8 +151,5 @@ def align_months(sales: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def prior_forward_l12m_doh(fact: DataFrame, date: str, value: str, inventory: DataFrame) -> DataFrame:
     """Trailing-12-month cover of the same month one year earlier, beside each month."""
-    cur = forward_l12m_doh(fact, date, value, inventory).select(D.month_index("month_start").alias(MI), "*")
-    prior = cur.select((F.col(MI) + 12).alias(MI), F.col("inventory").alias("prior_inventory"),
-                       F.col("days_on_hand").alias("prior_days_on_hand"))
-    return cur.select(MI).join(prior, [MI], "left").select(P.month_start_col(), "prior_inventory",
-                                                           "prior_days_on_hand")
+    cur = forward_l12m_doh(fact, date, value, inventory)
+    return _year_earlier(cur.select(D.month_index("month_start").alias(MI), "inventory", "days_on_hand"))

@@ -130,8 +130,11 @@ def select_period_measure(fact: DataFrame, date: str, value: str, choices: DataF
         money(P.to_date_sum(SALES, F.year(m))).alias("m_ytd"),
         money(P.to_date_sum(SALES, D.fiscal_year(m, fiscal_start_month))).alias("m_fytd"),
     )
-    bounds = s.agg(F.min(MI).alias("lo"), F.max(MI).alias("hi"))
-    grid = P.one_row_join(choices, bounds).select(*choices.columns, F.explode(F.sequence("lo", "hi")).alias(MI))
+    # The choices are a small lookup: fold them into one row and attach that row
+    # to every month, rather than cross-joining two tables.
+    packed = choices.agg(F.collect_list(F.struct(*choices.columns)).alias("_choices"))
+    grid = P.one_row_join(measures, packed).select("*", F.explode("_choices").alias("_c")).select(
+        *[c for c in measures.columns], *[F.col(f"_c.{c}").alias(c) for c in choices.columns])
     lab = F.col(label)
     picked = (F.when(lab == "Last Month", F.col("m_last_month"))
               .when(lab == "Last 3 Months", F.col("m_last_3"))
@@ -139,8 +142,7 @@ def select_period_measure(fact: DataFrame, date: str, value: str, choices: DataF
               .when(lab == "QTD", F.col("m_qtd"))
               .when(lab == "Calendar YTD", F.col("m_ytd"))
               .when(lab == "Fiscal YTD", F.col("m_fytd")))
-    return grid.join(measures, [MI], "left").select(P.month_start_col(), *choices.columns,
-                                                    money(picked).alias("value"))
+    return grid.select(P.month_start_col(), *choices.columns, money(picked).alias("value"))
 
 
 def filtered_total(fact: DataFrame, date: str, value: str, col: str, equals: str, by: Sequence[str]) -> DataFrame:
@@ -176,24 +178,25 @@ def range_sums(points: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> Dat
 
     ``points`` holds ``(k, total, n)`` with distinct ``k`` (``n`` counts non-NULL
     values); ``bounds`` holds ``keys`` plus ``lo`` and ``hi``.  Instead of a
-    range join, the distinct bound values are merged into the ordered key list as
-    markers; a running sum then gives, at each marker ``x``, the total over keys
-    below ``x``, and each window is the difference of two markers.  The result is
-    NULL when no non-NULL value falls in the window.
+    range join, both ends of every window are merged into the ordered key list
+    as markers; one running sum then gives, at each marker ``x``, the total over
+    keys below ``x``, and a window's sum is its ``hi`` marker minus its ``lo``
+    marker.  The result is NULL when no non-NULL value falls in the window.
     """
-    marks = (bounds.select(F.col("lo").alias("k")).union(bounds.select(F.col("hi").alias("k")))
-             .where(F.col("k").isNotNull()).distinct())
-    merged = points.select("k", "total", "n", F.lit(1).alias("_data")).unionByName(
-        marks.select("k", F.lit(None).cast(points.schema["total"].dataType).alias("total"),
-                     F.lit(0).cast("long").alias("n"), F.lit(0).alias("_data")))
+    marker_cols = [F.col(k) for k in keys]
+    zero = F.lit(None).cast(points.schema["total"].dataType)
+    marks = bounds.select(*marker_cols, F.explode(F.array(
+        F.struct(F.col("lo").alias("k"), F.lit(-1).alias("sign")),
+        F.struct(F.col("hi").alias("k"), F.lit(1).alias("sign")))).alias("_m")).select(
+        *keys, "_m.k", "_m.sign", zero.alias("total"), F.lit(0).cast("long").alias("n"), F.lit(0).alias("_data"))
+    data = points.select(*[F.lit(None).cast(bounds.schema[k].dataType).alias(k) for k in keys],
+                         "k", F.lit(0).alias("sign"), "total", "n", F.lit(1).alias("_data"))
     w = Window.orderBy("k", "_data").rowsBetween(Window.unboundedPreceding, 0)
-    below = merged.select("k", "_data", F.sum(F.coalesce("total", F.lit(0))).over(w).alias("c"),
-                          F.sum("n").over(w).alias("cn")).where(F.col("_data") == 0).drop("_data")
-    lo = below.select(F.col("k").alias("lo"), F.col("c").alias("c_lo"), F.col("cn").alias("n_lo"))
-    hi = below.select(F.col("k").alias("hi"), F.col("c").alias("c_hi"), F.col("cn").alias("n_hi"))
-    out = bounds.join(lo, ["lo"], "left").join(hi, ["hi"], "left")
-    return out.select(*keys, "lo", "hi", F.when(F.col("n_hi") - F.col("n_lo") > 0,
-                                                money(F.col("c_hi") - F.col("c_lo"))).alias(SALES))
+    running = data.unionByName(marks).select(
+        *keys, "sign", "_data", F.sum(F.coalesce("total", F.lit(0))).over(w).alias("c"), F.sum("n").over(w).alias("cn"))
+    per_window = running.where(F.col("_data") == 0).groupBy(*keys).agg(
+        F.sum(F.col("c") * F.col("sign")).alias("_s"), F.sum(F.col("cn") * F.col("sign")).alias("_n"))
+    return per_window.select(*keys, F.when(F.col("_n") > 0, money("_s")).alias(SALES))
 
 
 def trailing_by_key(fact: DataFrame, key: str, value: str, as_of: DataFrame, as_of_key: str,
@@ -221,4 +224,4 @@ def trailing_before(fact: DataFrame, date: str, value: str, as_of: DataFrame, as
     bounds = as_of.select(F.col(as_of_date), F.add_months(as_of_date, -months).alias("window_start")).select(
         as_of_date, "window_start", P.day_number("window_start").alias("lo"), P.day_number(as_of_date).alias("hi"))
     out = range_sums(points, bounds.drop("window_start"), [as_of_date])
-    return out.select(as_of_date, F.date_from_unix_date("lo").alias("window_start"), SALES)
+    return out.select(as_of_date, F.add_months(as_of_date, -months).alias("window_start"), SALES)

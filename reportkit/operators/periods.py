@@ -4,16 +4,17 @@ Every measure follows one pattern:
 
 1. aggregate the fact to ``(by, period)`` -- the only step that reads all rows,
    with partial (map-side) aggregation so hot groups cost one row per task;
-2. left-join the aggregate to a dense spine of groups x periods, so an empty
-   period is a NULL row rather than a missing one;
+2. make the aggregate dense -- every group, every period -- so an empty period
+   is a NULL row rather than a missing one;
 3. evaluate ``rangeBetween`` frames on an integer period index, never row
    offsets, over that small result;
 4. compute ratios last.
 
-The spine is produced from a one-row bounds aggregate (``explode(sequence)``),
-so its size is the number of groups times the number of periods, independent
-of the fact's row count.  Frames without ``by`` run in one task over that
-small series -- a few hundred months or a few thousand days.
+Gaps are filled from the aggregate itself (each row spans the months up to its
+group's next row), so the dense series costs the number of groups times the
+number of periods, independent of the fact's row count, and the fact is read
+once.  Frames without ``by`` run in one task over that small series -- a few
+hundred months or a few thousand days.
 """
 
 from __future__ import annotations
@@ -71,20 +72,32 @@ def monthly_totals(fact: DataFrame, date: str, value: str, by: Sequence[str] = (
     return fact.where(d.isNotNull()).groupBy(*by, D.month_index(d).alias(MI)).agg(*aggs)
 
 
-def dense_months(totals: DataFrame, by: Sequence[str] = (), bounds: DataFrame | None = None) -> DataFrame:
-    """Every group for every month from the first to the last month of ``totals``.
+def fill_gaps(agg: DataFrame, index: str, by: Sequence[str] = (), through: Column | None = None) -> DataFrame:
+    """Make an aggregate dense: every group gets a row for every index value from the
+    overall first to the overall last (or ``through``), with NULL values where it had none.
 
-    ``bounds`` (one row of ``lo``, ``hi`` month indexes) overrides the range.
+    Each aggregate row spans the gap up to its group's next row (``lead``), and a
+    group's first row also covers the stretch from the overall first index
+    (``lag``).  The result has a single lineage -- no bounds branch joined back --
+    so the fact below is scanned once.  The unpartitioned min/max window runs over
+    the aggregate (one row per group and period), never over raw rows.
     """
-    if bounds is None:
-        bounds = totals.agg(F.min(MI).alias("lo"), F.max(MI).alias("hi"))
-    months = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias(MI))
-    if by:
-        spine = totals.select(*by).distinct()
-        spine = spine.join(F.broadcast(bounds.where(F.col("lo").isNotNull())), how="cross").select(
-            *by, F.explode(F.sequence("lo", "hi")).alias(MI))
-        return null_safe_join(spine, totals, [*by, MI])
-    return months.join(totals, [MI], "left")
+    values = [c for c in agg.columns if c not in (*by, index)]
+    g = Window.partitionBy(*by).orderBy(index)
+    everything = Window.partitionBy()
+    hi = F.max(index).over(everything) if through is None else through
+    t = agg.select("*", F.min(index).over(everything).alias("_lo"), hi.alias("_hi"),
+                   F.lag(index).over(g).alias("_prev"), F.lead(index).over(g).alias("_next"))
+    start = F.when(F.col("_prev").isNull(), F.col("_lo")).otherwise(F.col(index))
+    end = F.coalesce(F.col("_next") - 1, F.col("_hi"))
+    spread = t.select(*by, *values, F.col(index).alias("_own"), F.explode(F.sequence(start, end)).alias(index))
+    own = F.col(index) == F.col("_own")
+    return spread.select(*by, index, *[F.when(own, F.col(c)).alias(c) for c in values])
+
+
+def dense_months(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every group for every month from the first to the last month of ``totals``."""
+    return fill_gaps(totals, MI, by)
 
 
 def month_window(by: Sequence[str] = (), *partition: Column | str) -> Window:
@@ -126,10 +139,12 @@ def daily_totals(fact: DataFrame, date: str, value: str) -> DataFrame:
 
 def dense_days(totals: DataFrame, through_month_end: bool = True) -> DataFrame:
     """Every day from the first to the last day of ``totals`` (to its month end if asked)."""
-    hi = F.last_day(F.max("date")) if through_month_end else F.max("date")
-    bounds = totals.agg(F.min("date").alias("lo"), hi.alias("hi"))
-    days = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    return days.join(totals, ["date"], "left").withColumn(DN, day_number("date"))
+    t = totals.select(day_number("date").alias(DN), *[c for c in totals.columns if c != "date"])
+    through = None
+    if through_month_end:
+        through = F.unix_date(F.last_day(F.date_from_unix_date(F.max(DN).over(Window.partitionBy()))))
+    dense = fill_gaps(t, DN, through=through)
+    return dense.select(F.date_from_unix_date(DN).alias("date"), *[c for c in dense.columns if c != "date"])
 
 
 def running_totals(days: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reportkit.functions import dates as D
 from reportkit.operators import calendar as C
+from reportkit.operators import periods as P
 from reportkit.sources.tables import read_table
 
 
@@ -46,10 +47,8 @@ def date_spine_from_order_dates(spark: SparkSession, base_dir: str) -> DataFrame
     sales = read_table(spark, base_dir, "revenue_lines", ["order_date"])
     days_with_sales = sales.where(F.col("order_date").isNotNull()).groupBy(F.col("order_date").alias("date")).agg(
         F.lit(True).alias("has_sales"))
-    bounds = days_with_sales.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    spine = C.spine_from_bounds(bounds)
-    return spine.join(days_with_sales, ["date"], "left").select(
-        "date", F.coalesce("has_sales", F.lit(False)).alias("has_sales"))
+    dense = P.dense_days(days_with_sales, through_month_end=False)
+    return dense.select("date", F.coalesce("has_sales", F.lit(False)).alias("has_sales"))
 
 
 def date_key_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

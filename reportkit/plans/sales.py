@@ -16,7 +16,6 @@ from reportkit.functions import dates as D
 from reportkit.functions.numbers import money
 from reportkit.operators import calendar as C
 from reportkit.operators import measures as M
-from reportkit.operators import periods as P
 from reportkit.operators import summaries as S
 from reportkit.operators.shape import exclude_values
 from reportkit.sources.tables import read_table
@@ -111,12 +110,18 @@ def fiscal_quarter_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_within_report_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sales lines dated between the first and last report dates, both included."""
-    bounds = read_table(spark, base_dir, "report_dates", ["as_of_date"]).agg(
-        F.min("as_of_date").alias("_lo"), F.max("as_of_date").alias("_hi"))
+    """Sales lines dated between the first and last report dates, both included.
+
+    The two bounds come from a one-row aggregate of the small report-date
+    table and are applied as literals, so the Parquet scan can skip row groups
+    whose order dates lie outside them.
+    """
+    lo, hi = read_table(spark, base_dir, "report_dates", ["as_of_date"]).agg(
+        F.min("as_of_date"), F.max("as_of_date")).first()
     lines = _sales(spark, base_dir, "line_id", "order_no", "order_date", "amount")
-    out = P.one_row_join(lines, bounds).where(F.col("order_date").between(F.col("_lo"), F.col("_hi")))
-    return out.select("line_id", "order_no", "order_date", "amount")
+    if lo is None:
+        return lines.limit(0)
+    return lines.where(F.col("order_date").between(F.lit(lo), F.lit(hi)))
 
 
 def quarterly_sales_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,18 +178,26 @@ HISTORY_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def sales_history_union(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current and archived lines stacked by position, each side without the ``Return`` sentinel,
-    the archive also without the report-date keys."""
+    """Current and archived lines stacked, each side without the ``Return`` sentinel,
+    the archive also without the report-date keys.
+
+    Current lines are those loaded on or after 2024-01-01 UTC, archived lines the
+    rest.  The two sides are disjoint filters of one table, so the union is one
+    scan: each line is tagged with whether its key is a report date (a join with
+    the small report-date list) and kept by the side's own rule.  ``<>`` and
+    ``NOT IN`` drop NULL order types and, in the archive, NULL date keys.
+    """
     cols = ["line_id", "order_no", "order_type", "date_key", "amount"]
     lines = _sales(spark, base_dir, *cols, "loaded_at")
+    skip = read_table(spark, base_dir, "report_dates", ["as_of_key"]).where(F.col("as_of_key").isNotNull()).distinct()
+    tagged = lines.join(skip.select(F.col("as_of_key").alias("date_key"), F.lit(True).alias("_report_key")),
+                        ["date_key"], "left")
     cutoff = F.lit(HISTORY_CUTOFF).cast("timestamp")
-    current = exclude_values(lines.where(F.col("loaded_at") >= cutoff), "order_type", ["Return"]).select(*cols)
-    history = exclude_values(lines.where(F.col("loaded_at") < cutoff), "order_type", ["Return"])
-    skip = read_table(spark, base_dir, "report_dates", ["as_of_key"]).where(F.col("as_of_key").isNotNull())
-    # NOT IN over a NULL-free key list: a NULL date key is dropped too, as in SQL.
-    history = history.where(F.col("date_key").isNotNull()).join(
-        skip, history["date_key"] == skip["as_of_key"], "left_anti").select(*cols)
-    return current.union(history)
+    not_return = F.col("order_type") != "Return"
+    current = (F.col("loaded_at") >= cutoff) & not_return
+    history = ((F.col("loaded_at") < cutoff) & not_return & F.col("date_key").isNotNull()
+               & F.col("_report_key").isNull())
+    return tagged.where(current | history).select(*cols)
 
 
 def drop_helper_columns(spark: SparkSession, base_dir: str) -> DataFrame:
