@@ -74,31 +74,32 @@ def prior_year_sales_rate(fact: DataFrame, date: str, value: str, days: int = 90
     return ends.select(P.month_start_col(), prior.alias("prior_year_avg_daily_sales"))
 
 
-def _trailing_year(days: DataFrame, prefix: str, at: Column) -> DataFrame:
-    """Add ``{prefix}t``: the sum of day totals over ``(at - 12 months, at]``, NULL if all NULL."""
-    a = P.lookup_running(days, at, ["total"], f"{prefix}a_")
-    b = P.lookup_running(a, D.shift_months(at, -12), ["total"], f"{prefix}b_")
-    t = F.col(f"{prefix}a_c_total") - F.col(f"{prefix}b_c_total")
-    n = F.col(f"{prefix}a_n_total") - F.col(f"{prefix}b_n_total")
-    return b.withColumn(f"{prefix}t", F.when(n > 0, t)).drop(
-        *[c for c in b.columns if c.startswith(f"{prefix}a_") or c.startswith(f"{prefix}b_")])
-
-
 def grown_daily_sales(fact: DataFrame, date: str, value: str, years: int = 2) -> DataFrame:
     """Per day: its total ``s(d)`` and ``s(d) * (1 + g(d))``.
 
-    ``g(d)`` is the compound annual growth of the trailing year ending ``d``
-    over the trailing year ending ``years`` earlier.  Trailing-year sums are
-    differences of prefix sums, looked up by equi-joins on shifted days.
+    ``g(d)`` is the compound annual growth of ``T(d)``, the sum of day totals over
+    ``(d - 12 months, d]``, over ``T(d - 12 * years months)``.  Each ``T`` is a
+    difference of prefix sums, and the prefix sum on a shifted day is read with
+    fixed-offset frames (:func:`periods.value_at`), so the whole computation is
+    window passes over the dense daily series -- no self-joins.
     """
     days = P.running_totals(P.dense_days(P.daily_totals(fact, date, value)), ["total"])
-    # The daily series (a few thousand rows) is looked up by several equi-joins;
-    # checkpointing it to the shared folder computes it from the fact once.
-    days = days.checkpoint(eager=True)
-    now = _trailing_year(days, "now_", F.col("date"))
-    base = _trailing_year(now, "base_", D.shift_months("date", -12 * years))
+    back = -12 * years
+    y1 = D.shift_months("date", -12)
+    yb = D.shift_months("date", back)
+    yb1 = D.shift_months(D.shift_months("date", back), -12)
+
+    def prefix(col: str, target: Column, *shifts: int) -> Column:
+        return F.coalesce(P.value_at(col, target, P.shift_distances(*shifts)), F.lit(0))
+
+    t_now = F.col("c_total") - prefix("c_total", y1, -12)
+    n_now = F.col("n_total") - prefix("n_total", y1, -12)
+    t_base = prefix("c_total", yb, back) - prefix("c_total", yb1, back, -12)
+    n_base = prefix("n_total", yb, back) - prefix("n_total", yb1, back, -12)
+    with_t = days.select("date", DN, "total", F.when(n_now > 0, t_now).alias("now_t"),
+                         F.when(n_base > 0, t_base).alias("base_t"))
     g = compound_rate("now_t", "base_t", years)
-    return base.select("date", DN, "total", (F.col("total").cast("double") * (1 + g)).alias("grown"))
+    return with_t.select("date", DN, "total", (F.col("total").cast("double") * (1 + g)).alias("grown"))
 
 
 def forward_doh(fact: DataFrame, date: str, value: str, inventory: DataFrame, years: int = 2,

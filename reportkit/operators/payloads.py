@@ -145,7 +145,7 @@ def record_batches(key: str, col: str, record_tag: str, attr: Mapping[str, str],
             for k, body in zip(pdf[key], pdf[col]):
                 root = _parse(body)
                 if root is None:
-                    rows.append((k, False, None, *([None] * len(names))))
+                    rows.append((k, False, None, body, *([None] * len(names))))
                     continue
                 doc = {n: _text(root.find(p)) for n, p in paths.items()}
                 for pos, el in enumerate(root.iter(record_tag), start=1):
@@ -153,8 +153,8 @@ def record_batches(key: str, col: str, record_tag: str, attr: Mapping[str, str],
                     vals += [_text(el.find(c)) for c in children.values()]
                     vals += [_text(_first_below(el, d)) for d in descendants.values()]
                     vals += [doc[n] for n in paths]
-                    rows.append((k, True, pos, *vals))
-            yield pd.DataFrame(rows, columns=[key, "_ok", "position", *names])
+                    rows.append((k, True, pos, None, *vals))
+            yield pd.DataFrame(rows, columns=[key, "_ok", "position", "_body", *names])
     return run
 
 
@@ -172,10 +172,11 @@ def xml_records(df: DataFrame, key: str, col: str, record_tag: str, attr: Mappin
     names = [*attr, *children, *descendants, *paths]
     src = df.where(F.col(col).isNotNull()).select(key, col)
     ktype = src.schema[key].dataType.simpleString()
-    schema = ", ".join([f"{key} {ktype}", "_ok boolean", "position int", *[f"{n} string" for n in names]])
+    schema = ", ".join([f"{key} {ktype}", "_ok boolean", "position int", "_body string",
+                        *[f"{n} string" for n in names]])
     rows = src.mapInPandas(record_batches(key, col, record_tag, attr, children, descendants, paths), schema)
-    records = rows.where(F.col("_ok")).drop("_ok")
-    quarantine = src.join(rows.where(~F.col("_ok")).select(key), [key], "left_semi")
+    records = rows.where(F.col("_ok")).drop("_ok", "_body")
+    quarantine = rows.where(~F.col("_ok")).select(key, F.col("_body").alias(col))
     return records, quarantine
 
 

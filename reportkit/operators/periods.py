@@ -19,6 +19,9 @@ hundred months or a few thousand days.
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -162,15 +165,39 @@ def running_totals(days: DataFrame, cols: Sequence[str]) -> DataFrame:
     return out
 
 
-def lookup_running(days: DataFrame, at: Column, cols: Sequence[str], prefix: str) -> DataFrame:
-    """Running totals as of day ``at`` (a column of ``days``), renamed with ``prefix``.
+def _python_shift(d: dt.date, months: int) -> dt.date:
+    """The month shift of :func:`reportkit.functions.dates.shift_months`, on one Python date."""
+    y, m = divmod(d.year * 12 + d.month - 1 + months, 12)
+    last = calendar.monthrange(y, m + 1)[1]
+    at_end = d.day == calendar.monthrange(d.year, d.month)[1]
+    return dt.date(y, m + 1, last if at_end else min(d.day, last))
 
-    Days before the series start have running totals 0; ``at`` never lies after it.
+
+@functools.lru_cache(maxsize=None)
+def shift_distances(*shifts: int) -> tuple[int, ...]:
+    """Every day distance ``d - s(d)`` that the month shifts ``shifts`` (applied in turn)
+    can produce, found over one full 400-year cycle of the Gregorian calendar."""
+    out, d, end = set(), dt.date(2000, 1, 1), dt.date(2400, 1, 1)
+    while d < end:
+        t = d
+        for months in shifts:
+            t = _python_shift(t, months)
+        out.add((d - t).days)
+        d += dt.timedelta(days=1)
+    return tuple(sorted(out))
+
+
+def value_at(col: str, target: Column, distances: Sequence[int]) -> Column:
+    """The value of ``col`` on day ``target`` of a dense daily series, NULL before its start.
+
+    ``target`` lies one of ``distances`` days before the current day; each
+    candidate is a fixed-offset frame ``rangeBetween(-k, -k)``, and the one whose
+    date equals ``target`` is taken.  All frames share one ordering, so this is
+    a single pass over the series instead of a self-join.
     """
-    ref = days.select(F.col("date").alias("_at"), *[F.col(f"c_{c}").alias(f"{prefix}c_{c}") for c in cols],
-                      *[F.col(f"n_{c}").alias(f"{prefix}n_{c}") for c in cols])
-    out = days.withColumn("_at", at).join(ref, ["_at"], "left").drop("_at")
-    for c in cols:
-        out = out.withColumn(f"{prefix}c_{c}", F.coalesce(F.col(f"{prefix}c_{c}"), F.lit(0))).withColumn(
-            f"{prefix}n_{c}", F.coalesce(F.col(f"{prefix}n_{c}"), F.lit(0)))
-    return out
+    expr = None
+    for k in distances:
+        v = F.max(col).over(Window.orderBy(DN).rangeBetween(-k, -k))
+        cond = F.date_sub(F.col("date"), k) == target
+        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
+    return expr

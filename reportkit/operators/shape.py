@@ -13,12 +13,14 @@ from reportkit.functions.numbers import lenient_number
 
 
 def conform(df: DataFrame, schema: T.StructType, audit_col: str | None = None,
-            now: dt.datetime | Column | None = None, exprs: Mapping[str, Column] | None = None) -> DataFrame:
+            now: dt.datetime | Column | None = None, exprs: Mapping[str, Column] | None = None,
+            keep: Sequence[str] = ()) -> DataFrame:
     """Shape a source to a target schema.
 
     Fields present in both keep their values (cast to the target type), fields
     the source lacks are typed NULLs, ``exprs`` override single fields, and
-    ``audit_col`` is set to ``now`` (default: the load time).
+    ``audit_col`` is set to ``now`` (default: the load time).  ``keep`` source
+    columns are passed through after the target's.
     """
     exprs = dict(exprs or {})
     stamp = now if isinstance(now, Column) else (F.lit(now) if now is not None else F.current_timestamp())
@@ -33,7 +35,7 @@ def conform(df: DataFrame, schema: T.StructType, audit_col: str | None = None,
         else:
             c = F.lit(None)
         cols.append(c.cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

@@ -9,36 +9,48 @@ the previous version whole.  These helpers assume a single writer per table.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportkit.sources.storage import read_entries, write_entry
+
 # --- upsert --------------------------------------------------------------------------
 
 
-def latest_per_key(source: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """De-duplicate a change batch: exact copies once, then per non-NULL key the row
-    with the greatest ``order``.  Two differing rows tied on it fail the job.
+def latest_per_key(source: DataFrame, keys: Sequence[str], order: str, fail_on_tie: bool = True) -> DataFrame:
+    """De-duplicate change rows: exact copies once, then per non-NULL key the row
+    with the greatest ``order``.
 
-    Rows with a NULL key part are all kept; they can never match a target row.
+    Two differing rows tied on the greatest ``order`` make the key ambiguous:
+    with ``fail_on_tie`` the job fails; otherwise the kept row carries
+    ``_tied = true`` so the caller can fail at the right moment.  Rows with a
+    NULL key part are all kept (``_tied`` false); they can never match a target
+    row.  Include a batch column in ``keys`` to treat several batches at once.
     """
-    src = source.dropDuplicates()
     keyed = F.lit(True)
     for k in keys:
         keyed = keyed & F.col(k).isNotNull()
-    unkeyed = src.where(~keyed)
-    per_key = src.where(keyed).groupBy(*keys).agg(
-        F.max(order).alias("_top"), F.max_by(F.struct(*src.columns), order).alias("_row"),
-        F.count_if(F.col(order).isNotNull()).alias("_rows"))
-    ties = src.where(keyed).groupBy(*keys, order).agg(F.count(F.lit(1)).alias("_at")).where(F.col("_at") > 1).select(
-        *keys, F.col(order).alias("_top"), F.lit(True).alias("_tied"))
-    checked = per_key.join(ties, [*keys, "_top"], "left").select(
-        F.when(F.col("_tied").isNull(), F.col("_row")).otherwise(
-            F.raise_error(F.concat(F.lit("conflicting source rows share the latest "), F.lit(order),
-                                   F.lit(" for key "), F.to_json(F.struct(*keys))))).alias("_row"))
-    return unkeyed.unionByName(checked.select("_row.*"))
+    cols = source.columns
+    unkeyed = source.where(~keyed).dropDuplicates().withColumn("_tied", F.lit(False))
+    # Keyed rows are clustered by key once; the de-duplication and both groupings
+    # below refine that clustering and add no exchange.
+    src = source.where(keyed).repartition(*keys).dropDuplicates()
+    # Per key and order value: the number of distinct rows and one of them; then
+    # per key the entry with the greatest order value.
+    per_ts = src.groupBy(*keys, order).agg(
+        F.count(F.lit(1)).alias("_at"), F.max(F.struct(*cols)).alias("_row"))
+    per_key = per_ts.groupBy(*keys).agg(F.max_by(F.struct("_row", "_at"), order).alias("_best"))
+    checked = per_key.select(F.col("_best._row").alias("_row"), (F.col("_best._at") > 1).alias("_tied")).select(
+        "_row.*", "_tied")
+    if fail_on_tie:
+        # The check sits in a key column, which every consumer reads, so it cannot be pruned away.
+        fail = F.raise_error(F.concat(F.lit(f"conflicting source rows share the latest {order} for key "),
+                                      F.to_json(F.struct(*keys))))
+        checked = checked.withColumn(keys[0], F.when(F.col("_tied"), fail).otherwise(F.col(keys[0])))
+        return unkeyed.unionByName(checked).drop("_tied")
+    return unkeyed.unionByName(checked)
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,25 +89,17 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 def write_version(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and return the frame read back from it."""
     df.write.mode("errorifexists").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def read_progress(spark: SparkSession, folder: str) -> list[dict]:
-    """The entries of a progress log: one small JSON file per completed step."""
-    try:
-        rows = (spark.read.schema("step long, info string").option("recursiveFileLookup", "true")
-                .json(folder).collect())
-    except Exception as exc:  # the log folder does not exist before the first step
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    return sorted(({"step": r.step, **json.loads(r.info)} for r in rows), key=lambda e: e["step"])
+    """The completed steps recorded in a progress log, in step order."""
+    return sorted(read_entries(folder), key=lambda e: e["step"])
 
 
 def record_progress(spark: SparkSession, folder: str, step: int, info: Mapping) -> None:
-    """Record a completed step; written only after the step's data is in place."""
-    spark.createDataFrame([(step, json.dumps(dict(info)))], "step long, info string").coalesce(1).write.mode(
-        "overwrite").json(f"{folder}/step_{step:09d}")
+    """Record a completed step; called only after the step's data is in place."""
+    write_entry(folder, f"step_{step:09d}.json", {"step": step, **dict(info)})
 
 
 def merge_batches(spark: SparkSession, target: DataFrame, batches: Iterable[tuple[int, DataFrame]],
@@ -109,7 +113,7 @@ def merge_batches(spark: SparkSession, target: DataFrame, batches: Iterable[tupl
     """
     log = f"{folder}/_progress"
     done = read_progress(spark, log)
-    current = spark.read.parquet(done[-1]["version"]) if done else target
+    current = spark.read.schema(target.schema).parquet(done[-1]["version"]) if done else target
     finished = {e["step"] for e in done}
     for batch_id, batch in batches:
         if batch_id in finished:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportkit.functions import dates as D
@@ -95,15 +95,23 @@ def trailing_before_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def fiscal_quarter_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales by October fiscal year and quarter, reached through the date dimension on the key.
 
-    The lines are aggregated to one row per date key before the join, so the
-    join is between two small frames (days), however large the fact.
+    The dimension spans every day from the date of the smallest key to that of
+    the largest, so a key joins a dimension row exactly when it encodes a valid
+    date inside that span, and the row's fiscal columns are those of that date.
+    The join is therefore evaluated per key, after the lines are aggregated to
+    one row per key; keys that are NULL or match no day form the NULL group.
+    One scan, no shuffle of lines.
     """
     sales = _sales(spark, base_dir, "date_key", "amount")
-    cal = C.dim_date_fiscal(sales, "date_key", start_month=10).select("date_key", "fiscal_year", "fiscal_quarter")
     per_key = sales.groupBy("date_key").agg(F.sum("amount").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    joined = per_key.join(cal, ["date_key"], "left")
-    out = joined.groupBy("fiscal_year", "fiscal_quarter").agg(money(F.sum("_s")).alias("sales"),
-                                                              F.sum("_n").cast("long").alias("lines"))
+    everything = Window.partitionBy()  # over the per-key aggregate: one row per distinct key
+    day = D.key_to_date("date_key")
+    lo = D.key_to_date(F.min("date_key").over(everything))
+    hi = D.key_to_date(F.max("date_key").over(everything))
+    keyed = per_key.select("_s", "_n", F.when(day.between(lo, hi), day).alias("_day"))
+    cal = C.fiscal_columns("_day", start_month=10)
+    out = keyed.groupBy(cal["fiscal_year"].alias("fiscal_year"), cal["fiscal_quarter"].alias("fiscal_quarter")).agg(
+        money(F.sum("_s")).alias("sales"), F.sum("_n").cast("long").alias("lines"))
     return out.select("fiscal_year", "fiscal_quarter",
                       F.when(F.col("fiscal_year").isNotNull(), D.fiscal_year_name("fiscal_year")).alias("fiscal_year_name"),
                       "sales", "lines")

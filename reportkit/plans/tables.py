@@ -18,6 +18,7 @@ from reportkit.functions.numbers import lenient_number
 from reportkit.operators import shape as SH
 from reportkit.operators import tables as TB
 from reportkit.session import run_folder
+from reportkit.sources.storage import partition_values
 from reportkit.sources.tables import read_table
 
 ACCOUNT_KEYS = ["account_id", "company_code"]
@@ -32,18 +33,40 @@ def _batch_ids(feed: DataFrame) -> list[int]:
     return [r.batch_id for r in feed.select("batch_id").distinct().orderBy("batch_id").collect()]
 
 
-def conform_feed_batch(batch: DataFrame, master_schema: T.StructType) -> DataFrame:
-    """A feed batch shaped like the master: exact copies once, the latest row per key
-    (a tie fails), credit limit parsed leniently, ``extra`` NULL, ``created_on`` the load time."""
-    latest = TB.latest_per_key(batch, ACCOUNT_KEYS, "extracted_at")
+def conform_feed(feed: DataFrame, master_schema: T.StructType) -> DataFrame:
+    """Every feed batch shaped like the master, in one pass.
+
+    Per batch: exact copies once, the latest row per key, credit limit parsed
+    leniently, ``extra`` NULL, ``created_on`` the load time.  ``batch_id`` is kept
+    and ``_tied`` marks keys whose latest rows conflict.
+    """
+    latest = TB.latest_per_key(feed, ["batch_id", *ACCOUNT_KEYS], "extracted_at", fail_on_tie=False)
     return SH.conform(latest, master_schema, audit_col="created_on",
                       exprs={"credit_limit": lenient_number("credit_limit_text", "decimal(18,2)"),
-                             "extra": F.lit(None)})
+                             "extra": F.lit(None)}, keep=["batch_id", "_tied"])
 
 
 def merge_account_feed(spark: SparkSession, master: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
-    """Merge every feed batch into the master in batch order, resumable after a stop."""
-    batches = [(b, conform_feed_batch(feed.where(F.col("batch_id") == b), master.schema)) for b in _batch_ids(feed)]
+    """Merge every feed batch into the master in batch order, resumable after a stop.
+
+    The feed is conformed once for all batches and stored partitioned by batch;
+    each batch is then read from its own partition and merged.  A batch with
+    conflicting latest rows fails when its turn comes, after the batches before
+    it have been merged and recorded.
+    """
+    staged = f"{folder}/conformed-{uuid.uuid4().hex[:8]}"
+    shaped = conform_feed(feed, master.schema)
+    shaped.write.partitionBy("batch_id").parquet(staged)
+    conformed = spark.read.schema(shaped.schema).parquet(staged)
+    fail = F.raise_error(F.concat(F.lit("conflicting source rows share the latest extracted_at for key "),
+                                  F.to_json(F.struct(*ACCOUNT_KEYS))))
+    batches = []
+    # The batch ids are the partition folders just written: no extra pass over the feed.
+    for b in sorted(int(v) for v in partition_values(staged, "batch_id")):
+        rows = conformed.where(F.col("batch_id") == b)
+        checked = rows.select(F.when(F.col("_tied"), fail).otherwise(F.col("account_id")).alias("account_id"),
+                              *[c for c in master.columns if c != "account_id"])
+        batches.append((b, checked.select(*master.columns)))
     return TB.merge_batches(spark, master, batches, ACCOUNT_KEYS, folder)
 
 

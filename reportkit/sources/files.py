@@ -20,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportkit.sources.storage import fs_and_path
+
 # The byte reader below runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,15 +37,6 @@ ORDER_FIELDS = {
 }
 
 
-def _fs_and_path(uri: str) -> tuple[pafs.FileSystem, str]:
-    if uri.startswith("file:"):
-        uri = uri[len("file:"):]
-        uri = "/" + uri.lstrip("/")
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
-
-
 def _display(path: str, relative_to: str | None) -> str:
     if relative_to and path.startswith(relative_to.rstrip("/")):
         return path[len(relative_to.rstrip("/")):] or "/"
@@ -57,7 +50,7 @@ def file_manifest(spark: SparkSession, folder: str, relative_to: str | None = No
     are not entered.  Contents are never read.  ``relative_to`` strips a mount
     root from the reported folder and path.
     """
-    fs, path = _fs_and_path(folder)
+    fs, path = fs_and_path(folder)
     info = fs.get_file_info(path)
     rows = []
     if info.type == pafs.FileType.Directory:
@@ -94,7 +87,7 @@ def _read_batches(path_col: str, root: str):
         for pdf in batches:
             contents = []
             for p in pdf[path_col]:
-                fs, real = _fs_and_path(root.rstrip("/") + p if root else p)
+                fs, real = fs_and_path(root.rstrip("/") + p if root else p)
                 with fs.open_input_stream(real) as fh:
                     contents.append(fh.read())
             out = pdf.copy()
