@@ -81,16 +81,27 @@ def fill_gaps(agg: DataFrame, index: str, by: Sequence[str] = (), through: Colum
 
     Each aggregate row spans the gap up to its group's next row (``lead``), and a
     group's first row also covers the stretch from the overall first index
-    (``lag``).  The result has a single lineage -- no bounds branch joined back --
-    so the fact below is scanned once.  The unpartitioned min/max window runs over
-    the aggregate (one row per group and period), never over raw rows.
+    (``lag``).  For a single series the bounds come from an unpartitioned window
+    over the aggregate itself (a few thousand rows), so the fact is read once.
+    With groups the bounds are a one-row aggregate instead, so no task holds
+    every group; that reads the period column of the fact a second time.
     """
     values = [c for c in agg.columns if c not in (*by, index)]
     g = Window.partitionBy(*by).orderBy(index)
-    everything = Window.partitionBy()
-    hi = F.max(index).over(everything) if through is None else through
-    t = agg.select("*", F.min(index).over(everything).alias("_lo"), hi.alias("_hi"),
-                   F.lag(index).over(g).alias("_prev"), F.lead(index).over(g).alias("_next"))
+    if by:
+        # Many groups: take the overall bounds from a one-row aggregate rather than
+        # an unpartitioned window, so no task has to hold every group's rows.
+        bounds = agg.agg(F.min(index).alias("_lo"), F.max(index).alias("_hi"))
+        t = one_row_join(agg, bounds).select("*", F.lag(index).over(g).alias("_prev"),
+                                             F.lead(index).over(g).alias("_next"))
+        if through is not None:
+            t = t.withColumn("_hi", through)
+    else:
+        # One series (months or days): the unpartitioned window is over the aggregate.
+        everything = Window.partitionBy()
+        hi = F.max(index).over(everything) if through is None else through
+        t = agg.select("*", F.min(index).over(everything).alias("_lo"), hi.alias("_hi"),
+                       F.lag(index).over(g).alias("_prev"), F.lead(index).over(g).alias("_next"))
     start = F.when(F.col("_prev").isNull(), F.col("_lo")).otherwise(F.col(index))
     end = F.coalesce(F.col("_next") - 1, F.col("_hi"))
     spread = t.select(*by, *values, F.col(index).alias("_own"), F.explode(F.sequence(start, end)).alias(index))

@@ -1,8 +1,9 @@
 """Duplicate checks, current versions and batch validation.
 
 Whole-row comparisons group by every column, which treats NULL as equal to
-NULL and compares text exactly.  Each check is one shuffle keyed by the
-columns it compares, with map-side partial aggregation; nothing is collected.
+NULL and compares text exactly.  Every step is a partial/final aggregate, so
+repeated copies collapse map-side and a hot key or a row copied many times
+never has to fit in one task; nothing is collected.
 """
 
 from __future__ import annotations
@@ -51,13 +52,14 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "occurr
 def current_versions(df: DataFrame, key: str, latest: Sequence[str], versions: str | None = "versions") -> DataFrame:
     """Per key, the row that is greatest on ``latest`` (NULL lowest), and its count of distinct rows.
 
-    Rows are first hash-partitioned by ``key``; the de-duplication (grouping on
-    all columns) and the per-key maximum then both reuse that partitioning, so
-    the plan has a single shuffle.  The maximum is a ``max`` of a struct led by
-    the ``latest`` columns -- an aggregate, not a sort.
+    Copies are collapsed by grouping on all columns (map-side first, so a key
+    resent millions of times costs one row per task), then each key's versions
+    are reduced with a partial/final aggregate.  The maximum is a ``max`` of a
+    struct led by the ``latest`` columns -- an aggregate, not a sort -- so no
+    key's rows ever need to meet in one task.
     """
     rest = [c for c in df.columns if c not in latest]
-    deduped = df.repartition(key).dropDuplicates()
+    deduped = df.dropDuplicates()
     best = F.max(F.struct(*[F.col(c) for c in latest], *[F.col(c) for c in rest])).alias("_best")
     aggs = [best] + ([F.count(F.lit(1)).alias(versions)] if versions else [])
     out = deduped.groupBy(F.col(key).alias("_key")).agg(*aggs)
@@ -74,9 +76,9 @@ def key_conflicts(df: DataFrame, batch: str, keys: Sequence[str], ts: str) -> Da
     d = df
     for k in keys:
         d = d.where(F.col(k).isNotNull())
-    # One shuffle on the key: the de-duplication and both groupings below only
-    # refine that clustering, so they add no exchange.
-    d = d.repartition(batch, *keys).dropDuplicates()
+    # Copies collapse map-side in the whole-row grouping; the per-key steps are
+    # partial/final aggregates, so a hot key never lands in one task whole.
+    d = d.dropDuplicates()
     per_ts = d.groupBy(batch, *keys, ts).agg(F.count(F.lit(1)).alias("_n"))
     out = per_ts.groupBy(batch, *keys).agg(
         F.sum("_n").alias("distinct_rows"), F.max(ts).alias(f"latest_{ts}"),
@@ -87,8 +89,9 @@ def key_conflicts(df: DataFrame, batch: str, keys: Sequence[str], ts: str) -> Da
 
 def resend_audit(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Keys present in more than one row, with copies, distinct rows and first and last ``ts``."""
-    # Clustered once by key; the whole-row grouping and the per-key grouping reuse it.
-    per_row = df.repartition(key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Whole-row grouping first (copies collapse map-side), then a partial/final
+    # aggregate per key: resends of one key never gather in one task.
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     out = per_row.groupBy(key).agg(
         F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"),
         F.min(ts).alias(f"first_{ts}"), F.max(ts).alias(f"last_{ts}"))

@@ -95,10 +95,27 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "position")
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column], by: Sequence[str], name: str = "seq") -> DataFrame:
-    """Consecutive numbers from 1 per group in a stated order; ``by`` is required."""
+    """Consecutive numbers from 1 per group in a stated order.
+
+    A window partitioned by the group would put each group in one task, and a
+    group may hold a large share of all rows.  Instead every row gets its global
+    position in ``(by, order_by)`` order from :func:`global_rank`, whose range
+    partitioning splits a large group over many tasks; a group's numbers are its
+    positions minus the group's first position (a partial/final ``min`` per
+    group, joined back -- adaptive execution splits a skewed join partition).
+    """
     if not by:
         raise ValueError("number_rows needs grouping columns; use global_rank for one sequence")
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order_by)).cast("int"))
+    ranked = global_rank(df, [*[F.col(c).asc_nulls_first() for c in by], *order_by], "_pos")
+    starts = ranked.groupBy(*by).agg(F.min("_pos").alias("_start")).select(
+        *[F.col(c).alias(f"_g_{i}") for i, c in enumerate(by)], "_start")
+    # Groups are matched NULL-safely: a NULL group is a group of its own.
+    cond = None
+    for i, c in enumerate(by):
+        e = F.col(c).eqNullSafe(F.col(f"_g_{i}"))
+        cond = e if cond is None else cond & e
+    out = ranked.join(starts, cond)
+    return out.select(*df.columns, (F.col("_pos") - F.col("_start") + 1).cast("int").alias(name))
 
 
 def overall_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:

@@ -34,9 +34,8 @@ def latest_per_key(source: DataFrame, keys: Sequence[str], order: str, fail_on_t
         keyed = keyed & F.col(k).isNotNull()
     cols = source.columns
     unkeyed = source.where(~keyed).dropDuplicates().withColumn("_tied", F.lit(False))
-    # Keyed rows are clustered by key once; the de-duplication and both groupings
-    # below refine that clustering and add no exchange.
-    src = source.where(keyed).repartition(*keys).dropDuplicates()
+    # Exact copies collapse map-side; the per-key steps are partial/final aggregates.
+    src = source.where(keyed).dropDuplicates()
     # Per key and order value: the number of distinct rows and one of them; then
     # per key the entry with the greatest order value.
     per_ts = src.groupBy(*keys, order).agg(
