@@ -268,3 +268,28 @@ def dim_date_compact(fact: DataFrame, date: str = "date", week_start: str = "sun
         "week_of_year": D.week_of_year("date", week_start),
     }
     return spine.select(*[exprs[c].alias(c) for c in COMPACT_COLUMNS])
+
+
+def month_start_from_parts(year: str, month: str) -> Column:
+    """First day of the month from year and month numbers."""
+    return F.make_date(F.col(year), F.col(month), F.lit(1))
+
+
+def join_calendar(fact: DataFrame, calendar: DataFrame, on: str | list[str]) -> DataFrame:
+    """Many-to-one join through which calendar columns reach a fact.
+
+    The calendar must hold one row per key.  Its size is a count of days, so
+    adaptive execution broadcasts it at run time; a fact row whose key has no
+    calendar day keeps NULL calendar columns.
+    """
+    return fact.join(calendar, on, "left")
+
+
+def within_bounds(df: DataFrame, col: str, bounds: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFrame:
+    """Rows whose ``col`` lies between the ``lo`` and ``hi`` of a one-row bounds frame, inclusive.
+
+    The bounds frame is broadcast -- it holds one row by construction (for
+    example a global ``min``/``max`` aggregate); a NULL bound keeps no rows.
+    """
+    b = bounds.select(F.col(lo).alias("_lo"), F.col(hi).alias("_hi"))
+    return df.join(F.broadcast(b), how="cross").where(F.col(col).between(F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi")

@@ -160,8 +160,18 @@ def filtered_total(fact: DataFrame, date: str, value: str, col: str, equals: str
                       money(F.sum("_hit").over(w)).alias(f"{equals.strip().lower()}_sales"))
 
 
-def moving_average(fact: DataFrame, date: str, value: str, months: int = 2) -> DataFrame:
-    """Mean daily total over the month and the ``months - 1`` before it, over days with sales."""
+def moving_average(fact: DataFrame, date: str, value: str, months: int = 2, days: int | None = None) -> DataFrame:
+    """Mean daily total over a trailing window ending each month, over days with sales.
+
+    By default the window is the month and the ``months - 1`` before it; with
+    ``days`` it is the ``days`` days ending on the month's last day.
+    """
+    if days is not None:
+        series = P.dense_days(P.daily_totals(fact, date, value))
+        w = Window.orderBy(P.DN).rangeBetween(-(days - 1), 0)
+        avg = series.select("date", ratio(F.sum("total").over(w), F.count("total").over(w)).alias("avg_daily_sales"))
+        return avg.where(F.col("date") == F.last_day("date")).select(
+            F.trunc("date", "month").alias("month_start"), "avg_daily_sales")
     daily = P.daily_totals(fact, date, value)
     per_month = daily.groupBy(D.month_index("date").alias(MI)).agg(
         F.sum("total").alias("total"), F.count("total").alias("days"))

@@ -98,6 +98,15 @@ def recode(df: DataFrame, col: str, mapping: DataFrame, code: str = "code", labe
     return out.select(*[df[c] for c in df.columns], recoded.alias(name))
 
 
+def recode_values(col: str, mapping: Mapping[str, str]) -> Column:
+    """Expand codes to labels from a literal mapping; unmapped values and NULL pass through."""
+    c = F.col(col)
+    expr = c
+    for code, label in reversed(list(mapping.items())):
+        expr = F.when(c == F.lit(code), F.lit(label)).otherwise(expr)
+    return expr
+
+
 def combine_text(cols: Sequence[str], sep: str) -> Column:
     """Join columns with a separator, skipping NULLs; all NULL gives the empty string."""
     return F.concat_ws(sep, *[F.col(c) for c in cols])
@@ -111,3 +120,27 @@ def split_literal(col: str, sep: str) -> Column:
 def exclude_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
     """``NOT IN`` filter; as in SQL it also drops rows whose value is NULL."""
     return df.where(~F.col(col).isin(*values))
+
+
+def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """Order by columns or expressions; give each key explicit NULL placement
+    (``asc_nulls_last()`` and so on) for a stable report order."""
+    return df.orderBy(*keys)
+
+
+def append_history(current: DataFrame, history: DataFrame, exclude: Mapping[str, Sequence],
+                   skip_keys: DataFrame | None = None, key: str | None = None) -> DataFrame:
+    """Stack current and archived rows by position (``UNION ALL``).
+
+    Both sides drop rows whose ``exclude`` columns hold a listed sentinel -- and,
+    as ``<>``/``NOT IN`` do, rows where those columns are NULL.  The archive also
+    drops rows whose ``key`` is in ``skip_keys`` (a one-column frame of keys) or
+    is NULL.  The key list is a small lookup joined with an anti join.
+    """
+    for col, values in exclude.items():
+        current = exclude_values(current, col, values)
+        history = exclude_values(history, col, values)
+    if skip_keys is not None and key is not None:
+        skip = skip_keys.select(F.col(skip_keys.columns[0]).alias("_skip")).where(F.col("_skip").isNotNull())
+        history = history.where(F.col(key).isNotNull()).join(skip, F.col(key) == F.col("_skip"), "left_anti")
+    return current.union(history)

@@ -193,3 +193,13 @@ def rate_since(df: DataFrame, total: str, start: str, as_of: dt.date | Column) -
 
 def money_sum(col: str) -> Column:
     return money(F.sum(col))
+
+
+def string_agg(df: DataFrame, col: str, sep: str, by: Sequence[str], distinct: bool = True) -> DataFrame:
+    """Delimited list of a column's non-NULL values per group, sorted in byte order
+    for a deterministic result; NULL when a group has none.  ``count`` is the
+    number of values listed."""
+    values = F.collect_set(col) if distinct else F.collect_list(col)
+    agg = df.groupBy(*by).agg(F.array_sort(values).alias("_v"))
+    return agg.select(*by, F.when(F.size("_v") > 0, F.array_join("_v", sep)).alias(f"{col}_list"),
+                      F.size("_v").cast("long").alias("count"))

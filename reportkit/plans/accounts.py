@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reportkit.functions.numbers import lenient_number
 from reportkit.operators import shape as SH
+from reportkit.operators.summaries import string_agg
 from reportkit.sources.tables import read_table
 
 
@@ -43,9 +44,8 @@ def combine_contact_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def account_company_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each account's distinct company codes as one sorted, comma-separated text."""
     master = read_table(spark, base_dir, "account_master", ["account_id", "company_code"])
-    agg = master.groupBy("account_id").agg(F.array_sort(F.collect_set("company_code")).alias("_codes"))
-    return agg.select("account_id", F.when(F.size("_codes") > 0, F.array_join("_codes", ",")).alias("company_codes"),
-                      F.size("_codes").cast("long").alias("codes"))
+    out = string_agg(master, "company_code", ",", ["account_id"])
+    return out.select("account_id", F.col("company_code_list").alias("company_codes"), F.col("count").alias("codes"))
 
 
 def try_cast_credit_limits(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -116,6 +116,17 @@ def newest_file(manifest: DataFrame) -> DataFrame:
 # --- JSON records ----------------------------------------------------------------------
 
 
+def read_json(spark: SparkSession, path: str, multiline: bool = False, schema: str | None = None) -> DataFrame:
+    """JSON lines, or whole-file JSON documents with ``multiline``; the schema is
+    inferred when none is given (give one in production: inference reads the data
+    an extra time)."""
+    reader = spark.read.option("multiLine", str(multiline).lower())
+    if schema:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
+
 def json_record(v: Column, fields: Mapping[str, str]) -> tuple[Column, Column]:
     """``(struct of typed fields, ok)`` for a parsed JSON object ``v``.
 
