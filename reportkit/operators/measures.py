@@ -109,6 +109,7 @@ def to_date(fact: DataFrame, date: str, value: str, by: Sequence[str] = (), fisc
     )
 
 
+# The report period labels a selector offers, in display order.
 PERIOD_LABELS = ["Last Month", "Last 3 Months", "Last 12 Months", "QTD", "Calendar YTD", "Fiscal YTD"]
 
 
@@ -136,12 +137,9 @@ def select_period_measure(fact: DataFrame, date: str, value: str, choices: DataF
     grid = P.one_row_join(measures, packed).select("*", F.explode("_choices").alias("_c")).select(
         *[c for c in measures.columns], *[F.col(f"_c.{c}").alias(c) for c in choices.columns])
     lab = F.col(label)
-    picked = (F.when(lab == "Last Month", F.col("m_last_month"))
-              .when(lab == "Last 3 Months", F.col("m_last_3"))
-              .when(lab == "Last 12 Months", F.col("m_last_12"))
-              .when(lab == "QTD", F.col("m_qtd"))
-              .when(lab == "Calendar YTD", F.col("m_ytd"))
-              .when(lab == "Fiscal YTD", F.col("m_fytd")))
+    picked = None
+    for text, column in zip(PERIOD_LABELS, ["m_last_month", "m_last_3", "m_last_12", "m_qtd", "m_ytd", "m_fytd"]):
+        picked = F.when(lab == text, F.col(column)) if picked is None else picked.when(lab == text, F.col(column))
     return grid.select(P.month_start_col(), *choices.columns, money(picked).alias("value"))
 
 

@@ -33,23 +33,6 @@ MI = "mi"  # integer month index column
 DN = "dn"  # integer day number column (days since 1970-01-01)
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``keys`` where NULL equals NULL, keeping one copy of each key column."""
-    if not keys:
-        raise ValueError("keys must not be empty")
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    out = left.join(r, cond, how)
-    if how in ("full", "outer", "full_outer", "right", "right_outer"):
-        out = out.select(*[F.coalesce(left[k], r[f"_r_{k}"]).alias(k) if k in keys else F.col(k)
-                           for k in left.columns], *[c for c in r.columns if not c.startswith("_r_")
-                                                     and c not in left.columns])
-    return out.drop(*[f"_r_{k}" for k in keys])
-
-
 def one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a frame that holds exactly one row (a global aggregate).
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportkit.functions.dates import as_col
-from reportkit.functions.numbers import missing_as_null, money, ratio
+from reportkit.functions.numbers import missing_as_null, ratio
 
 
 def season(month: Column | str) -> Column:
@@ -191,10 +191,6 @@ def rate_since(df: DataFrame, total: str, start: str, as_of: dt.date | Column) -
     return df.withColumn("days_since_release", days).withColumn("avg_streams_per_day", rate)
 
 
-def money_sum(col: str) -> Column:
-    return money(F.sum(col))
-
-
 def string_agg(df: DataFrame, col: str, sep: str, by: Sequence[str], distinct: bool = True) -> DataFrame:
     """Delimited list of a column's non-NULL values per group, sorted in byte order
     for a deterministic result; NULL when a group has none.  ``count`` is the

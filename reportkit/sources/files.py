@@ -25,8 +25,6 @@ from reportkit.sources.storage import fs_and_path
 # The byte reader below runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MANIFEST_SCHEMA = "folder string, file_name string, file_path string, length bigint, modified timestamp"
-
 ORDER_FIELDS = {
     "order_no": "string",
     "account_id": "bigint",

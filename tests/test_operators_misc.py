@@ -63,3 +63,21 @@ def test_read_json_multiline(spark):
         fh.write(json.dumps([{"a": 1}, {"a": 2}], indent=1))
     df = FS.read_json(spark, folder, multiline=True, schema="a long")
     assert sorted(r.a for r in df.collect()) == [1, 2]
+
+
+def test_small_calendar_and_table_helpers(spark):
+    from reportkit.sources.tables import inline_table, scan_table
+    from reportkit.operators import tables as TB
+    df = inline_table(spark, [(dt.date(2024, 2, 29), 2024, 2)], "d date, y int, m int")
+    out = C.add_month_start(C.add_date_key(df, "d"), "date_key").select(
+        "date_key", "month_start_key", C.month_start_from_parts("y", "m").alias("ms")).first()
+    assert (out.date_key, out.month_start_key, out.ms) == (20240229, 20240201, dt.date(2024, 2, 1))
+    years = C.date_spine_years(spark, 2023, 2024)
+    assert years.count() == 731
+    lenient = SH.try_cast_columns(spark.createDataFrame([(" 7 ",), ("x",)], "t string"), {"t": "double"}, suffix="_n")
+    assert [r.t_n for r in lenient.collect()] == [7.0, None]
+    name = "helper_view_t"
+    df.createOrReplaceTempView(name)
+    assert scan_table(spark, name, ["y"]).columns == ["y"] and TB.relation_kind(spark, name) == "view"
+    spark.catalog.dropTempView(name)
+    assert TB.relation_kind(spark, name) is None
