@@ -12,8 +12,8 @@ Every measure follows one pattern:
 
 Gaps are filled from the aggregate itself (each row spans the months up to its
 group's next row), so the dense series costs the number of groups times the
-number of periods, independent of the fact's row count, and the fact is read
-once.  Frames without ``by`` run in one task over that small series -- a few
+number of periods, independent of the fact's row count, and a single series
+reads the fact once.  Frames without ``by`` run in one task over that small series -- a few
 hundred months or a few thousand days.
 """
 

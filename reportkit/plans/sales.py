@@ -225,6 +225,23 @@ def cast_sales_columns(spark: SparkSession, base_dir: str) -> DataFrame:
                                 "loaded_at": D.utc_date("loaded_at")})
 
 
+
+def order_type_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw order type spelling beside the type it normalizes to (trimmed, case-folded
+    to an initial capital), with its lines and sales -- the cleanup list for stray
+    case and spaces.  NULL stays NULL."""
+    s = _sales(spark, base_dir, "order_type", "amount")
+    agg = s.groupBy("order_type").agg(F.count(F.lit(1)).alias("lines"), money(F.sum("amount")).alias("sales"))
+    return agg.select(F.initcap(F.trim("order_type")).alias("normalized_type"), "order_type", "lines", "sales")
+
+
+def trailing_sales_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly and trailing 12-month sales for every store, every month of the sales range."""
+    out = M.trailing_months(_sales(spark, base_dir, "order_date", "store_code", "amount"), "order_date", "amount",
+                            by=["store_code"], months=12)
+    return out.select("store_code", "month_start", "sales", "trailing_12m")
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 # Independent statements of the results above, over the raw tables registered as
 # views under their names.  Window frames are restated as range self-joins.
@@ -426,3 +443,11 @@ SELECT line_id, CAST(date_key AS VARCHAR) AS date_key, CAST(quantity AS BIGINT)
 APPROX_DISTINCT_ACCOUNTS_EXACT_SQL = """
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, COUNT(DISTINCT account_id) AS accounts,
   COUNT(*) AS lines FROM revenue_lines WHERE order_date IS NOT NULL GROUP BY 1"""
+
+ORDER_TYPE_VARIANTS_SQL = """
+SELECT CASE WHEN order_type IS NULL THEN NULL
+            ELSE upper(left(trim(order_type), 1)) || lower(substr(trim(order_type), 2)) END AS normalized_type,
+  order_type, COUNT(*) AS lines, CAST(SUM(amount) AS DECIMAL(38,2)) AS sales
+FROM revenue_lines GROUP BY order_type"""
+
+TRAILING_SALES_BY_STORE_SQL = TRAILING_SALES_BY_TYPE_SQL.replace("order_type", "store_code")

@@ -4,7 +4,9 @@ Each job streams the table's files from ``base_dir`` with an ``availableNow``
 trigger, keeps its progress in a checkpoint under a fresh run folder in the
 session's shared checkpoint folder, and returns the persisted result read
 back.  Pointed at a landing folder and rerun, the same jobs process only the
-files that arrived since the last run.
+files that arrived since the last run.  A backlog is taken in micro-batches of
+at most ``MAX_FILES_PER_BATCH`` files, so a first run over a large folder does
+not become one giant batch.
 """
 
 from __future__ import annotations
@@ -28,8 +30,11 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+MAX_FILES_PER_BATCH = 1000
+
+
 def stream_sales_lines(spark: SparkSession, folder: str, glob: str, target: str, checkpoint: str,
-                       schema: T.StructType, max_files: int | None = None) -> DataFrame:
+                       schema: T.StructType, max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Load arriving sales lines unchanged into ``target``, partitioned by order month."""
     lines = S.file_stream(spark, folder, _ddl(schema), glob=glob, max_files=max_files)
     out = lines.withColumn("order_month", F.trunc("order_date", "month"))
@@ -49,7 +54,7 @@ MONTHLY_SALES_SCHEMA = "month_start date, sales decimal(38,2), lines bigint, las
 
 
 def stream_monthly_sales(spark: SparkSession, folder: str, glob: str, run: str, schema: T.StructType,
-                         max_files: int | None = None) -> DataFrame:
+                         max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Monthly sales, line counts and last load time, kept current as lines arrive."""
     lines = S.file_stream(spark, folder, _ddl(schema), glob=glob, max_files=max_files).where(
         F.col("order_date").isNotNull())
@@ -71,7 +76,7 @@ def streaming_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_current_lines(spark: SparkSession, folder: str, glob: str, run: str, schema: T.StructType,
-                         max_files: int | None = None) -> DataFrame:
+                         max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """The current version of every line: latest ``loaded_at``, then greatest amount.
 
     The state holds one struct per line (its maximum so far), so arrival order
@@ -99,7 +104,7 @@ GAUGE_HOURLY_SCHEMA = ("line_code string, characteristic string, hour_start time
 
 
 def stream_gauge_hourly(spark: SparkSession, folder: str, glob: str, run: str, schema: T.StructType,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Hourly reading statistics per line and characteristic, updated as readings arrive."""
     r = S.file_stream(spark, folder, _ddl(schema), glob=glob, max_files=max_files)
     v = missing_as_null("value")

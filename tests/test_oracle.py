@@ -28,6 +28,8 @@ CASES = {
     "sales_history_union": (sales.sales_history_union, sales.SALES_HISTORY_UNION_SQL),
     "drop_helper_columns": (sales.drop_helper_columns, sales.DROP_HELPER_COLUMNS_SQL),
     "cast_sales_columns": (sales.cast_sales_columns, sales.CAST_SALES_COLUMNS_SQL),
+    "order_type_variants": (sales.order_type_variants, sales.ORDER_TYPE_VARIANTS_SQL),
+    "trailing_sales_by_store": (sales.trailing_sales_by_store, sales.TRAILING_SALES_BY_STORE_SQL),
     "date_dim_fiscal": (calendar.date_dim_fiscal, calendar.DATE_DIM_FISCAL_SQL),
     "date_dim_full": (calendar.date_dim_full, calendar.DATE_DIM_FULL_SQL),
     "date_dim_compact": (calendar.date_dim_compact, calendar.DATE_DIM_COMPACT_SQL),
