@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportkit.sources.storage import read_entries, write_entry
+from reportkit.sources.storage import canonical, data_files, read_entries, write_entry
 
 # --- upsert --------------------------------------------------------------------------
 
@@ -92,7 +92,7 @@ def write_version(df: DataFrame, folder: str) -> DataFrame:
 
 
 def read_progress(spark: SparkSession, folder: str) -> list[dict]:
-    """The completed steps recorded in a progress log, in step order."""
+    """The completed steps recorded in a progress log, in step order (a base entry, if any, first)."""
     return sorted(read_entries(folder), key=lambda e: e["step"])
 
 
@@ -105,22 +105,47 @@ def merge_batches(spark: SparkSession, target: DataFrame, batches: Iterable[tupl
                   keys: Sequence[str], folder: str) -> DataFrame:
     """Apply change batches in order, persisting the merged table after each one.
 
-    Each merged version is written to ``{folder}/v{batch}`` and logged in
-    ``{folder}/_progress``; a rerun resumes after the last logged batch from
-    its version.  A batch that fails (for example on tied source rows) leaves
-    the previous version and log untouched.  Returns the final version.
+    Copy-on-write at file level: a version of the table is a list of Parquet
+    files.  For each batch, a scan of only the key columns finds the files that
+    hold any of the batch's keys; just those files are merged with the batch
+    (:func:`upsert`) and written anew, and the new version lists them beside the
+    untouched files of the previous version.  A batch whose keys appear in no
+    file only adds files.  Each version's file list is logged in
+    ``{folder}/_progress`` after its files are written, so a rerun resumes after
+    the last logged batch, and a failed batch (for example on tied source rows)
+    leaves the previous version in force.  Returns the final version.
     """
     log = f"{folder}/_progress"
+    schema = target.schema
     done = read_progress(spark, log)
-    current = spark.read.schema(target.schema).parquet(done[-1]["version"]) if done else target
+    if done:
+        files = done[-1]["files"]
+    else:
+        base = f"{folder}/base"
+        target.write.mode("errorifexists").parquet(base)
+        files = data_files(base)
+        write_entry(log, "base.json", {"step": -1, "files": files})
     finished = {e["step"] for e in done}
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
     for batch_id, batch in batches:
         if batch_id in finished:
             continue
+        current = spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
+        batch_keys = batch.select(*keys).where(keyed).distinct()
+        touched = set()
+        if files:
+            hits = current.select(*keys, F.col("_metadata.file_path").alias("_file")).join(
+                batch_keys, list(keys), "left_semi").select("_file").distinct().collect()
+            touched = {canonical(r._file) for r in hits}
+        part = (spark.read.schema(schema).parquet(*sorted(touched)) if touched
+                else spark.createDataFrame([], schema))
         version = f"{folder}/v{batch_id:09d}"
-        current = write_version(upsert(current, batch, keys), version)
-        record_progress(spark, log, batch_id, {"version": version})
-    return current
+        upsert(part, batch, keys).write.mode("errorifexists").parquet(version)
+        files = [f for f in files if canonical(f) not in touched] + data_files(version)
+        record_progress(spark, log, batch_id, {"files": files})
+    return spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
 
 
 def append_batches(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], folder: str,

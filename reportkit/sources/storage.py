@@ -61,3 +61,22 @@ def partition_values(folder: str, column: str) -> list[str]:
     prefix = f"{column}="
     return sorted(i.base_name[len(prefix):] for i in fs.get_file_info(pafs.FileSelector(path))
                   if i.type == pafs.FileType.Directory and i.base_name.startswith(prefix))
+
+
+def canonical(path: str) -> str:
+    """One spelling per file: local ``file:`` URIs become plain paths."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    return path
+
+
+def data_files(folder: str) -> list[str]:
+    """The Parquet data files directly in ``folder`` (no markers or checksums), in name order."""
+    fs, path = fs_and_path(folder)
+    if fs.get_file_info(path).type != pafs.FileType.Directory:
+        return []
+    prefix = "" if "://" not in folder or folder.startswith("file:") else folder[: folder.index("://") + 3]
+    return sorted(f"{prefix}{i.path}" if prefix and not i.path.startswith(prefix) else i.path
+                  for i in fs.get_file_info(pafs.FileSelector(path))
+                  if i.type == pafs.FileType.File and i.base_name.endswith(".parquet")
+                  and not i.base_name.startswith((".", "_")))

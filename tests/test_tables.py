@@ -33,7 +33,23 @@ def test_failed_batch_keeps_previous_version(spark):
     bad = spark.createDataFrame([(1, "a", "x"), (1, "a", "y")], SCHEMA)
     with pytest.raises(Exception):
         TB.merge_batches(spark, target, [(1, bad)], ["k1", "k2"], folder)
-    assert TB.read_progress(spark, f"{folder}/_progress") == []
+    assert [e["step"] for e in TB.read_progress(spark, f"{folder}/_progress")] == [-1]
+    out = TB.merge_batches(spark, target, [], ["k1", "k2"], folder)
+    assert [tuple(r) for r in out.collect()] == [(1, "a", "t1")]
+
+
+def test_merge_rewrites_only_files_holding_batch_keys(spark):
+    folder = run_folder(spark, "test_merge_files")
+    target = spark.createDataFrame([(i, "a", f"t{i}") for i in range(6)], SCHEMA).repartition(6, "k1")
+    batch = spark.createDataFrame([(0, "a", "new"), (9, "z", "ins")], SCHEMA)
+    out = TB.merge_batches(spark, target, [(1, batch)], ["k1", "k2"], folder)
+    log = TB.read_progress(spark, f"{folder}/_progress")
+    base_files, v1_files = set(log[0]["files"]), set(log[1]["files"])
+    kept = base_files & v1_files
+    # Only the one file holding key 0 is rewritten; every other file is carried forward.
+    assert len(base_files) >= 2 and len(kept) == len(base_files) - 1
+    got = {(r.k1, r.k2): r.v for r in out.collect()}
+    assert got == {**{(i, "a"): f"t{i}" for i in range(1, 6)}, (0, "a"): "new", (9, "z"): "ins"}
 
 
 def test_append_batches_exactly_once(spark):
