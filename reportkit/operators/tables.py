@@ -102,7 +102,7 @@ def record_progress(spark: SparkSession, folder: str, step: int, info: Mapping)
 
 
 def merge_batches(spark: SparkSession, target: DataFrame, batches: Iterable[tuple[int, DataFrame]],
-                  keys: Sequence[str], folder: str) -> DataFrame:
+                  keys: Sequence[str], folder: str, prune_from_files: int = 16) -> DataFrame:
     """Apply change batches in order, persisting the merged table after each one.
 
     Copy-on-write at file level: a version of the table is a list of Parquet
@@ -110,7 +110,8 @@ def merge_batches(spark: SparkSession, target: DataFrame, batches: Iterable[tupl
     hold any of the batch's keys; just those files are merged with the batch
     (:func:`upsert`) and written anew, and the new version lists them beside the
     untouched files of the previous version.  A batch whose keys appear in no
-    file only adds files.  Each version's file list is logged in
+    file only adds files.  Below ``prune_from_files`` files the search is not
+    worth its scan and every file is rewritten.  Each version's file list is logged in
     ``{folder}/_progress`` after its files are written, so a rerun resumes after
     the last logged batch, and a failed batch (for example on tied source rows)
     leaves the previous version in force.  Returns the final version.
@@ -134,8 +135,9 @@ def merge_batches(spark: SparkSession, target: DataFrame, batches: Iterable[tupl
             continue
         current = spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
         batch_keys = batch.select(*keys).where(keyed).distinct()
-        touched = set()
-        if files:
+        if len(files) < prune_from_files:
+            touched = {canonical(f) for f in files}
+        else:
             hits = current.select(*keys, F.col("_metadata.file_path").alias("_file")).join(
                 batch_keys, list(keys), "left_semi").select("_file").distinct().collect()
             touched = {canonical(r._file) for r in hits}

@@ -42,7 +42,7 @@ def test_merge_rewrites_only_files_holding_batch_keys(spark):
     folder = run_folder(spark, "test_merge_files")
     target = spark.createDataFrame([(i, "a", f"t{i}") for i in range(6)], SCHEMA).repartition(6, "k1")
     batch = spark.createDataFrame([(0, "a", "new"), (9, "z", "ins")], SCHEMA)
-    out = TB.merge_batches(spark, target, [(1, batch)], ["k1", "k2"], folder)
+    out = TB.merge_batches(spark, target, [(1, batch)], ["k1", "k2"], folder, prune_from_files=1)
     log = TB.read_progress(spark, f"{folder}/_progress")
     base_files, v1_files = set(log[0]["files"]), set(log[1]["files"])
     kept = base_files & v1_files
