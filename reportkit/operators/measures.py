@@ -147,13 +147,14 @@ def filtered_total(fact: DataFrame, date: str, value: str, col: str, equals: str
     """Per month and group, the group's sales and the month's sales for ``col == equals``.
 
     The category filter overrides any grouping on ``col``: every group of a month
-    shows the same filtered total.  One row per month and group with a dated row.
+    shows the same filtered total (grouping on the other ``by`` columns still
+    applies).  One row per month and group with a dated row.
     """
     d = F.col(date)
     hit = F.when(F.col(col) == F.lit(equals), F.col(value))
     agg = fact.where(d.isNotNull()).groupBy(F.trunc(d, "month").alias("month_start"), *by).agg(
         F.sum(value).alias("_sales"), F.sum(hit).alias("_hit"))
-    w = Window.partitionBy("month_start")
+    w = Window.partitionBy("month_start", *[b for b in by if b != col])
     return agg.select("month_start", *by, money("_sales").alias(SALES),
                       money(F.sum("_hit").over(w)).alias(f"{equals.strip().lower()}_sales"))
 
@@ -178,6 +179,23 @@ def moving_average(fact: DataFrame, date: str, value: str, months: int = 2, days
     return s.select(P.month_start_col(), ratio(F.sum("total").over(w), F.sum("days").over(w)).alias("avg_daily_sales"))
 
 
+def fiscal_year_to_date_daily(fact: DataFrame, date: str, value: str, year_end: str = "09-30") -> DataFrame:
+    """Running sum per day from the day after the last fiscal year end (``MM-dd``).
+
+    Works for any year end, including one in mid-month, because it runs at day
+    grain: each day belongs to the fiscal year that ends on the next ``year_end``
+    on or after it, and the sum runs over the days of that year up to the day.
+    """
+    month, day = (int(x) for x in year_end.split("-"))
+    series = P.dense_days(P.daily_totals(fact, date, value), through_month_end=False)
+    d = F.col("date")
+    end_this_year = F.make_date(F.year(d), F.lit(month), F.lit(day))
+    fiscal_year = F.when(d <= end_this_year, F.year(d)).otherwise(F.year(d) + 1)
+    w = Window.partitionBy("_fy").orderBy(P.DN).rangeBetween(Window.unboundedPreceding, 0)
+    return series.withColumn("_fy", fiscal_year).select(
+        "date", money("total").alias(SALES), money(F.sum("total").over(w)).alias("fiscal_ytd"))
+
+
 # --- windows over report dates -----------------------------------------------------------
 
 

@@ -170,15 +170,23 @@ def read_json_lines(spark: SparkSession, path: str, fields: Mapping[str, str]) -
 
 
 def read_latest_file(spark: SparkSession, folder: str, fields: Mapping[str, str] = ORDER_FIELDS,
-                     relative_to: str | None = None) -> DataFrame:
+                     relative_to: str | None = None, fmt: str = "json", **options: str) -> DataFrame:
     """Records of the newest visible file directly in ``folder``; empty if there is none.
 
-    Only the chosen file's name reaches the driver.
+    ``fmt="json"`` reads JSON lines into ``fields`` (lines that are not one
+    complete object are skipped); any other Spark format is read with
+    ``options`` and the ``fields`` schema.  Only the chosen file's name reaches
+    the driver.
     """
     chosen = newest_file(visible(file_manifest(spark, folder, relative_to))).select("file_name").collect()
+    schema = ", ".join(f"{n} {t}" for n, t in fields.items())
     if not chosen:
-        return spark.createDataFrame([], ", ".join(["file_name string", *[f"{n} {t}" for n, t in fields.items()]]))
-    return read_json_lines(spark, f"{folder.rstrip('/')}/{chosen[0].file_name}", fields)
+        return spark.createDataFrame([], f"file_name string, {schema}")
+    path = f"{folder.rstrip('/')}/{chosen[0].file_name}"
+    if fmt == "json":
+        return read_json_lines(spark, path, fields)
+    df = spark.read.format(fmt).options(**options).schema(schema).load(path)
+    return df.select(F.col("_metadata.file_name").alias("file_name"), *fields)
 
 
 def json_documents(files: DataFrame, fields: Mapping[str, str] = ORDER_FIELDS) -> tuple[DataFrame, DataFrame]:

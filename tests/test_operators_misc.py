@@ -81,3 +81,23 @@ def test_small_calendar_and_table_helpers(spark):
     assert scan_table(spark, name, ["y"]).columns == ["y"] and TB.relation_kind(spark, name) == "view"
     spark.catalog.dropTempView(name)
     assert TB.relation_kind(spark, name) is None
+
+
+def test_fiscal_ytd_daily_agrees_with_monthly_at_month_ends(spark):
+    rows = [(dt.date(2023, 9, 30), 10), (dt.date(2023, 10, 1), 20), (dt.date(2023, 12, 31), 30),
+            (dt.date(2024, 1, 31), 360), (dt.date(2024, 6, 15), 5), (dt.date(2024, 6, 16), 7)]
+    df = spark.createDataFrame(rows, "date date, v int").withColumn("v", F.col("v").cast("decimal(18,2)"))
+    daily = {r.date: r.fiscal_ytd for r in M.fiscal_year_to_date_daily(df, "date", "v", "09-30").collect()}
+    monthly = {r.month_start: r.fiscal_ytd for r in M.to_date(df, "date", "v").collect()}
+    assert daily[dt.date(2024, 1, 31)] == monthly[dt.date(2024, 1, 1)] == Decimal("410.00")
+    mid = {r.date: r.fiscal_ytd for r in M.fiscal_year_to_date_daily(df, "date", "v", "06-15").collect()}
+    assert mid[dt.date(2024, 6, 15)] == Decimal("425.00") and mid[dt.date(2024, 6, 16)] == Decimal("7.00")
+
+
+def test_filtered_total_keeps_other_groupings(spark):
+    df = spark.createDataFrame([("2024-01-05", "Online", "S1", 10), ("2024-01-06", "Retail", "S1", 5),
+                                ("2024-01-07", "Online", "S2", 3)], "d string, t string, s string, v int").select(
+        F.to_date("d").alias("date"), "t", "s", F.col("v").cast("decimal(18,2)").alias("v"))
+    out = {(r.t, r.s): r.online_sales for r in M.filtered_total(df, "date", "v", "t", "Online", ["t", "s"]).collect()}
+    assert out == {("Online", "S1"): Decimal("10.00"), ("Retail", "S1"): Decimal("10.00"),
+                   ("Online", "S2"): Decimal("3.00")}
