@@ -1,7 +1,8 @@
 """JSON, XML and binary payload jobs over a table with one payload per row.
 
-JSON is parsed JVM-side into Spark's ``VARIANT`` with ``try_parse_json``, so a
-malformed body yields NULL fields and never fails the job.  Spark's XPath
+JSON is parsed JVM-side into Spark's ``VARIANT`` with a strict parse (the whole
+text must be one JSON value), so a malformed or trailing-garbage body yields
+NULL fields and never fails the job.  Spark's XPath
 functions fail the whole job on a body that is not well-formed, so XML bodies
 are parsed by a small Python helper applied per Arrow batch with
 ``mapInPandas``; it emits flat rows, and everything after it (casts, maps,
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportkit.functions.dates import as_col
+from reportkit.functions.jsontext import parse_json_strict
 
 # The parsing helpers below run in Python workers on executors.  Shipping this
 # module by value means executors need only PySpark, not an installed reportkit.
@@ -37,7 +39,7 @@ def json_fields(col: Column | str, fields: Mapping[str, str]) -> dict[str, Colum
     does a body that is not valid JSON.  Nested members of the same name do not
     count.
     """
-    v = F.try_parse_json(as_col(col))
+    v = parse_json_strict(as_col(col))
     return {name: F.try_variant_get(v, f"$['{name}']", t) for name, t in fields.items()}
 
 

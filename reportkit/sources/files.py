@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportkit.functions.jsontext import is_object, parse_json_strict
 from reportkit.sources.storage import fs_and_path
 
 # The byte reader below runs in Python workers; ship it by value.
@@ -131,8 +132,7 @@ def json_record(v: Column, fields: Mapping[str, str]) -> tuple[Column, Column]:
     Missing fields and JSON nulls are NULL; numbers given as text convert.  ``ok``
     is false when ``v`` is not an object or a present field cannot take its type.
     """
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    typed, ok = [], is_obj
+    typed, ok = [], is_object(v)
     for name, t in fields.items():
         raw = F.try_variant_get(v, f"$['{name}']", "variant")
         val = F.try_variant_get(v, f"$['{name}']", t)
@@ -151,10 +151,10 @@ def parse_json_lines(lines: DataFrame, text: str, fields: Mapping[str, str], kee
     such a field is NULL.
     """
     body = lines.where(F.trim(F.col(text)) != "")
-    v = F.try_parse_json(F.col(text))
+    v = parse_json_strict(F.col(text))
     rec, ok = json_record(v, fields)
     if not strict_types:
-        ok = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+        ok = is_object(v)
     parsed = body.select(*keep, F.col(text), rec.alias("_r"), ok.alias("_ok"))
     good = parsed.where("_ok").select(*keep, "_r.*")
     bad = parsed.where(~F.col("_ok")).select(*keep, F.col(text).alias("raw_text"))
@@ -195,10 +195,9 @@ def json_documents(files: DataFrame, fields: Mapping[str, str] = ORDER_FIELDS) -
     Returns ``(records, quarantine)``: one row per record with ``file_name``, and
     the names of files that are not one JSON document (JSON lines, empty, cut off).
     """
-    doc = files.select("file_name", F.try_parse_json(F.col("content").cast("string")).alias("_v"))
+    doc = files.select("file_name", parse_json_strict(F.col("content").cast("string")).alias("_v"))
     arr = F.try_variant_get("_v", "$", "array<variant>")
-    is_obj = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    items = doc.select("file_name", F.when(arr.isNotNull(), arr).when(is_obj, F.array("_v")).alias("_items"))
+    items = doc.select("file_name", F.when(arr.isNotNull(), arr).when(is_object(F.col("_v")), F.array("_v")).alias("_items"))
     records = items.where(F.col("_items").isNotNull()).select("file_name", F.explode("_items").alias("_e"))
     rec, _ = json_record(F.col("_e"), fields)
     out = records.select("file_name", rec.alias("_r")).select("file_name", "_r.*")

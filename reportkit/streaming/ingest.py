@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reportkit.functions.jsontext import parse_json_strict
 from reportkit.operators.tables import read_progress, record_progress, upsert
 from reportkit.sources.files import json_record
 
@@ -111,12 +112,12 @@ def landing_records(files: DataFrame, fields: Mapping[str, str], load_date: int)
     field that cannot take its type, goes to quarantine with the raw text.
     Works on batch and streaming frames alike.
     """
-    v = F.try_parse_json("value")
+    v = parse_json_strict("value")
     arr = F.try_variant_get(v, "$", "array<variant>")
     from_array = F.transform(arr, lambda e: F.struct(e.alias("v"), F.to_json(e).alias("raw")))
     from_lines = F.transform(
         F.filter(F.split("value", r"\r?\n"), lambda line: F.trim(line) != ""),
-        lambda line: F.struct(F.try_parse_json(line).alias("v"), line.alias("raw")))
+        lambda line: F.struct(parse_json_strict(line).alias("v"), line.alias("raw")))
     units = files.select("file_name", F.explode(F.when(arr.isNotNull(), from_array).otherwise(from_lines)).alias("u"))
     rec, ok = json_record(F.col("u.v"), fields)
     parsed = units.select("file_name", F.col("u.raw").alias("raw_text"), rec.alias("r"), ok.alias("ok"))

@@ -67,3 +67,13 @@ def test_base64_one_line(spark):
     assert len(out[0]) == 136 and "\n" not in out[0] and base64.b64decode(out[0]) == payload
     assert out[1] == ""
     assert base64.b64decode(out[2]) == bytes(range(256)) * 4 and "\r" not in out[2]
+
+
+def test_strict_json_parse(spark):
+    from reportkit.functions.jsontext import is_object, parse_json_strict
+    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1}\n{"a":2}', '{"a":1} junk', '[1,2]', "", "   ", '{"a', "5 6", '"s"']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    out = [(r.ok, r.obj) for r in df.select(parse_json_strict("t").isNotNull().alias("ok"),
+                                            is_object(parse_json_strict("t")).alias("obj")).collect()]
+    assert out == [(True, True), (True, True), (False, False), (False, False), (True, False), (False, False),
+                   (False, False), (False, False), (False, False), (True, False)]
