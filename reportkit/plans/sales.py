@@ -128,7 +128,7 @@ def sales_within_report_range(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("as_of_date"), F.max("as_of_date")).first()
     lines = _sales(spark, base_dir, "line_id", "order_no", "order_date", "amount")
     if lo is None:
-        return lines.limit(0)
+        return lines.where(F.lit(False))
     return lines.where(F.col("order_date").between(F.lit(lo), F.lit(hi)))
 
 

@@ -112,3 +112,54 @@ def test_current_lines_fixed_columns(spark, sf001, con):
     got = quality.revenue_current_lines(spark, sf001).select("line_id", "loaded_at", "amount", "versions").collect()
     ok, why = same_rows(got, con.execute(quality.REVENUE_CURRENT_LINE_KEYS_SQL).fetchall())
     assert ok, why
+
+
+def test_streaming_current_lines_fixed_columns(spark, sf001, con):
+    got = streams.streaming_current_lines(spark, sf001).select("line_id", "loaded_at", "amount").collect()
+    sql = "SELECT line_id, loaded_at, amount FROM (" + quality.REVENUE_CURRENT_LINE_KEYS_SQL + ")"
+    ok, why = same_rows(got, con.execute(sql).fetchall())
+    assert ok, why
+
+
+def test_approx_quantiles_rank_within_one_percent(spark, sf001, con):
+    import math
+    got = sales.approx_amount_quantiles(spark, sf001).collect()
+    exact_n = dict(con.execute("SELECT order_type, COUNT(amount) FROM revenue_lines GROUP BY 1 HAVING COUNT(amount) > 0").fetchall())
+    assert {r.order_type for r in got} == set(exact_n)
+    for r in got:
+        assert r.n == exact_n[r.order_type]
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo, hi = con.execute(
+                "SELECT COUNT(*) FILTER (WHERE amount < ?), COUNT(*) FILTER (WHERE amount <= ?) FROM revenue_lines "
+                "WHERE order_type IS NOT DISTINCT FROM ? AND amount IS NOT NULL", [v, v, r.order_type]).fetchone()
+            assert hi > lo, "the value must be an amount of the group"
+            target = math.ceil(q * r.n)
+            # Some rank held by v (lo+1 .. hi) must lie within 1% of n of the exact rank.
+            assert lo + 1 - 0.01 * r.n <= target <= hi + 0.01 * r.n
+
+
+def test_account_xml_export_round_trip(spark, sf001):
+    import os
+    from xml.dom import minidom
+
+    import pyarrow.parquet as pq
+    master = pq.read_table(os.path.join(sf001, "account_master.parquet")).to_pylist()
+    got = payloads.account_xml_export(spark, sf001).collect()
+    assert len(got) == len(master)
+
+    def text(el, tag):
+        found = [c for c in el.childNodes if c.nodeType == c.ELEMENT_NODE and c.tagName == tag]
+        return None if not found else "".join(n.data for n in found[0].childNodes if n.nodeType == n.TEXT_NODE)
+
+    seen = []
+    for r in got:
+        root = minidom.parseString(r.xml.encode()).documentElement
+        contact = [c for c in root.childNodes if c.nodeType == c.ELEMENT_NODE and c.tagName == "contact"]
+        seen.append((int(root.getAttribute("id")), root.getAttribute("company") if root.hasAttribute("company") else None,
+                     text(root, "name"), text(root, "status"), text(root, "region"),
+                     text(contact[0], "phone") if contact else None, text(contact[0], "email") if contact else None,
+                     text(root, "credit_limit")))
+    expected = [(m["account_id"], m["company_code"], m["account_name"], m["status_code"], m["region_code"], m["phone"],
+                 m["email"], None if m["credit_limit"] is None else f"{m['credit_limit']:.2f}") for m in master]
+    from collections import Counter
+    assert Counter(seen) == Counter(expected)
