@@ -101,17 +101,43 @@ def record_progress(spark: SparkSession, folder: str, step: int, info: Mapping)
     write_entry(folder, f"step_{step:09d}.json", {"step": step, **dict(info)})
 
 
+def apply_batch(spark: SparkSession, files: list[str], schema, batch: DataFrame, keys: Sequence[str],
+                version: str, prune_from_files: int = 16, mode: str = "errorifexists") -> list[str]:
+    """Upsert one batch into a table held as a list of Parquet files; return the new list.
+
+    Copy-on-write at file level: a scan of only the key columns finds the files
+    that hold any of the batch's keys; just those are merged with the batch
+    (:func:`upsert`) and written to ``version``, and the new list is those new
+    files beside the untouched ones.  Below ``prune_from_files`` files the search
+    is not worth its scan and every file is rewritten.
+    """
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
+    if len(files) < prune_from_files:
+        touched = {canonical(f) for f in files}
+    else:
+        current = spark.read.schema(schema).parquet(*files)
+        hits = current.select(*keys, F.col("_metadata.file_path").alias("_file")).join(
+            batch.select(*keys).where(keyed).distinct(), list(keys), "left_semi").select("_file").distinct().collect()
+        touched = {canonical(r._file) for r in hits}
+    part = spark.read.schema(schema).parquet(*sorted(touched)) if touched else spark.createDataFrame([], schema)
+    upsert(part, batch, keys).write.mode(mode).parquet(version)
+    return [f for f in files if canonical(f) not in touched] + data_files(version)
+
+
+def read_files(spark: SparkSession, files: list[str], schema) -> DataFrame:
+    """A table held as a list of Parquet files (possibly none)."""
+    return spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
+
+
 def merge_batches(spark: SparkSession, target: DataFrame, batches: Iterable[tuple[int, DataFrame]],
                   keys: Sequence[str], folder: str, prune_from_files: int = 16) -> DataFrame:
     """Apply change batches in order, persisting the merged table after each one.
 
-    Copy-on-write at file level: a version of the table is a list of Parquet
-    files.  For each batch, a scan of only the key columns finds the files that
-    hold any of the batch's keys; just those files are merged with the batch
-    (:func:`upsert`) and written anew, and the new version lists them beside the
-    untouched files of the previous version.  A batch whose keys appear in no
-    file only adds files.  Below ``prune_from_files`` files the search is not
-    worth its scan and every file is rewritten.  Each version's file list is logged in
+    A version of the table is a list of Parquet files, and each batch is applied
+    with :func:`apply_batch` (file-level copy-on-write: only files holding the
+    batch's keys are rewritten).  Each version's file list is logged in
     ``{folder}/_progress`` after its files are written, so a rerun resumes after
     the last logged batch, and a failed batch (for example on tied source rows)
     leaves the previous version in force.  Returns the final version.
@@ -127,27 +153,12 @@ def merge_batches(spark: SparkSession, target: DataFrame, batches: Iterable[tupl
         files = data_files(base)
         write_entry(log, "base.json", {"step": -1, "files": files})
     finished = {e["step"] for e in done}
-    keyed = F.lit(True)
-    for k in keys:
-        keyed = keyed & F.col(k).isNotNull()
     for batch_id, batch in batches:
         if batch_id in finished:
             continue
-        current = spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
-        batch_keys = batch.select(*keys).where(keyed).distinct()
-        if len(files) < prune_from_files:
-            touched = {canonical(f) for f in files}
-        else:
-            hits = current.select(*keys, F.col("_metadata.file_path").alias("_file")).join(
-                batch_keys, list(keys), "left_semi").select("_file").distinct().collect()
-            touched = {canonical(r._file) for r in hits}
-        part = (spark.read.schema(schema).parquet(*sorted(touched)) if touched
-                else spark.createDataFrame([], schema))
-        version = f"{folder}/v{batch_id:09d}"
-        upsert(part, batch, keys).write.mode("errorifexists").parquet(version)
-        files = [f for f in files if canonical(f) not in touched] + data_files(version)
+        files = apply_batch(spark, files, schema, batch, keys, f"{folder}/v{batch_id:09d}", prune_from_files)
         record_progress(spark, log, batch_id, {"files": files})
-    return spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
+    return read_files(spark, files, schema)
 
 
 def append_batches(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], folder: str,

@@ -99,10 +99,11 @@ def read_file_bytes(manifest: DataFrame, root: str = "", partitions: int | None
     """Add each file's bytes as ``content``, read inside executor tasks.
 
     ``root`` is prefixed to ``file_path`` (the mount root of a relative manifest).
-    The path list is spread over ``partitions`` tasks so large files do not
-    pile up in one task.
+    The path list is spread over ``partitions`` tasks (default: the cluster's
+    default parallelism) so the reads run on every executor.
     """
-    m = manifest if partitions is None else manifest.repartition(partitions, "file_path")
+    n = partitions or manifest.sparkSession.sparkContext.defaultParallelism
+    m = manifest.repartition(n, "file_path")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in m.schema.fields) + ", content binary"
     return m.mapInPandas(_read_batches("file_path", root), schema)
 

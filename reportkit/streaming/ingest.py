@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reportkit.functions.jsontext import parse_json_strict
-from reportkit.operators.tables import read_progress, record_progress, upsert
+from reportkit.operators.tables import apply_batch, read_progress, record_progress
 from reportkit.sources.files import json_record
 
 
@@ -59,11 +59,13 @@ def load_partitioned(stream: DataFrame, target: str, checkpoint: str, partition_
 
 
 class VersionedUpsert:
-    """``foreachBatch`` writer that upserts each batch's rows into a versioned table.
+    """``foreachBatch`` writer that upserts each micro-batch's rows into a table.
 
-    Version ``n`` is the previous committed version with batch ``n``'s rows
-    upserted on ``keys``; it is written to ``{folder}/v{n}`` and then logged.
-    A replayed batch overwrites its own version, so the sink is idempotent.
+    The table is a list of Parquet files; batch ``n`` is applied with
+    :func:`reportkit.operators.tables.apply_batch` (only files holding the
+    batch's keys are rewritten, into ``{folder}/v{n}``) and the new file list is
+    logged under step ``n``.  A replayed batch starts again from the list logged
+    before it and rewrites its own folder, so the sink is idempotent.
     """
 
     def __init__(self, folder: str, keys: Sequence[str]):
@@ -76,16 +78,17 @@ class VersionedUpsert:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         done = [e for e in read_progress(spark, self.log) if e["step"] < batch_id]
-        merged = upsert(spark.read.parquet(done[-1]["version"]), batch, self.keys) if done else batch
-        version = f"{self.folder}/v{batch_id:09d}"
-        merged.write.mode("overwrite").parquet(version)
-        record_progress(spark, self.log, batch_id, {"version": version})
+        files = done[-1]["files"] if done else []
+        files = apply_batch(spark, files, batch.schema, batch, self.keys, f"{self.folder}/v{batch_id:09d}",
+                            mode="overwrite")
+        record_progress(spark, self.log, batch_id, {"files": files})
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         done = read_progress(spark, self.log)
         if not done:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(done[-1]["version"])
+        return spark.read.schema(schema).parquet(*done[-1]["files"]) if done[-1]["files"] else \
+            spark.createDataFrame([], schema)
 
 
 def aggregate_to_table(stream: DataFrame, keys: Sequence[str], aggs: Sequence[Column], sink: VersionedUpsert,
