@@ -98,3 +98,10 @@ def test_full_dimension_offsets(spark):
     assert (r.day_offset, r.month_offset, r.quarter_offset, r.year_offset) == (-105, -4, -1, 0)
     assert r.start_of_quarter == dt.date(2024, 1, 1) and r.end_of_quarter == dt.date(2024, 3, 31)
     assert dim.columns == C.FULL_COLUMNS and dim.count() == 366
+
+
+def test_spine_from_text_dates_parses_before_min_max(spark):
+    # As text, "2024-10-01" < "2024-9-30"; parsed first, the range is 30 September to 1 October.
+    fact = spark.createDataFrame([("2024-10-01",), ("2024-09-30",), ("junk",)], "d string")
+    days = [r.date for r in C.date_spine_from_fact(fact, "d", kind="text").orderBy("date").collect()]
+    assert days == [dt.date(2024, 9, 30), dt.date(2024, 10, 1)]

@@ -77,3 +77,9 @@ def test_strict_json_parse(spark):
                                             is_object(parse_json_strict("t")).alias("obj")).collect()]
     assert out == [(True, True), (True, True), (False, False), (False, False), (True, False), (False, False),
                    (False, False), (False, False), (False, False), (True, False)]
+
+
+def test_element_walk_children_only(spark):
+    df = spark.createDataFrame([(1, "<r><a><b/></a><c/></r>"), (2, "<r")], "k long, x string")
+    rows = PL.explode_xml_elements(df, "k", "x", children_only=True).orderBy("k", "position").collect()
+    assert [(r.k, r.tag, r.depth) for r in rows] == [(1, "a", 1), (1, "c", 1), (2, None, None)]
