@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reportkit.functions.jsontext import parse_json_strict
 from reportkit.operators.tables import apply_batch, read_progress, record_progress
+from reportkit.sources.storage import data_files
 from reportkit.sources.files import json_record
 
 
@@ -79,8 +80,13 @@ class VersionedUpsert:
         spark = batch.sparkSession
         done = [e for e in read_progress(spark, self.log) if e["step"] < batch_id]
         files = done[-1]["files"] if done else []
-        files = apply_batch(spark, files, batch.schema, batch, self.keys, f"{self.folder}/v{batch_id:09d}",
-                            mode="overwrite")
+        version = f"{self.folder}/v{batch_id:09d}"
+        if files:
+            files = apply_batch(spark, files, batch.schema, batch, self.keys, version, mode="overwrite")
+        else:
+            # First batch: the aggregate's rows (one per key) are the whole table.
+            batch.write.mode("overwrite").parquet(version)
+            files = data_files(version)
         record_progress(spark, self.log, batch_id, {"files": files})
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
