@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import types as T
 
-from reportkit.plans import streams as ST
+from reportkit.streaming import reports as ST
 from reportkit.session import run_folder
 from reportkit.sources.files import ORDER_FIELDS
 from reportkit.streaming.ingest import ingest_landing
