@@ -85,12 +85,6 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 # --- persisted versions ----------------------------------------------------------------
 
 
-def write_version(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and return the frame read back from it."""
-    df.write.mode("errorifexists").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def read_progress(spark: SparkSession, folder: str) -> list[dict]:
     """The completed steps recorded in a progress log, in step order (a base entry, if any, first)."""
     return sorted(read_entries(folder), key=lambda e: e["step"])
