@@ -33,6 +33,22 @@ MI = "mi"  # integer month index column
 DN = "dn"  # integer day number column (days since 1970-01-01)
 
 
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def checked_small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """An aggregate to join back to raw rows, broadcast only when its counted size allows.
+
+    The planner cannot size an aggregate before running it, so a join back to
+    the raw rows would shuffle them even when the aggregate is tiny.  The
+    aggregate is written once to the shared checkpoint folder and counted; up to
+    ``max_rows`` rows it is broadcast (the raw side is never shuffled), beyond
+    that it is joined normally.
+    """
+    saved = df.checkpoint(eager=True)
+    return F.broadcast(saved) if saved.count() <= max_rows else saved
+
+
 def one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a frame that holds exactly one row (a global aggregate).
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reportkit.functions.dates import as_col
 from reportkit.functions.numbers import missing_as_null, ratio
+from reportkit.operators.periods import checked_small_side
 
 
 def season(month: Column | str) -> Column:
@@ -143,17 +144,17 @@ def sigma_filter(df: DataFrame, value: str, by: Sequence[str], k: float = 1.3) -
     """Rows within ``k`` population standard deviations of their group mean, in one pass.
 
     Group statistics are an aggregate (one row per group) joined back to the
-    rows; the small side is broadcast at run time by adaptive execution, so hot
-    groups are never shuffled together.
+    rows; it is broadcast after a count of its rows, so the readings are never
+    shuffled and a hot group never gathers in one task.
     """
-    stats = _group_stats(df, value, by)
+    stats = checked_small_side(_group_stats(df, value, by))
     return df.join(stats, list(by)).where(_within(value, k)).select(*df.columns)
 
 
 def capability_summary(df: DataFrame, value: str, lsl: str, usl: str, by: Sequence[str], k: float = 1.3) -> DataFrame:
     """Overall band (mean +- sample sd), within band (mean +- sd of the sigma-filtered
     values) and the specification limits -- the largest of each over the group."""
-    stats = _group_stats(df, value, by)
+    stats = checked_small_side(_group_stats(df, value, by))
     v = missing_as_null(value)
     joined = df.join(stats, list(by))
     agg = joined.groupBy(*by).agg(
