@@ -12,8 +12,8 @@ Every measure follows one pattern:
 
 Gaps are filled from the aggregate itself (each row spans the months up to its
 group's next row), so the dense series costs the number of groups times the
-number of periods, independent of the fact's row count, and a single series
-reads the fact once.  Frames without ``by`` run in one task over that small series -- a few
+number of periods, independent of the fact's row count, and the fact is read
+once.  Frames without ``by`` run in one task over that small series -- a few
 hundred months or a few thousand days.
 """
 
@@ -81,15 +81,18 @@ def fill_gaps(agg: DataFrame, index: str, by: Sequence[str] = (), through: Colum
     Each aggregate row spans the gap up to its group's next row (``lead``), and a
     group's first row also covers the stretch from the overall first index
     (``lag``).  For a single series the bounds come from an unpartitioned window
-    over the aggregate itself (a few thousand rows), so the fact is read once.
-    With groups the bounds are a one-row aggregate instead, so no task holds
-    every group; that reads the period column of the fact a second time.
+    over the aggregate itself (a few thousand rows).  With groups the aggregate is
+    materialized once and the bounds are a one-row aggregate of it, so no task
+    holds every group.  Either way the fact is read once.
     """
     values = [c for c in agg.columns if c not in (*by, index)]
     g = Window.partitionBy(*by).orderBy(index)
     if by:
         # Many groups: take the overall bounds from a one-row aggregate rather than
-        # an unpartitioned window, so no task has to hold every group's rows.
+        # an unpartitioned window, so no task has to hold every group's rows.  The
+        # group x period aggregate is materialized once in the shared folder, so
+        # both uses read it instead of the fact.
+        agg = agg.checkpoint(eager=True)
         bounds = agg.agg(F.min(index).alias("_lo"), F.max(index).alias("_hi"))
         t = one_row_join(agg, bounds).select("*", F.lag(index).over(g).alias("_prev"),
                                              F.lead(index).over(g).alias("_next"))

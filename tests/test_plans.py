@@ -35,11 +35,13 @@ def test_sales_lines_are_read_once(spark, sf0001, fn):
     assert len(scans_of(plan, "revenue_lines")) == 1, plan
 
 
-def test_grouped_series_reads_only_dates_again(spark, sf0001):
-    """With groups, the overall month range is a one-row aggregate: a second read of the date column only."""
-    scans = scans_of(executed_plan(sales.trailing_sales_by_type(spark, sf0001)), "revenue_lines")
-    assert len(scans) == 2
-    assert sum("ReadSchema: struct<order_date:date>" in s for s in scans) == 1
+def test_grouped_series_reads_the_fact_once(spark, sf0001):
+    """With groups, the group x month aggregate is materialized once; the fact is not read again."""
+    for fn in (sales.trailing_sales_by_type, sales.trailing_sales_by_store):
+        df = fn(spark, sf0001)
+        plan = executed_plan(df)
+        assert not scans_of(plan, "revenue_lines"), "the aggregate, not the fact, feeds the series"
+        assert df.count() > 0
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf0001):
