@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportkit.functions import dates as D
+from reportkit.session import checkpointed
 
 MI = "mi"  # integer month index column
 DN = "dn"  # integer day number column (days since 1970-01-01)
@@ -45,7 +46,7 @@ def checked_small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     ``max_rows`` rows it is broadcast (the raw side is never shuffled), beyond
     that it is joined normally.
     """
-    saved = df.checkpoint(eager=True)
+    saved = checkpointed(df)
     return F.broadcast(saved) if saved.count() <= max_rows else saved
 
 
@@ -92,7 +93,7 @@ def fill_gaps(agg: DataFrame, index: str, by: Sequence[str] = (), through: Colum
         # an unpartitioned window, so no task has to hold every group's rows.  The
         # group x period aggregate is materialized once in the shared folder, so
         # both uses read it instead of the fact.
-        agg = agg.checkpoint(eager=True)
+        agg = checkpointed(agg)
         bounds = agg.agg(F.min(index).alias("_lo"), F.max(index).alias("_hi"))
         t = one_row_join(agg, bounds).select("*", F.lag(index).over(g).alias("_prev"),
                                              F.lead(index).over(g).alias("_next"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reportkit.functions.dates import as_col
 from reportkit.functions.numbers import missing_as_null, ratio
 from reportkit.operators.periods import checked_small_side
+from reportkit.session import checkpointed
 
 
 def season(month: Column | str) -> Column:
@@ -84,7 +85,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "position")
     position is its partition's offset plus its index inside the partition.
     """
     sorted_df = df.orderBy(*order)
-    tagged = sorted_df.select("*", F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
+    tagged = checkpointed(sorted_df.select("*", F.monotonically_increasing_id().alias("_mid")))
     part = (F.col("_mid") / F.lit(1 << 33)).cast("long")
     local = F.col("_mid") - part * F.lit(1 << 33)
     tagged = tagged.select("*", part.alias("_part"), local.alias("_local"))

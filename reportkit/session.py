@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -60,3 +60,13 @@ def local_session(app: str = "reportkit", cores: int = 8, shuffle_partitions: in
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's shared checkpoint folder, with its lineage cut.
+
+    Resolves the folder through :func:`shared_root` first, so a local session
+    without one gets a fresh folder and a cluster without one fails clearly.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
