@@ -163,3 +163,17 @@ def test_account_xml_export_round_trip(spark, sf001):
                  m["email"], None if m["credit_limit"] is None else f"{m['credit_limit']:.2f}") for m in master]
     from collections import Counter
     assert Counter(seen) == Counter(expected)
+
+
+def test_queries_match_reference_sql_on_odd_tables(spark, data_root):
+    """The same comparisons on the copy of the tables with NULLs, repeated rows and repeated keys."""
+    import os
+    odd = os.path.join(data_root, "odd")
+    c = duck(odd)
+    mismatches = []
+    for name, (fn, sql) in sorted(CASES.items()):
+        ok, why = same_rows(fn(spark, odd).collect(), c.execute(sql).fetchall())
+        if not ok:
+            mismatches.append(f"{name}: {why[:300]}")
+    c.close()
+    assert not mismatches, mismatches
