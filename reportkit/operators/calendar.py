@@ -207,7 +207,8 @@ def dim_date_fixed_from_spine(spine: DataFrame, pad: bool = False) -> DataFrame:
     return spine.select(*[exprs[c].alias(c) for c in FIXED_COLUMNS])
 
 
-def dim_date_fixed(spark: SparkSession, start: str = "2009-01-01", end: str = "2049-12-31", pad: bool = False) -> DataFrame:
+def dim_date_fixed(spark: SparkSession, start: str = "2009-01-01", end: str = "2049-12-31",
+                   pad: bool = False) -> DataFrame:
     return dim_date_fixed_from_spine(date_spine(spark, start, end), pad)
 
 

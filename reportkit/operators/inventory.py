@@ -146,8 +146,8 @@ def align_months(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     Both sides are aggregated to one row per month before a full outer join.
     """
     out = sales.join(inventory, [MI], "full")
-    return out.select(P.month_start_col(), "sales", F.coalesce("sales_lines", F.lit(0)).cast("long").alias("sales_lines"),
-                      "inventory")
+    lines = F.coalesce("sales_lines", F.lit(0)).cast("long").alias("sales_lines")
+    return out.select(P.month_start_col(), "sales", lines, "inventory")
 
 
 def prior_forward_l12m_doh(fact: DataFrame, date: str, value: str, inventory: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def surplus_duplicates(df: DataFrame) -> DataFrame:
     """
     n = _free_name(df, "_n")
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(n)).where(F.col(n) > 1)
-    return counted.select(*df.columns, F.explode(F.array_repeat(F.lit(0), (F.col(n) - 1).cast("int"))).alias("_r")).drop("_r")
+    extra_copies = F.array_repeat(F.lit(0), (F.col(n) - 1).cast("int"))
+    return counted.select(*df.columns, F.explode(extra_copies).alias("_r")).drop("_r")
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "occurrences") -> DataFrame:

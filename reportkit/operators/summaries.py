@@ -51,7 +51,8 @@ def binned_summary(df: DataFrame, col: str, value: str, count_col: str, width: i
     agg = df.groupBy(start.alias("bin_start")).agg(F.sum(value).alias("_s"), F.count(count_col).alias("_n"))
     return agg.select(
         "bin_start", (F.col("bin_start") + (width - 1)).cast("int").alias("bin_end"),
-        F.concat(F.col("bin_start").cast("string"), F.lit("-"), (F.col("bin_start") + (width - 1)).cast("string")).alias("bin_label"),
+        F.concat(F.col("bin_start").cast("string"), F.lit("-"),
+                 (F.col("bin_start") + (width - 1)).cast("string")).alias("bin_label"),
         ratio("_s", "_n").alias(f"{value}_per_song"),
     ).orderBy(F.col("bin_start").asc_nulls_last())
 

@@ -74,7 +74,8 @@ def fiscal_from_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
     tracks = read_table(spark, base_dir, "track_stats", ["track_id", "release_year", "release_month"])
     f = D.fiscal_from_parts("release_year", "release_month", start_month=10)
     return tracks.select("track_id", f["fiscal_year"].alias("fiscal_year"), f["fiscal_quarter"].alias("fiscal_quarter"),
-                         f["fiscal_month"].alias("fiscal_month"), D.fiscal_year_name(f["fiscal_year"]).alias("fiscal_year_name"),
+                         f["fiscal_month"].alias("fiscal_month"),
+                         D.fiscal_year_name(f["fiscal_year"]).alias("fiscal_year_name"),
                          D.quarter_name(f["fiscal_quarter"]).alias("fiscal_quarter_name"))
 
 

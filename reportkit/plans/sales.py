@@ -113,7 +113,8 @@ def fiscal_quarter_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     out = keyed.groupBy(cal["fiscal_year"].alias("fiscal_year"), cal["fiscal_quarter"].alias("fiscal_quarter")).agg(
         money(F.sum("_s")).alias("sales"), F.sum("_n").cast("long").alias("lines"))
     return out.select("fiscal_year", "fiscal_quarter",
-                      F.when(F.col("fiscal_year").isNotNull(), D.fiscal_year_name("fiscal_year")).alias("fiscal_year_name"),
+                      F.when(F.col("fiscal_year").isNotNull(),
+                             D.fiscal_year_name("fiscal_year")).alias("fiscal_year_name"),
                       "sales", "lines")
 
 
@@ -178,8 +179,8 @@ def account_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     m = read_table(spark, base_dir, "account_master", ["account_id", "account_name"]).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("master_rows"), F.min("account_name").alias("account_name"))
     out = s.join(m, ["account_id"], "left")
-    return out.select("account_id", "sales", "lines", F.coalesce("master_rows", F.lit(0)).cast("long").alias("master_rows"),
-                      "account_name")
+    master_rows = F.coalesce("master_rows", F.lit(0)).cast("long").alias("master_rows")
+    return out.select("account_id", "sales", "lines", master_rows, "account_name")
 
 
 HISTORY_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)

@@ -83,7 +83,8 @@ HISTORY_COLUMNS = ["batch_id", "account_id", "company_code", "account_name", "st
 
 def typed_feed(feed: DataFrame) -> DataFrame:
     """Feed rows with ``credit_limit_text`` replaced by a lenient ``decimal(18,2)``."""
-    return feed.withColumn("credit_limit", lenient_number("credit_limit_text", "decimal(18,2)")).select(*HISTORY_COLUMNS)
+    typed = feed.withColumn("credit_limit", lenient_number("credit_limit_text", "decimal(18,2)"))
+    return typed.select(*HISTORY_COLUMNS)
 
 
 def append_feed_history(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:

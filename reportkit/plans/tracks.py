@@ -38,11 +38,13 @@ def season_track_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bpm_bin_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streams per named track in 20-BPM bins, by bin start."""
-    return S.binned_summary(_tracks(spark, base_dir, "bpm", "streams", "track_name"), "bpm", "streams", "track_name", 20)
+    tracks = _tracks(spark, base_dir, "bpm", "streams", "track_name")
+    return S.binned_summary(tracks, "bpm", "streams", "track_name", 20)
 
 
 def _top_keyed(spark: SparkSession, base_dir: str, n: int) -> DataFrame:
-    return S.top_n(_tracks(spark, base_dir, "track_id", "musical_key", "streams"), streams_order(), n, not_null="musical_key")
+    tracks = _tracks(spark, base_dir, "track_id", "musical_key", "streams")
+    return S.top_n(tracks, streams_order(), n, not_null="musical_key")
 
 
 def top_tracks_by_streams(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
