@@ -69,3 +69,32 @@ def test_account_merge_matches_brute_force(spark, sf001):
                         for r in expected if r["created_on"] != "LOAD")
     kept = Counter((without_time(r), r["created_on"]) for r in got)
     assert all(kept[k] >= n for k, n in untouched.items())
+
+
+def test_account_merge_fails_on_a_tied_batch_after_recording_earlier_ones(spark, data_root):
+    """The odd tables hold two differing feed rows of one key that share the latest extraction time."""
+    import pytest
+
+    from reportkit.operators.tables import read_progress
+    from reportkit.session import run_folder
+    from reportkit.sources.tables import read_table
+
+    odd = os.path.join(data_root, "odd")
+    feed = pq.read_table(os.path.join(odd, "account_feed.parquet")).to_pylist()
+    tied_batches = set()
+    for b in {r["batch_id"] for r in feed}:
+        rows = {tuple(sorted(r.items())) for r in feed if r["batch_id"] == b}
+        latest = {}
+        for r in map(dict, rows):
+            key = (r["account_id"], r["company_code"])
+            if None not in key:
+                latest.setdefault(key, []).append(r["extracted_at"])
+        if any(ts.count(max(ts)) > 1 for ts in latest.values()):
+            tied_batches.add(b)
+    assert tied_batches
+    folder = run_folder(spark, "odd_merge")
+    with pytest.raises(Exception, match="conflicting source rows"):
+        PT.merge_account_feed(spark, read_table(spark, odd, "account_master"), read_table(spark, odd, "account_feed"),
+                              folder)
+    done = [e["step"] for e in read_progress(spark, f"{folder}/_progress") if e["step"] >= 0]
+    assert done == sorted(b for b in {r["batch_id"] for r in feed} if b < min(tied_batches))
