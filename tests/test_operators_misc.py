@@ -101,3 +101,14 @@ def test_filtered_total_keeps_other_groupings(spark):
     out = {(r.t, r.s): r.online_sales for r in M.filtered_total(df, "date", "v", "t", "Online", ["t", "s"]).collect()}
     assert out == {("Online", "S1"): Decimal("10.00"), ("Retail", "S1"): Decimal("10.00"),
                    ("Online", "S2"): Decimal("3.00")}
+
+
+def test_checked_small_side_over_the_limit_joins_normally(spark):
+    from reportkit.operators.periods import checked_small_side
+    rows = spark.range(0, 50).select((F.col("id") % 5).alias("g"), F.col("id").alias("v"))
+    stats = rows.groupBy("g").agg(F.max("v").alias("top"))
+    small = rows.join(checked_small_side(stats), "g")
+    large = rows.join(checked_small_side(stats, max_rows=0), "g")
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    plan = large._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan or "AdaptiveSparkPlan" in plan
