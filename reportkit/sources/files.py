@@ -216,8 +216,24 @@ def read_xml_records(spark: SparkSession, folder: str, row_tag: str, schema: str
     ``schema`` names the direct children to read; nested elements of the same
     name are not confused with them.  Text is kept exactly (no trimming),
     entities decoded.  No predicate means all records.  Adds ``file_name``.
+
+    Spark's XML reader splits files into records as it streams them, but it
+    skips files whose names start with ``_`` or ``.``.  Such files (found in the
+    folder manifest; normally few) are read whole and parsed with ``from_xml``,
+    taking the record elements that are children of the document root.
     """
-    df = (spark.read.format("xml").option("rowTag", row_tag).option("ignoreSurroundingSpaces", "false")
+    options = {"ignoreSurroundingSpaces": "false"}
+    df = (spark.read.format("xml").option("rowTag", row_tag).options(**options)
           .option("pathGlobFilter", glob).schema(schema).load(folder))
     df = df.select("*", F.col("_metadata.file_name").alias("file_name"))
+    if glob.startswith("*") and "*" not in glob[1:]:
+        manifest = file_manifest(spark, folder)
+        name = F.col("file_name")
+        hidden = manifest.where(name.endswith(glob[1:]) & (name.startswith("_") | name.startswith(".")))
+        if hidden.limit(1).count():
+            record = spark.createDataFrame([], schema).schema.simpleString()
+            parsed = read_file_bytes(hidden).select(
+                "file_name", F.from_xml(F.col("content").cast("string"), f"{row_tag} array<{record}>", options).alias("_doc"))
+            extra = parsed.select(F.explode(f"_doc.{row_tag}").alias("_r"), "file_name").select("_r.*", "file_name")
+            df = df.unionByName(extra)
     return df.where(where) if where is not None else df

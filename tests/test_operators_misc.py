@@ -110,3 +110,22 @@ def test_checked_small_side_over_the_limit_joins_normally(spark):
     small = rows.join(checked_small_side(stats), "g")
     large = rows.join(checked_small_side(stats, max_rows=0), "g")
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+
+
+def test_xml_records_include_hidden_files_but_not_subfolders(spark):
+    import os
+    folder = run_folder(spark, "test_xml")
+    path = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(os.path.join(path, "sub"))
+    # Made-up vendor exports for the test.
+    docs = {"v1.xml": '<?xml version="1.0"?><data><VENDOR><ID>1</ID><NAME>A &amp; B</NAME>'
+                      '<C><NAME>inner</NAME></C></VENDOR><VENDOR><ID>2</ID></VENDOR></data>',
+            "_v2.xml": "<data><VENDOR><ID>3</ID><NAME> spaced </NAME></VENDOR></data>",
+            "v3.txt": "<data><VENDOR><ID>9</ID></VENDOR></data>",
+            "sub/v4.xml": "<data><VENDOR><ID>8</ID></VENDOR></data>"}
+    for name, text in docs.items():
+        with open(os.path.join(path, name), "w") as fh:
+            fh.write(text)
+    out = FS.read_xml_records(spark, folder, "VENDOR", "ID bigint, NAME string")
+    got = sorted((r.ID, r.NAME, r.file_name) for r in out.collect())
+    assert got == [(1, "A & B", "v1.xml"), (2, None, "v1.xml"), (3, " spaced ", "_v2.xml")]
