@@ -5,7 +5,9 @@
    has, little of it moves.  The entries are written to the shared folder.
 2. The directory maps the leading bits of a text's hash to a bucket.  It doubles
    until no bucket holds more than ``bucket_bytes`` of text, except where all
-   of it has one hash; neighbouring buckets that fit in one share it.
+   of it has one hash; neighbouring buckets that fit in one share it.  It stops
+   at ``MAX_DEPTH`` bits, which keeps it small enough to send to every task;
+   owners read their buckets as a stream, so a larger bucket only takes longer.
 3. Owner tasks read the entries of their buckets in key order.  Texts with the
    same hash are chained and told apart by comparing them byte for byte.
 
@@ -27,6 +29,7 @@ from reportkit.session import run_folder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MAX_DEPTH = 16
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -73,12 +76,12 @@ def directory(entries: DataFrame, bucket_bytes: int) -> tuple[DataFrame, int]:
     ``bucket_bytes``.
     """
     total = entries.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
-    depth = max(1, math.ceil(math.log2(max(2, total / bucket_bytes))))
+    depth = min(MAX_DEPTH, math.ceil(math.log2(max(2, total / bucket_bytes))))
     while True:
         slot = F.shiftrightunsigned("key", 64 - depth)
         sizes = entries.groupBy(slot.alias("slot")).agg(
             F.sum("bytes").alias("bytes"), (F.min("key") != F.max("key")).alias("splits"))
-        if depth >= 62 or sizes.where(F.col("splits") & (F.col("bytes") > bucket_bytes)).isEmpty():
+        if depth >= MAX_DEPTH or sizes.where(F.col("splits") & (F.col("bytes") > bucket_bytes)).isEmpty():
             break
         depth += 1
     levels = sizes.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(depth)))) \
@@ -108,7 +111,7 @@ def copy_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", b
         .withColumn("bytes", F.octet_length("body").cast("long")).write.parquet(files)
     entries = spark.read.parquet(files)
     slots, depth = directory(entries.select("key", "bytes"), bucket_bytes)
-    owned = entries.withColumn("slot", F.shiftrightunsigned("key", 64 - depth)).join(slots, "slot")
+    owned = entries.withColumn("slot", F.shiftrightunsigned("key", 64 - depth)).join(F.broadcast(slots), "slot")
     chained = owned.select("bucket", "key", "sha", "body", "members").repartition("bucket").sortWithinPartitions("key") \
         .mapInArrow(_chain, f"key long, sha string, members array<{id_type}>, link int")
     ids = F.col("members")
@@ -117,6 +120,6 @@ def copy_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", b
     chained.write.parquet(folder)
     chained = spark.read.parquet(folder)
     groups = chained.groupBy("key", "link").agg(F.max("largest").alias("keep_id"), F.sum("n").alias("group_size"))
-    return chained.select("key", "link", "sha", F.explode("members").alias("id")).join(groups, ["key", "link"]).select(
+    return chained.join(groups, ["key", "link"]).select("keep_id", "group_size", "sha", F.explode("members").alias("id")).select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("sha").alias("text_sha256"))
