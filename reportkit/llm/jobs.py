@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reportkit.llm import exact_copies, fingerprints, mixing
+from reportkit.llm import bpe, exact_copies, fingerprints, licenses, mixing
 from reportkit.sources.tables import read_table
 
 
@@ -21,3 +23,17 @@ def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of all documents, and how far an edit moves them."""
     return fingerprints.edit_likeness(read_table(spark, base_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License notices named in each document."""
+    return licenses.scan_licenses(read_table(spark, base_dir, "documents"))[0]
+
+
+def document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts and digests of all documents under the 50k byte-level vocabulary.
+
+    ``tokenizer_dir`` defaults to the folder in the environment variable TOKENIZER_DIR.
+    """
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return bpe.encode_and_decode(read_table(spark, base_dir, "documents"), file)
