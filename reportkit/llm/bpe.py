@@ -14,7 +14,7 @@ join is repaired: both sides are encoded again as one, until a join agrees.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import sys
 from collections.abc import Callable, Iterator
 
@@ -28,25 +28,42 @@ from reportkit.llm import texthash as th
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: How byte-level vocabularies split a text before merging.
+WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_WORDS = 64
 ROWS = 256
 
 
-def load_tokenizer(definition: str):
-    """The tokenizer of a definition text, without truncation and padding; a worker process keeps it."""
-    import tokenizers
+def load_encoder(definition: str):
+    """An encoder for the definition text of a byte-level BPE tokenizer; a worker process keeps it.
 
-    kept = tokenizers.__dict__.setdefault("_kept_by_definition", {})
+    The ids equal those of the definition's own library: its merges are listed
+    in the order of their ids, which is what the faster library goes by.
+    """
+    import tiktoken
+
+    kept = tiktoken.__dict__.setdefault("_kept_by_definition", {})
     key = hashlib.sha256(definition.encode()).digest()
     if key not in kept:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        made = tokenizers.Tokenizer.from_str(definition)
-        made.no_truncation()
-        made.no_padding()
-        kept[key] = made
+        given = json.loads(definition)
+        added = {t["content"]: t["id"] for t in given["added_tokens"]}
+        vocabulary = given["model"]["vocab"]
+        merged = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in given["model"]["merges"]]
+        if merged != sorted(merged) or given["pre_tokenizer"].get("add_prefix_space"):
+            raise ValueError("Not a byte-level BPE vocabulary with ids in merge order and no added first space")
+        # Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
+        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = [b for b in range(256) if b not in plain]
+        byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in added}
+        kept[key] = tiktoken.Encoding("byte_level", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens=added)
     return kept[key]
 
 
+def _encoded(encoder, texts: list[str]) -> list[bytes]:
+    return [np.array(encoder.encode(t, allowed_special="all"), "<u4").tobytes() for t in texts]
+
+
 def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Per text: its row, the byte offsets of its cuts (0 and its length included), and two hashes of each chunk."""
     for part in th.slices(texts):
@@ -80,7 +97,7 @@ def _references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _owned(definition: Callable[[], str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ids of the chunks that each text owns."""
-        tokenizer = load_tokenizer(definition())
+        encoder = load_encoder(definition())
         for whole in batches:
             for start in range(0, len(whole), ROWS):
                 batch = whole.slice(start, ROWS)
@@ -92,13 +109,13 @@ def _owned(definition: Callable[[], str]) -> Callable[[Iterator[pa.RecordBatch]]
                         raw.append(text[edges[place]:edges[place + 1]].decode())
                         one.append(first[place])
                         two.append(second[place])
-                ids = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(raw, add_special_tokens=False)]
+                ids = _encoded(encoder, raw)
                 yield pa.RecordBatch.from_arrays([pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(ids, pa.binary())],
                                                  ["one", "two", "ids"])
     return encode
 
 
-def assemble(texts: list[str], cuts: list[np.ndarray], given: list[dict[int, bytes]], tokenizer) -> list[bytes]:
+def assemble(texts: list[str], cuts: list[np.ndarray], given: list[dict[int, bytes]], encoder) -> list[bytes]:
     """The ids of whole texts, as little-endian 32-bit integers, from given chunk ids and fresh encodings."""
     parts: list[list[bytes | int]] = []
     fresh: list[str] = []
@@ -119,8 +136,8 @@ def assemble(texts: list[str], cuts: list[np.ndarray], given: list[dict[int, byt
             own.append(len(fresh))
             fresh.append(raw[open_from:].decode())
         parts.append(own)
-    encoded = tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-    return [b"".join(np.array(encoded[p].ids, "<u4").tobytes() if isinstance(p, int) else p for p in own) for own in parts]
+    encoded = _encoded(encoder, fresh)
+    return [b"".join(encoded[p] if isinstance(p, int) else p for p in own) for own in parts]
 
 
 def encode_texts(df: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
@@ -133,19 +150,19 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text_col: str = "text") ->
     definition = _shared_definition(df, tokenizer_file)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition())
+        encoder = load_encoder(definition())
         for batch in batches:
             for start in range(0, len(batch), ROWS):
                 part = batch.slice(start, ROWS)
-                yield pa.RecordBatch.from_arrays([part["text_key"], pa.array(_ids(part, tokenizer), pa.binary())], ["text_key", "ids"])
+                yield pa.RecordBatch.from_arrays([part["text_key"], pa.array(_ids(part, encoder), pa.binary())], ["text_key", "ids"])
 
     return _with_shared_ids(df, definition, text_col).mapInArrow(whole, "text_key string, ids binary")
 
 
-def _ids(part: pa.RecordBatch, tokenizer) -> list[bytes]:
+def _ids(part: pa.RecordBatch, encoder) -> list[bytes]:
     texts = [t or "" for t in part["text"].to_pylist()]
     given = [{g["place"]: g["ids"] for g in known or ()} for known in part["given"].to_pylist()]
-    return assemble(texts, [edges for _, edges, _, _ in chunks(part["text"])], given, tokenizer)
+    return assemble(texts, [edges for _, edges, _, _ in chunks(part["text"])], given, encoder)
 
 
 def _shared_definition(df: DataFrame, tokenizer_file: str) -> Callable[[], str]:
@@ -158,7 +175,8 @@ def _shared_definition(df: DataFrame, tokenizer_file: str) -> Callable[[], str]:
 def _with_shared_ids(df: DataFrame, definition: Callable[[], str], text_col: str) -> DataFrame:
     """Distinct texts (``text_key``, ``text``) with ``given``: the ids of chunks that stand elsewhere too."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = df.select(F.sha2(text, 256).alias("text_key"), text.alias("text")).groupBy("text_key").agg(F.first("text").alias("text"))
+    # The filter, true for every row, is what the joins below would add: with it all uses of the texts share one shuffle.
+    texts = df.select(F.sha2(text, 256).alias("text_key"), text.alias("text")).where("text_key is not null").groupBy("text_key").agg(F.first("text").alias("text"))
     chunk = ["one", "two"]
     references = texts.mapInArrow(_references, "text_key string, place long, one long, two long")
     owners = references.groupBy(*chunk).agg(F.count("*").alias("n"), F.min(F.struct("text_key", "place")).alias("owner")).where("n > 1")
@@ -178,12 +196,12 @@ def encode_and_decode(df: DataFrame, tokenizer_file: str, id_col: str = "doc_id"
     definition = _shared_definition(df, tokenizer_file)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition())
+        encoder = load_encoder(definition())
         for batch in batches:
             for start in range(0, len(batch), ROWS):
                 part = batch.slice(start, ROWS)
-                ids = _ids(part, tokenizer)
-                decoded = tokenizer.decode_batch([np.frombuffer(i, "<u4").tolist() for i in ids], skip_special_tokens=False)
+                ids = _ids(part, encoder)
+                decoded = [encoder.decode(np.frombuffer(i, "<u4").tolist()) for i in ids]
                 yield pa.RecordBatch.from_arrays([
                     part["text_key"], pa.array([len(i) // 4 for i in ids], pa.int64()),
                     pa.array([hashlib.sha256(i).hexdigest() for i in ids]),
