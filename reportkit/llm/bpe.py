@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportkit.llm import texthash as th
@@ -64,6 +64,24 @@ def _encoded(encoder, texts: list[str]) -> list[bytes]:
     return [np.array(encoder.encode(t, allowed_special="all"), "<u4").tobytes() for t in texts]
 
 
+def _key(text: Column) -> Column:
+    """A text's key: the first half of its SHA-256."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
+def _packed(texts: pa.Array) -> pa.Array:
+    """Each text compressed, after its length; texts make up most of what is shuffled."""
+    codec = pa.Codec("zstd", 1)
+    raw = [t.encode() for t in texts.to_pylist()]
+    return pa.array([len(r).to_bytes(8, "little") + codec.compress(r, asbytes=True) for r in raw], pa.binary())
+
+
+def _unpacked(texts: pa.Array) -> pa.Array:
+    codec = pa.Codec("zstd")
+    raw = [codec.decompress(t[8:], int.from_bytes(t[:8], "little"), asbytes=True) for t in texts.to_pylist()]
+    return pa.array(raw, pa.large_binary()).cast(pa.large_string())
+
+
 def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Per text: its row, the byte offsets of its cuts (0 and its length included), and two hashes of each chunk."""
     for part in th.slices(texts):
@@ -84,7 +102,7 @@ def _references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(whole), ROWS):
             batch = whole.slice(start, ROWS)
             rows, places, one, two = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for row, edges, first, second in chunks(batch["text"]):
+            for row, edges, first, second in chunks(_unpacked(batch["packed"])):
                 rows.append(np.full(len(first), row))
                 places.append(np.arange(len(first)))
                 one.append(first)
@@ -103,8 +121,9 @@ def _owned(definition: Callable[[], str]) -> Callable[[Iterator[pa.RecordBatch]]
                 batch = whole.slice(start, ROWS)
                 places = batch["places"].to_pylist()
                 raw, one, two = [], [], []
-                for row, edges, first, second in chunks(batch["text"]):
-                    text = (batch["text"][row].as_py() or "").encode()
+                texts = _unpacked(batch["packed"])
+                for row, edges, first, second in chunks(texts):
+                    text = texts[row].as_py().encode()
                     for place in places[row]:
                         raw.append(text[edges[place]:edges[place + 1]].decode())
                         one.append(first[place])
@@ -141,7 +160,7 @@ def assemble(texts: list[str], cuts: list[np.ndarray], given: list[dict[int, byt
 
 
 def encode_texts(df: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
-    """The ids of every distinct text: ``text_key`` (SHA-256 of the text) and ``ids``.
+    """The ids of every distinct text: ``text_key`` (16 bytes of the text's SHA-256) and ``ids``.
 
     ``ids`` holds little-endian unsigned 32-bit integers, equal to encoding the
     whole text at once without added special tokens.  Null counts as empty and
@@ -156,13 +175,13 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text_col: str = "text") ->
                 part = batch.slice(start, ROWS)
                 yield pa.RecordBatch.from_arrays([part["text_key"], pa.array(_ids(part, encoder), pa.binary())], ["text_key", "ids"])
 
-    return _with_shared_ids(df, definition, text_col).mapInArrow(whole, "text_key string, ids binary")
+    return _with_shared_ids(df, definition, text_col).mapInArrow(whole, "text_key binary, ids binary")
 
 
 def _ids(part: pa.RecordBatch, encoder) -> list[bytes]:
-    texts = [t or "" for t in part["text"].to_pylist()]
+    texts = _unpacked(part["packed"])
     given = [{g["place"]: g["ids"] for g in known or ()} for known in part["given"].to_pylist()]
-    return assemble(texts, [edges for _, edges, _, _ in chunks(part["text"])], given, encoder)
+    return assemble(texts.to_pylist(), [edges for _, edges, _, _ in chunks(texts)], given, encoder)
 
 
 def _shared_definition(df: DataFrame, tokenizer_file: str) -> Callable[[], str]:
@@ -173,12 +192,14 @@ def _shared_definition(df: DataFrame, tokenizer_file: str) -> Callable[[], str]:
 
 
 def _with_shared_ids(df: DataFrame, definition: Callable[[], str], text_col: str) -> DataFrame:
-    """Distinct texts (``text_key``, ``text``) with ``given``: the ids of chunks that stand elsewhere too."""
+    """Distinct texts (``text_key``, ``packed``) with ``given``: the ids of chunks that stand elsewhere too."""
     text = F.coalesce(F.col(text_col), F.lit(""))
+    pack = F.arrow_udf(_packed, "binary")
     # The filter, true for every row, is what the joins below would add: with it all uses of the texts share one shuffle.
-    texts = df.select(F.sha2(text, 256).alias("text_key"), text.alias("text")).where("text_key is not null").groupBy("text_key").agg(F.first("text").alias("text"))
+    texts = df.select(_key(text).alias("text_key"), pack(text).alias("packed")).where("text_key is not null") \
+        .groupBy("text_key").agg(F.first("packed").alias("packed"))
     chunk = ["one", "two"]
-    references = texts.mapInArrow(_references, "text_key string, place long, one long, two long")
+    references = texts.mapInArrow(_references, "text_key binary, place long, one long, two long")
     owners = references.groupBy(*chunk).agg(F.count("*").alias("n"), F.min(F.struct("text_key", "place")).alias("owner")).where("n > 1")
     owned = owners.groupBy(F.col("owner.text_key").alias("text_key")).agg(F.collect_list("owner.place").alias("places"))
     encoded = texts.join(owned, "text_key").mapInArrow(_owned(definition), "one long, two long, ids binary")
@@ -209,6 +230,6 @@ def encode_and_decode(df: DataFrame, tokenizer_file: str, id_col: str = "doc_id"
                     ["text_key", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     done = _with_shared_ids(df, definition, text_col).mapInArrow(
-        digests, "text_key string, n_tokens long, ids_sha256 string, decoded_sha256 string")
-    keys = df.select(F.col(id_col).alias("_id"), F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("text_key"))
+        digests, "text_key binary, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    keys = df.select(F.col(id_col).alias("_id"), _key(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"))
     return keys.join(done, "text_key").select(F.col("_id").alias(id_col), "n_tokens", "ids_sha256", "decoded_sha256")
