@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportkit.llm import bpe, exact_copies, fingerprints, licenses, mixing
+from reportkit.llm import bpe, exact_copies, fingerprints, languages, licenses, mixing, pages
 from reportkit.sources.tables import read_table
 
 
@@ -37,3 +37,13 @@ def document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | Non
     """
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return bpe.encode_and_decode(read_table(spark, base_dir, "documents"), file)
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of each document, learned from the labelled documents that are not held out."""
+    return languages.identify_languages(read_table(spark, base_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return pages.extract_pages(read_table(spark, base_dir, "pages"))

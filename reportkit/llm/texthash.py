@@ -10,7 +10,7 @@ single longer text is handled in one slice.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -136,6 +136,16 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, exact: bo
     return mix(out)
 
 
+def range_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """``range_hashes`` of one text part for many sets of ranges, in any order if the part is a usual slice."""
+    if len(data) > 2 * SLICE_BYTES:
+        return lambda start, end: range_hashes(data, start, end)
+    up, down = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CASELESS[data] * up[:len(data)], out=sums[1:])
+    return lambda start, end: mix((sums[end] - sums[start]) * down[start])
+
+
 def rolling(hashes: np.ndarray, k: int) -> np.ndarray:
     """Hashes of every ``k`` consecutive values, in order (``len - k + 1`` of them)."""
     n = len(hashes) - k + 1
