@@ -125,7 +125,8 @@ def language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     chance = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / float(1 << 40)
     place = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.length("text") - SPAN_CHARS, F.lit(1))).cast("int") + 1
-    rows = labelled.join(counts, "lang").where(chance * F.col("n") < per_language) \
+    # One row per language, as many as the model has labels.
+    rows = labelled.join(F.broadcast(counts), "lang").where(chance * F.col("n") < per_language) \
         .select("id", "lang", F.substring("text", place, F.lit(SPAN_CHARS)).alias("text")).collect()
     rows.sort(key=lambda r: (str(r.id), r.lang, r.text))
     return train([r.text for r in rows], [r.lang for r in rows])
