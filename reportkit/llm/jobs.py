@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportkit.llm import bpe, exact_copies, fingerprints, languages, licenses, mixing, pages
+from reportkit.llm import bpe, exact_copies, fingerprints, languages, licenses, mixing, near_copies, pages, repeated_lines
 from reportkit.sources.tables import read_table
 
 
@@ -47,3 +47,13 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of each web page."""
     return pages.extract_pages(read_table(spark, base_dir, "pages"))
+
+
+def near_copies_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose shingle sets are at least 85 percent alike."""
+    return near_copies.near_groups(read_table(spark, base_dir, "documents"), percent=85)
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents, without lines that repeat an earlier line of any document."""
+    return repeated_lines.drop_repeated_lines(read_table(spark, base_dir, "documents"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportkit.llm import texthash as th
-from reportkit.session import checkpointed
+from reportkit.llm.tables import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -94,7 +94,7 @@ def scan_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return pa.StructArray.from_arrays([pa.array(counts), *lists], ["n_words", "at", "pair"])
 
     udf = F.arrow_udf(scan, "struct<n_words:bigint,at:array<bigint>,pair:array<bigint>>")
-    rows = checkpointed(df.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"),
+    rows = stored(df.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"),
                                   udf(F.col(text_col).cast("string")).alias("_found")).select("_row", "_id", "_found.*"))
     table = spark.createDataFrame(known or [(0, "", False, 0, 1)], "pair long, label string, exact boolean, place long, pairs long")
     hits = rows.select("_row", F.explode(F.arrays_zip("at", "pair")).alias("hit")).select("_row", "hit.*")

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportkit.session import checkpointed
+from reportkit.llm.tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = (math.sqrt(5) - 1) / 2
@@ -144,17 +144,17 @@ def mix_sources(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     nothing taken; an empty table gives empty results.  Equal input gives equal
     output, except that exact copies of a row are interchangeable.
     """
-    sized = checkpointed(df.select(
+    sized = stored(df.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.concat(F.lit("+"), F.col(source_col)), F.lit("")).alias("source_key"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     sources = sized.groupBy("source_key", "source").agg(F.sum("size").alias("size"))
-    targets = checkpointed(source_targets(sources, weights, max_passes))
+    targets = stored(source_targets(sources, weights, max_passes))
     plan = _planned(targets, block)
     rows = sized.count()
     shuffled = sized.withColumn("_place", F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(_SPAN)))
     placed = running_start(shuffled, "source_key", "_place", _SPAN, F.col("size"), rows, ["id", "size"]).drop("_place")
-    placed = checkpointed(placed)
+    placed = stored(placed)
     blocks = placed.where("size > 0").select("source_key", "id", "start", (F.col("start") + F.col("size")).alias("end"), F.explode(
         F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))).alias("block"))
     order = schedule(plan).join(plan, "source_key").select(
