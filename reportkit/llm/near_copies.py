@@ -139,7 +139,8 @@ def near_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     blocks = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = family.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
     full = F.arrow_udf(_full_sets, "binary")
-    sets = docs.join(members.withColumnRenamed("node", "id"), "id").select("component", "blocks", "own", "id", full("text").alias("set"))
+    # Members grow with the documents, so they are never sent to every task.
+    sets = docs.join(members.withColumnRenamed("node", "id").hint("merge"), "id").select("component", "blocks", "own", "id", full("text").alias("set"))
     # Every two blocks of a family meet once.
     met = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
         .select("component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "id", "set")
