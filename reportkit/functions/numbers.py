@@ -49,7 +49,7 @@ def money(x: Column | str, precision: int = 38) -> Column:
     return as_col(x).cast(f"decimal({precision},2)")
 
 
-PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def lenient_number(text: Column | str, type_name: str = "double") -> Column:

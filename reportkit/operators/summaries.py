@@ -134,12 +134,13 @@ def overall_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 def _group_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     v = missing_as_null(value)
     return df.groupBy(*by).agg(F.avg(v).alias("_mean"), F.stddev_pop(v).alias("_sd"),
-                               F.stddev_samp(v).alias("_sds"))
+                               F.stddev_samp(v).alias("_sds"), (F.min(v) == F.max(v)).alias("_flat"))
 
 
 def _within(value: str, k: float) -> Column:
     v = missing_as_null(value)
-    return v.isNotNull() & (F.abs(v - F.col("_mean")) <= F.lit(k) * F.col("_sd"))
+    # Equal readings all lie within the band, although their mean may differ from them by a rounding error.
+    return v.isNotNull() & (F.col("_flat") | (F.abs(v - F.col("_mean")) <= F.lit(k) * F.col("_sd")))
 
 
 def sigma_filter(df: DataFrame, value: str, by: Sequence[str], k: float = 1.3) -> DataFrame:

@@ -16,6 +16,17 @@ from reportkit.sources.tables import read_table
 from reportkit.streaming.reports import (stream_current_lines, stream_gauge_hourly, stream_monthly_sales,
                                          stream_sales_lines)
 
+
+def _arriving(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    """The folder to stream a table from, and the names of its files.
+
+    A table is a folder of part files, or a single file beside other tables.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (str(path), "*.parquet") if files.getFileStatus(path).isDirectory() else (base_dir, f"{name}.parquet")
+
+
 def _schema(spark: SparkSession, base_dir: str, name: str) -> T.StructType:
     return read_table(spark, base_dir, name).schema
 
@@ -23,25 +34,25 @@ def _schema(spark: SparkSession, base_dir: str, name: str) -> T.StructType:
 def sales_lines_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every sales line exactly once in a table partitioned by order month."""
     run = run_folder(spark, "sales_lines_stream_load")
-    return stream_sales_lines(spark, base_dir, "revenue_lines.parquet", f"{run}/table", f"{run}/checkpoint",
+    return stream_sales_lines(spark, *_arriving(spark, base_dir, "revenue_lines"), f"{run}/table", f"{run}/checkpoint",
                               _schema(spark, base_dir, "revenue_lines"))
 
 
 def streaming_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly sales totals over the whole stream of sales lines, late lines included."""
-    return stream_monthly_sales(spark, base_dir, "revenue_lines.parquet", run_folder(spark, "streaming_monthly_sales"),
+    return stream_monthly_sales(spark, *_arriving(spark, base_dir, "revenue_lines"), run_folder(spark, "streaming_monthly_sales"),
                                 _schema(spark, base_dir, "revenue_lines"))
 
 
 def streaming_current_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current version of every sales line from the stream of loads and resends."""
-    return stream_current_lines(spark, base_dir, "revenue_lines.parquet", run_folder(spark, "streaming_current_lines"),
+    return stream_current_lines(spark, *_arriving(spark, base_dir, "revenue_lines"), run_folder(spark, "streaming_current_lines"),
                                 _schema(spark, base_dir, "revenue_lines"))
 
 
 def streaming_gauge_hourly_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly statistics per line and characteristic over the stream of readings."""
-    return stream_gauge_hourly(spark, base_dir, "gauge_readings.parquet",
+    return stream_gauge_hourly(spark, *_arriving(spark, base_dir, "gauge_readings"),
                                run_folder(spark, "streaming_gauge_hourly_stats"),
                                _schema(spark, base_dir, "gauge_readings"))
 

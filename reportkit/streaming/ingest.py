@@ -164,7 +164,7 @@ def files_per_load(spark: SparkSession, target: str, quarantine: str) -> DataFra
         try:
             parts.append(spark.read.parquet(path).select("load_date", "file_name"))
         except Exception as exc:  # nothing written to this output yet
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            if not any(m in str(exc) for m in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "Unable to infer schema")):
                 raise
     if not parts:
         return spark.createDataFrame([], "load_date int, files bigint")
