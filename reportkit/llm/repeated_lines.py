@@ -7,49 +7,57 @@ An exact set-similarity join over the word sets of all lines:
 2. The words of a line are put in order of rarity, rare ones first.  Two lines
    that are alike enough share a word among the first few of each, their
    prefixes.  Rarity comes from word counts over all lines, in ``BUCKETS``
-   hashed counters and four levels, small enough to be part of the query.
-3. Each class is compared with the earliest class that shares a prefix word,
-   then those not yet removed with all earlier ones.  So a large group of near
-   copies costs one comparison per copy and shared word, not one per pair.
-4. Length, position in the prefix and a bitmap of the words bound how much two
-   lines can share; pairs that may still be alike are verified on their full
+   hashed counters of one byte, small enough to be part of the query.
+3. Each class is compared with the earliest class that shares one of its
+   ``LEADING`` rarest words, then those not yet removed with all earlier ones
+   that share a prefix word.  So a large group of near copies costs a few
+   comparisons per copy, not one per pair.
+4. Length, position in the prefix and the parity of hashed words bound how much
+   two lines can share; pairs that may still be alike are verified on their full
    word sets.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportkit.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BUCKETS = 1 << 16
+BUCKETS = 1 << 18
+LEADING = 4
 _BITS = 56
-_MAPS = ("low", "high")
+_PARITIES = ("low", "high")
+
 
+def _split(line: Column) -> Column:
+    """Words of a line, A-Z as a-z."""
+    return F.array_remove(F.split(F.translate(line, UPPER + "\t\x0b\x0c\r", LOWER + "    "), " "), "")
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``id``, ``at`` (line number from 0) and ``line``."""
-    return docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
 
+def _bucket(word: Column) -> Column:
+    return F.xxhash64(word).bitwiseAND(BUCKETS - 1)
 
-def _words(line: Column) -> Column:
-    """Hashes of a line's distinct words, A-Z as a-z."""
-    plain = F.translate(line, UPPER + "\t\x0b\x0c\r", LOWER + "    ")
-    words = F.filter(F.split(plain, " "), lambda w: w != "")
-    return F.array_distinct(F.transform(words, lambda w: F.shiftrightunsigned(F.xxhash64(w), 64 - _BITS)))
 
+def _rarity(docs: DataFrame) -> bytes:
+    """For each bucket of words, twice the binary logarithm of how often they occur in all texts."""
+    words = docs.select(F.explode(_split(F.translate("text", "\n", " "))).alias("word"))
+    levels = bytearray(BUCKETS)
+    for bucket, n in words.groupBy(_bucket(F.col("word"))).count().collect():
+        levels[bucket] = int(2 * math.log2(n))
+    return bytes(levels)
 
-def _ordered(words: Column, common: list[list[int]]) -> Column:
-    """Word hashes with their level of rarity in the highest bits, rarest first."""
+
+def _words(line: Column, rarity: bytes) -> Column:
+    """Hashes of a line's distinct words, rarest first: the level of rarity stands in the highest bits."""
     def ranked(word: Column) -> Column:
-        bucket, level = word.bitwiseAND(BUCKETS - 1), F.lit(0)
-        for i, members in enumerate(common):
-            level = F.when(bucket.isin(members), i + 1).otherwise(level) if members else level
-        return word + level.cast("long") * F.lit(1 << _BITS)
+        level = F.ascii(F.substr(F.lit(rarity), (_bucket(word) + 1).cast("int"), F.lit(1)).cast("string"))
+        return F.shiftrightunsigned(F.xxhash64(word), 64 - _BITS) + level.cast("long") * F.lit(1 << _BITS)
 
-    return F.sort_array(F.transform(words, ranked))
+    return F.sort_array(F.array_distinct(F.transform(_split(line), ranked)))
 
 
 def _once(value: Column) -> Column:
@@ -57,12 +65,14 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _common_buckets(lines: DataFrame) -> list[list[int]]:
-    """Buckets of words in more than a thousandth, a hundredth and a tenth of all lines."""
-    total = lines.count()
-    counts = lines.select(F.explode(_words(F.col("line"))).alias("word")).groupBy(F.col("word").bitwiseAND(BUCKETS - 1).alias("bucket")) \
-        .agg(F.count("*").alias("n")).where(F.col("n") > total / 1000).collect()
-    return [[r.bucket for r in counts if r.n > total / share] for share in (1000, 100, 10)]
+def _parity(words: Column, half: int) -> Column:
+    """64 bits, each telling whether an odd number of words picks it; every word belongs to one of the two halves."""
+    def flip(bits: Column, word: Column) -> Column:
+        own = F.shiftright(word, 30).bitwiseAND(1)
+        place = F.shiftright(word, 20).bitwiseAND(63).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", own if half else 1 - own, place))
+
+    return F.aggregate(words, F.lit(0).cast("long"), flip)
 
 
 def _may_match(percent: int) -> Column:
@@ -73,77 +83,67 @@ def _may_match(percent: int) -> Column:
     """
     shared = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
     total = F.col("x.n") + F.col("y.n")
-    # Each bit set on one side only stands for at least one word that the other line lacks.
-    apart = sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in _MAPS), F.lit(0))
-    return ((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+    # Each word that only one of the lines has flips one bit, so at least this many words differ.
+    apart = sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in _PARITIES), F.lit(0))
+    before = (F.col("y.id") < F.col("x.id")) | ((F.col("y.id") == F.col("x.id")) & (F.col("y.at") < F.col("x.at")))
+    return (before & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
             & ((100 + percent) * shared >= percent * total) & ((100 + percent) * apart <= (100 - percent) * total))
 
 
-def _bitmap(words: Column, half: int) -> Column:
-    """64 bits, each set if some word's hash picks it; every word belongs to one of the two halves."""
-    def add(bits: Column, word: Column) -> Column:
-        place = F.shiftright(word, 20).bitwiseAND(63).cast("int")
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-
-    own = F.filter(words, lambda word: F.shiftright(word, 30).bitwiseAND(1) == half)
-    return F.aggregate(own, F.lit(0).cast("long"), add)
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, rarity: bytes, percent: int) -> DataFrame:
     """The ``x`` lines of the pairs that are alike enough on their full word sets."""
     pairs = stored(pairs.select("x.id", "x.at", F.struct("y.id", "y.at").alias("y")).distinct())
-    places = pairs.select("id", "at").unionByName(pairs.select("y.id", "y.at")).distinct()
-    wanted = places.groupBy("id").agg(F.collect_set("at").alias("places"))
-    sets = stored(_lines(docs.join(wanted, "id").select("id", "text")).join(places, ["id", "at"]).select(
-        "id", "at", _once(_words(F.col("line"))).alias("words")).dropDuplicates(["id", "at"]))
+    wanted = pairs.select("id", "at").unionByName(pairs.select("y.id", "y.at")).groupBy("id").agg(F.collect_set("at").alias("places"))
+    lines = docs.join(wanted, "id").select("id", "places", F.split("text", "\n").alias("lines"))
+    sets = stored(lines.select("id", "lines", F.explode("places").alias("at")).where("at < size(lines)")
+                  .select("id", "at", _words(F.get("lines", "at"), rarity).alias("words")).dropDuplicates(["id", "at"]))
     both = pairs.join(sets, ["id", "at"]).join(
         sets.select(F.struct("id", "at").alias("y"), F.col("words").alias("others")), "y")
     common = F.size(F.array_intersect("words", "others"))
-    return both.where((100 + percent) * common >= percent * (F.size("words") + F.size("others"))).select("id", "at").distinct()
+    return stored(both.where((100 + percent) * common >= percent * (F.size("words") + F.size("others"))).select("id", "at").distinct())
 
 
-def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_words: int = 5) -> DataFrame:
-    """The lines (``id``, ``at``) whose word set is at least ``percent`` like that of an earlier line (Jaccard).
+def first_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_words: int = 5) -> DataFrame:
+    """The lines (``id``, ``at``) whose word set is less than ``percent`` like that of every earlier line (Jaccard).
 
-    Earlier means a smaller id, or the same id and a smaller line number.
-    Lines with fewer than ``min_words`` different words never count as repeats.
+    Earlier means a smaller id, or the same id and a smaller line number, from
+    0.  Lines with fewer than ``min_words`` different words are left out.
     """
     docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    common = _common_buckets(_lines(docs))
+    rarity = _rarity(docs)
     words = F.col("words")
     # The shortest line that can match has percent of the words; the prefix leaves one word fewer than both must share.
     prefix = F.slice(words, 1, (F.size(words) - F.ceil(F.size(words) * percent / 100) + 1).cast("int"))
-    lines = _lines(docs).select("id", "at", _once(_ordered(_words(F.col("line")), common)).alias("words")).where(F.size("words") >= min_words)
-    keyed = stored(lines.select("id", "at", F.xxhash64("words").alias("one"), F.xxhash64("words", F.lit(1)).alias("two"),
-                                F.size("words").alias("n"), _bitmap(words, 0).alias("low"), _bitmap(words, 1).alias("high"),
-                                prefix.alias("prefix")))
-    classes = keyed.groupBy("one", "two").agg(F.min(F.struct("id", "at", "n", *_MAPS, "prefix")).alias("first"))
-    postings = classes.select("first.id", "first.at", "first.n", *[f"first.{b}" for b in _MAPS], F.posexplode("first.prefix").alias("place", "word"))
-    same_word = Window.partitionBy("word")
-    earliest = F.min(F.struct("id", "at", "n", "place", *_MAPS)).over(same_word)
-    shared = stored(postings.withColumn("y", earliest).withColumn("rows", F.count("*").over(same_word)).where("rows > 1").drop("rows"))
-    own = F.struct("id", "at", "n", "place", *_MAPS).alias("x")
-    after = (F.col("x.id") != F.col("y.id")) | (F.col("x.at") != F.col("y.at"))
-    near_first = stored(_verified(shared.select(own, "y").where(after & _may_match(percent)), docs, percent))
-    rest = shared.join(near_first, ["id", "at"], "left_anti").select("word", own)
-    earlier = shared.select("word", F.struct("id", "at", "n", "place", *_MAPS).alias("y"))
-    before = (F.col("y.id") < F.col("x.id")) | ((F.col("y.id") == F.col("x.id")) & (F.col("y.at") < F.col("x.at")))
-    near_other = _verified(rest.join(earlier, "word").where(before & _may_match(percent)), docs, percent)
-    copies = keyed.select("id", "at", "one", "two").join(classes.select("one", "two", "first.id", "first.at").toDF("one", "two", "_id", "_at"), ["one", "two"]) \
-        .where("id != _id or at != _at").select("id", "at")
-    return copies.unionByName(near_first).unionByName(near_other).distinct()
+    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")) \
+        .select("id", "at", _once(_words(F.col("line"), rarity)).alias("words")).where(F.size("words") >= min_words)
+    line = F.struct("id", "at", F.size("words").alias("n"), _parity(words, 0).alias("low"), _parity(words, 1).alias("high"), prefix.alias("prefix"))
+    classes = stored(lines.select(F.xxhash64("words").alias("one"), F.xxhash64("words", F.lit(1)).alias("two"), line.alias("line"))
+                     .groupBy("one", "two").agg(F.min("line").alias("line")).select("line.*"))
+
+    def postings(of: DataFrame, name: str) -> DataFrame:
+        return of.select("id", "at", "n", *_PARITIES, F.posexplode("prefix").alias("place", "word")) \
+            .select("word", F.struct("id", "at", "n", "place", *_PARITIES).alias(name))
+
+    earliest = postings(classes, "x").where(F.col("x.place") < LEADING).withColumn("y", F.min("x").over(Window.partitionBy("word")))
+    near_first = _verified(earliest.where(_may_match(percent)), docs, rarity, percent)
+    rest = classes.join(near_first, ["id", "at"], "left_anti")
+    near_other = _verified(postings(rest, "x").join(postings(classes, "y"), "word").where(_may_match(percent)), docs, rarity, percent)
+    return rest.select("id", "at").join(near_other, ["id", "at"], "left_anti")
 
 
 def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_words: int = 5) -> DataFrame:
     """All rows and columns of ``df``, with repeated lines taken out of the text.
 
-    See :func:`repeated_lines`.  The other lines keep their order and wording; a
-    text whose lines all repeat earlier ones becomes empty.  Null texts and rows
-    without an id stay as they are.  Rows with the same id count as one
-    document.  An empty table gives no rows.
+    See :func:`first_lines`; shorter lines always stay.  The lines that stay keep
+    their order and wording; a text whose lines all repeat earlier ones becomes
+    empty.  Null texts and rows without an id stay as they are.  Rows with the
+    same id count as one document.  An empty table gives no rows.
     """
-    gone = repeated_lines(df, id_col, text_col, percent, min_words).groupBy("id").agg(F.collect_set("at").alias("gone"))
+    first = first_lines(df, id_col, text_col, percent, min_words).groupBy("id").agg(F.collect_set("at").alias("first"))
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("gone", at)), "\n")
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept)
-    return rows.join(gone, "id", "left").select(*[text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in df.columns])
+    found = rows.join(first, "id", "left").select("row", "id", "first", "text", F.split("text", "\n").alias("lines"))
+    short = F.filter(F.transform("lines", lambda line, at: F.when(F.size(F.array_distinct(_split(line))) < min_words, at)), lambda at: at.isNotNull())
+    places = F.filter(F.array_union(F.coalesce("first", F.array().cast("array<int>")), short), lambda at: at < F.size("lines"))
+    kept = F.array_join(F.transform(F.sort_array(places), lambda at: F.get("lines", at)), "\n")
+    text = F.when(F.col("id").isNull() | F.col("text").isNull(), F.col("text")).otherwise(kept)
+    return found.select(*[text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in df.columns])
