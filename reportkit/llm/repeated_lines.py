@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from reportkit.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BUCKETS = 1 << 18
-LEADING = 4
+BUCKETS = 1 << 16
+LEADING = 3
 _BITS = 56
 _PARITIES = ("low", "high")
 
@@ -79,9 +79,10 @@ def _may_match(percent: int) -> Column:
     """Length and position filters for a class ``x`` and an earlier one ``y`` that share a prefix word.
 
     At the first word that two lines share, all they share still lies ahead; a
-    pair that fails there cannot pass at a later word.
+    pair that fails there cannot pass at a later word.  ``left`` counts the words
+    from there on, and is negative for lines that need no more comparing.
     """
-    shared = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    shared = F.least("x.left", F.abs("y.left"))
     total = F.col("x.n") + F.col("y.n")
     # Each word that only one of the lines has flips one bit, so at least this many words differ.
     apart = sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in _PARITIES), F.lit(0))
@@ -116,19 +117,23 @@ def first_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     prefix = F.slice(words, 1, (F.size(words) - F.ceil(F.size(words) * percent / 100) + 1).cast("int"))
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")) \
         .select("id", "at", _once(_words(F.col("line"), rarity)).alias("words")).where(F.size("words") >= min_words)
-    line = F.struct("id", "at", F.size("words").alias("n"), _parity(words, 0).alias("low"), _parity(words, 1).alias("high"), prefix.alias("prefix"))
+    line = F.struct("id", "at", F.size("words").alias("n"), _parity(words, 0).alias("low"), _parity(words, 1).alias("high"), F.transform(prefix, lambda word: F.hash(word)).alias("prefix"))
     classes = stored(lines.select(F.xxhash64("words").alias("one"), F.xxhash64("words", F.lit(1)).alias("two"), line.alias("line"))
                      .groupBy("one", "two").agg(F.min("line").alias("line")).select("line.*"))
 
-    def postings(of: DataFrame, name: str) -> DataFrame:
-        return of.select("id", "at", "n", *_PARITIES, F.posexplode("prefix").alias("place", "word")) \
-            .select("word", F.struct("id", "at", "n", "place", *_PARITIES).alias(name))
+    def postings(of: DataFrame, left: Column, name: str) -> DataFrame:
+        return of.select("*", F.posexplode("prefix").alias("place", "word")) \
+            .select("word", "place", F.struct("id", "at", "n", left.cast("int").alias("left"), *_PARITIES).alias(name))
 
-    earliest = postings(classes, "x").where(F.col("x.place") < LEADING).withColumn("y", F.min("x").over(Window.partitionBy("word")))
+    left = F.col("n") - F.col("place")
+    earliest = postings(classes, left, "x").where(F.col("place") < LEADING).withColumn("y", F.min("x").over(Window.partitionBy("word")))
     near_first = _verified(earliest.where(_may_match(percent)), docs, rarity, percent)
-    rest = classes.join(near_first, ["id", "at"], "left_anti")
-    near_other = _verified(postings(rest, "x").join(postings(classes, "y"), "word").where(_may_match(percent)), docs, rarity, percent)
-    return rest.select("id", "at").join(near_other, ["id", "at"], "left_anti")
+    marked = stored(classes.join(near_first.withColumn("gone", F.lit(True)), ["id", "at"], "left"))
+    # Both sides of the join are the same rows, so Spark shuffles them once.
+    left = F.when(F.col("gone"), -left).otherwise(left)
+    pairs = postings(marked, left, "x").drop("place").join(postings(marked, left, "y").drop("place"), "word").where(_may_match(percent))
+    near_other = _verified(pairs, docs, rarity, percent)
+    return marked.where("gone is null").select("id", "at").join(near_other, ["id", "at"], "left_anti")
 
 
 def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_words: int = 5) -> DataFrame:
