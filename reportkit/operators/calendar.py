@@ -276,14 +276,15 @@ def month_start_from_parts(year: str, month: str) -> Column:
     return F.make_date(F.col(year), F.col(month), F.lit(1))
 
 
-def join_calendar(fact: DataFrame, calendar: DataFrame, on: str | list[str]) -> DataFrame:
+def join_calendar(fact: DataFrame, calendar: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Many-to-one join through which calendar columns reach a fact.
 
     The calendar must hold one row per key.  Its size is a count of days, so
     adaptive execution broadcasts it at run time; a fact row whose key has no
-    calendar day keeps NULL calendar columns.
+    calendar day keeps NULL calendar columns.  ``how="full"`` also keeps calendar
+    days without a fact row.
     """
-    return fact.join(calendar, on, "left")
+    return fact.join(calendar, on, how)
 
 
 def within_bounds(df: DataFrame, col: str, bounds: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFrame:

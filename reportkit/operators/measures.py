@@ -131,11 +131,8 @@ def select_period_measure(fact: DataFrame, date: str, value: str, choices: DataF
         money(P.to_date_sum(SALES, F.year(m))).alias("m_ytd"),
         money(P.to_date_sum(SALES, D.fiscal_year(m, fiscal_start_month))).alias("m_fytd"),
     )
-    # The choices are a small lookup: fold them into one row and attach that row
-    # to every month, rather than cross-joining two tables.
-    packed = choices.agg(F.collect_list(F.struct(*choices.columns)).alias("_choices"))
-    grid = P.one_row_join(measures, packed).select("*", F.explode("_choices").alias("_c")).select(
-        *[c for c in measures.columns], *[F.col(f"_c.{c}").alias(c) for c in choices.columns])
+    # Every choice meets every month; the calendar bounds the months, so they are broadcast.
+    grid = choices.join(F.broadcast(measures), how="cross")
     lab = F.col(label)
     picked = None
     for text, column in zip(PERIOD_LABELS, ["m_last_month", "m_last_3", "m_last_12", "m_qtd", "m_ytd", "m_fytd"]):
@@ -208,7 +205,10 @@ def range_sums(points: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> Dat
     as markers; one running sum then gives, at each marker ``x``, the total over
     keys below ``x``, and a window's sum is its ``hi`` marker minus its ``lo``
     marker.  The result is NULL when no non-NULL value falls in the window.
+    Repeated bounds rows give as many equal result rows.
     """
+    wanted, keys = keys, [*keys, "_copies"]
+    bounds = bounds.groupBy(*wanted, "lo", "hi").agg(F.count(F.lit(1)).cast("int").alias("_copies"))
     marker_cols = [F.col(k) for k in keys]
     zero = F.lit(None).cast(points.schema["total"].dataType)
     marks = bounds.select(*marker_cols, F.explode(F.array(
@@ -222,7 +222,8 @@ def range_sums(points: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> Dat
         *keys, "sign", "_data", F.sum(F.coalesce("total", F.lit(0))).over(w).alias("c"), F.sum("n").over(w).alias("cn"))
     per_window = running.where(F.col("_data") == 0).groupBy(*keys).agg(
         F.sum(F.col("c") * F.col("sign")).alias("_s"), F.sum(F.col("cn") * F.col("sign")).alias("_n"))
-    return per_window.select(*keys, F.when(F.col("_n") > 0, money("_s")).alias(SALES))
+    total = F.when(F.col("_n") > 0, money("_s"))
+    return per_window.select(*wanted, F.explode(F.array_repeat(total, F.col("_copies"))).alias(SALES))
 
 
 def trailing_by_key(fact: DataFrame, key: str, value: str, as_of: DataFrame, as_of_key: str,

@@ -56,7 +56,7 @@ def current_versions(df: DataFrame, key: str, latest: Sequence[str], versions: s
     Copies are collapsed by grouping on all columns (map-side first, so a key
     resent millions of times costs one row per task), then each key's versions
     are reduced with a partial/final aggregate.  The maximum is a ``max`` of a
-    struct led by the ``latest`` columns -- an aggregate, not a sort -- so no
+    struct led by the ``latest`` columns, reduced within each task first, so no
     key's rows ever need to meet in one task.
     """
     rest = [c for c in df.columns if c not in latest]

@@ -184,6 +184,23 @@ def approx_quantiles(df: DataFrame, value: str, by: Sequence[str], qs: Sequence[
     return agg.select(*by, "n", *[F.col("_q")[i].alias(f"p{int(round(q * 100))}") for i, q in enumerate(qs)])
 
 
+def process_performance(df: DataFrame, value: str, lsl: str, usl: str, by: Sequence[Column | str]) -> DataFrame:
+    """Per group and pair of limits: readings, those beyond a limit, mean, sample deviation, Pp and Ppk.
+
+    NULL and NaN values are left out.  Equal readings have a deviation of exactly
+    0; without a deviation above 0 both indices are NULL.
+    """
+    v, low, high = F.col(value), F.col(lsl), F.col(usl)
+    same = (F.count(v) > 1) & (F.min(v) == F.max(v))
+    out = df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*by, lsl, usl).agg(
+        F.count(v).alias("readings"), F.count_if((v < low) | (v > high)).alias("out_of_spec"),
+        F.when(F.min(v) == F.max(v), F.min(v)).otherwise(F.avg(v)).alias("mean"),
+        F.when(same, F.lit(0.0)).otherwise(F.stddev_samp(v)).alias("sd"))
+    sd, mean = F.when(F.col("sd") > 0, F.col("sd")), F.col("mean")
+    nearest = F.when(low.isNotNull() & high.isNotNull(), F.least(high - mean, mean - low))
+    return out.select("*", ((high - low) / (6 * sd)).alias("pp"), (nearest / (3 * sd)).alias("ppk"))
+
+
 def rate_since(df: DataFrame, total: str, start: str, as_of: dt.date | Column) -> DataFrame:
     """Days since ``start`` and ``total`` per day; the total itself on day zero.
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reportkit.functions import dates as D
 from reportkit.operators import summaries as S
 from reportkit.sources.tables import read_table
 
@@ -28,8 +30,24 @@ def capability_summary(spark: SparkSession, base_dir: str, k: float = 1.3) -> Da
     return S.capability_summary(r, "value", "lsl", "usl", GROUP, k)
 
 
+def process_performance_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings out of specification and the indices Pp and Ppk per group, month and pair of limits."""
+    r = read_table(spark, base_dir, "gauge_readings", [*GROUP, "measured_at", "value", "lsl", "usl"])
+    return S.process_performance(r, "value", "lsl", "usl", [*GROUP, F.trunc(D.utc_date("measured_at"), "month").alias("month_start")])
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 
+PROCESS_PERFORMANCE_BY_MONTH_SQL = """
+WITH g AS (
+  SELECT line_code, characteristic, CAST(date_trunc('month', measured_at) AS DATE) AS month_start, lsl, usl,
+    COUNT(*) AS readings, COUNT(*) FILTER (WHERE value < lsl OR value > usl) AS out_of_spec, AVG(value) AS mean,
+    CASE WHEN COUNT(*) > 1 AND MIN(value) = MAX(value) THEN 0 ELSE stddev_samp(value) END AS sd
+  FROM gauge_readings WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2, 3, 4, 5)
+SELECT *, (usl - lsl) / (6 * NULLIF(sd, 0)) AS pp,
+  CASE WHEN usl - mean < mean - lsl THEN usl - mean ELSE mean - lsl END / (3 * NULLIF(sd, 0)) AS ppk
+FROM g"""
+
 _CLEAN = """r AS (SELECT reading_id, line_code, characteristic, value, lsl, usl,
                  CASE WHEN isnan(value) THEN NULL ELSE value END AS v FROM gauge_readings)"""
 

@@ -243,6 +243,30 @@ def trailing_sales_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("store_code", "month_start", "sales", "trailing_12m")
 
 
+def rolling_cagr_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two-year compound annual growth of trailing 12-month sales for every store and month."""
+    return M.rolling_cagr(_sales(spark, base_dir, "order_date", "store_code", "amount"), "order_date", "amount",
+                          by=["store_code"], years=2)
+
+
+def trading_day_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales by October fiscal month and weekday, averaged over all calendar days, those without sales too.
+
+    Lines reach the date dimension through their date key, after they are
+    aggregated to one row per key.  Lines without a valid key form one row more.
+    """
+    sales = _sales(spark, base_dir, "date_key", "amount")
+    per_key = sales.groupBy("date_key").agg(F.sum("amount").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    days = C.dim_date_fiscal(sales, "date_key", start_month=10).select(
+        "date_key", "date", "fiscal_year", "fiscal_month", F.dayofweek("date").alias("day_of_week"),
+        F.date_format("date", "EEEE").alias("day_name"))
+    out = C.join_calendar(per_key, days, "date_key", "full").groupBy("fiscal_year", "fiscal_month", "day_of_week", "day_name").agg(
+        F.count("date").alias("calendar_days"), F.count_if(F.col("date").isNotNull() & F.col("_n").isNotNull()).alias("trading_days"),
+        money(F.sum("_s")).alias("sales"), F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("lines"))
+    per_day = F.when(F.col("calendar_days") > 0, F.col("sales").cast("double") / F.col("calendar_days"))
+    return out.withColumn("sales_per_day", per_day)
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 # Independent statements of the results above, over the raw tables registered as
 # views under their names.  Window frames are restated as range self-joins.
@@ -451,4 +475,35 @@ SELECT CASE WHEN order_type IS NULL THEN NULL
   order_type, COUNT(*) AS lines, CAST(SUM(amount) AS DECIMAL(38,2)) AS sales
 FROM revenue_lines GROUP BY order_type"""
 
+ROLLING_CAGR_BY_STORE_SQL = f"""
+WITH {_MONTH_SERIES},
+p AS (SELECT store_code, CAST(date_trunc('month', order_date) AS DATE) AS month_start, SUM(amount) AS sales
+      FROM revenue_lines WHERE order_date IS NOT NULL GROUP BY 1, 2),
+w AS (
+  SELECT g.store_code, g.month_start,
+    SUM(p.sales) FILTER (WHERE p.month_start > g.month_start - INTERVAL 12 MONTH) AS t12,
+    SUM(p.sales) FILTER (WHERE p.month_start <= g.month_start - INTERVAL 24 MONTH) AS base
+  FROM (SELECT * FROM (SELECT DISTINCT store_code FROM p), months) g
+  LEFT JOIN p ON p.store_code IS NOT DISTINCT FROM g.store_code AND p.month_start <= g.month_start
+             AND p.month_start > g.month_start - INTERVAL 36 MONTH
+  GROUP BY 1, 2),
+r AS (SELECT *, CASE WHEN base IS NULL OR base = 0 THEN 0.0
+                     ELSE CAST(COALESCE(t12, 0) AS DOUBLE) / CAST(base AS DOUBLE) END AS r FROM w)
+SELECT store_code, month_start, CAST(t12 AS DECIMAL(38,2)) AS trailing_12m, CAST(base AS DECIMAL(38,2)) AS base_12m,
+  CASE WHEN r >= 0 THEN pow(r, 0.5) - 1 END AS cagr_2y
+FROM r"""
+
+TRADING_DAY_PROFILE_SQL = """
+WITH b AS (SELECT CAST(strptime(CAST(MIN(date_key) AS VARCHAR), '%Y%m%d') AS DATE) AS lo,
+                  CAST(strptime(CAST(MAX(date_key) AS VARCHAR), '%Y%m%d') AS DATE) AS hi FROM revenue_lines),
+cal AS (SELECT CAST(g AS DATE) AS d, CAST(strftime(CAST(g AS DATE), '%Y%m%d') AS INTEGER) AS date_key
+        FROM b, generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(g))
+SELECT CAST(year(d + INTERVAL 3 MONTH) AS INTEGER) AS fiscal_year, CAST(month(d + INTERVAL 3 MONTH) AS INTEGER) AS fiscal_month,
+  CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week, dayname(d) AS day_name, COUNT(DISTINCT d) AS calendar_days,
+  COUNT(DISTINCT CASE WHEN l.line_id IS NOT NULL THEN d END) AS trading_days,
+  CAST(SUM(l.amount) AS DECIMAL(38,2)) AS sales, COUNT(l.line_id) AS lines,
+  CASE WHEN COUNT(d) > 0 THEN CAST(SUM(l.amount) AS DOUBLE) / COUNT(DISTINCT d) END AS sales_per_day
+FROM cal FULL JOIN revenue_lines l ON l.date_key = cal.date_key
+GROUP BY 1, 2, 3, 4"""
+
 TRAILING_SALES_BY_STORE_SQL = TRAILING_SALES_BY_TYPE_SQL.replace("order_type", "store_code")

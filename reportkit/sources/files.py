@@ -11,6 +11,7 @@ readers directly.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator, Mapping
 
@@ -183,7 +184,8 @@ def read_latest_file(spark: SparkSession, folder: str, fields: Mapping[str, str]
     schema = ", ".join(f"{n} {t}" for n, t in fields.items())
     if not chosen:
         return spark.createDataFrame([], f"file_name string, {schema}")
-    path = f"{folder.rstrip('/')}/{chosen[0].file_name}"
+    # Spark reads a path as a pattern, so the name's own pattern characters are escaped.
+    path = f"{folder.rstrip('/')}/" + re.sub(r"([\\\[\]{}*?])", r"\\\1", chosen[0].file_name)
     if fmt == "json":
         return read_json_lines(spark, path, fields)
     df = spark.read.format(fmt).options(**options).schema(schema).load(path)
@@ -198,6 +200,7 @@ def json_documents(files: DataFrame, fields: Mapping[str, str] = ORDER_FIELDS) -
     """
     doc = files.select("file_name", parse_json_strict(F.col("content").cast("string")).alias("_v"))
     arr = F.try_variant_get("_v", "$", "array<variant>")
+    arr = F.when(F.forall(arr, is_object), arr)
     items = doc.select("file_name", F.when(arr.isNotNull(), arr).when(is_object(F.col("_v")), F.array("_v")).alias("_items"))
     records = items.where(F.col("_items").isNotNull()).select("file_name", F.explode("_items").alias("_e"))
     rec, _ = json_record(F.col("_e"), fields)

@@ -30,6 +30,9 @@ CASES = {
     "cast_sales_columns": (sales.cast_sales_columns, sales.CAST_SALES_COLUMNS_SQL),
     "order_type_variants": (sales.order_type_variants, sales.ORDER_TYPE_VARIANTS_SQL),
     "trailing_sales_by_store": (sales.trailing_sales_by_store, sales.TRAILING_SALES_BY_STORE_SQL),
+    "rolling_cagr_by_store": (sales.rolling_cagr_by_store, sales.ROLLING_CAGR_BY_STORE_SQL),
+    "trading_day_profile": (sales.trading_day_profile, sales.TRADING_DAY_PROFILE_SQL),
+    "process_performance_by_month": (gauges.process_performance_by_month, gauges.PROCESS_PERFORMANCE_BY_MONTH_SQL),
     "date_dim_fiscal": (calendar.date_dim_fiscal, calendar.DATE_DIM_FISCAL_SQL),
     "date_dim_full": (calendar.date_dim_full, calendar.DATE_DIM_FULL_SQL),
     "date_dim_compact": (calendar.date_dim_compact, calendar.DATE_DIM_COMPACT_SQL),
