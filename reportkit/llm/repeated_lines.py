@@ -38,26 +38,26 @@ def _split(line: Column) -> Column:
     return F.array_remove(F.split(F.translate(line, UPPER + "\t\x0b\x0c\r", LOWER + "    "), " "), "")
 
 
-def _bucket(word: Column) -> Column:
-    return F.xxhash64(word).bitwiseAND(BUCKETS - 1)
+def _bucket(hashed: Column) -> Column:
+    return hashed.bitwiseAND(BUCKETS - 1)
 
 
-def _rarity(docs: DataFrame) -> bytes:
-    """For each bucket of words, twice the binary logarithm of how often they occur in all texts."""
+def _rarity(docs: DataFrame) -> Column:
+    """For each bucket of words, twice the binary logarithm of how often they occur in all texts, in the highest bits."""
     words = docs.select(F.explode(_split(F.translate("text", "\n", " "))).alias("word"))
-    levels = bytearray(BUCKETS)
-    for bucket, n in words.groupBy(_bucket(F.col("word"))).count().collect():
-        levels[bucket] = int(2 * math.log2(n))
-    return bytes(levels)
+    levels = ["0"] * BUCKETS
+    for bucket, n in words.groupBy(_bucket(F.xxhash64("word"))).count().collect():
+        levels[bucket] = str(int(2 * math.log2(n)) << _BITS)
+    # Of constants only, so Spark works the array out once, when it plans the query.
+    return F.split(F.lit(",".join(levels)), ",").cast("array<bigint>")
 
 
-def _words(line: Column, rarity: bytes) -> Column:
+def _words(line: Column, rarity: Column) -> Column:
     """Hashes of a line's distinct words, rarest first: the level of rarity stands in the highest bits."""
-    def ranked(word: Column) -> Column:
-        level = F.ascii(F.substr(F.lit(rarity), (_bucket(word) + 1).cast("int"), F.lit(1)).cast("string"))
-        return F.shiftrightunsigned(F.xxhash64(word), 64 - _BITS) + level.cast("long") * F.lit(1 << _BITS)
+    def ranked(hashed: Column) -> Column:
+        return F.shiftrightunsigned(hashed, 64 - _BITS) + F.get(rarity, _bucket(hashed).cast("int"))
 
-    return F.sort_array(F.array_distinct(F.transform(_split(line), ranked)))
+    return F.sort_array(F.array_distinct(F.transform(F.transform(_split(line), lambda word: F.xxhash64(word)), ranked)))
 
 
 def _once(value: Column) -> Column:
@@ -91,7 +91,7 @@ def _may_match(percent: int) -> Column:
             & ((100 + percent) * shared >= percent * total) & ((100 + percent) * apart <= (100 - percent) * total))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, rarity: bytes, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """The ``x`` lines of the pairs that are alike enough on their full word sets."""
     pairs = stored(pairs.select("x.id", "x.at", F.struct("y.id", "y.at").alias("y")).distinct())
     wanted = pairs.select("id", "at").unionByName(pairs.select("y.id", "y.at")).groupBy("id").agg(F.collect_set("at").alias("places"))
@@ -147,8 +147,10 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     first = first_lines(df, id_col, text_col, percent, min_words).groupBy("id").agg(F.collect_set("at").alias("first"))
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = rows.join(first, "id", "left").select("row", "id", "first", "text", F.split("text", "\n").alias("lines"))
-    short = F.filter(F.transform("lines", lambda line, at: F.when(F.size(F.array_distinct(_split(line))) < min_words, at)), lambda at: at.isNotNull())
-    places = F.filter(F.array_union(F.coalesce("first", F.array().cast("array<int>")), short), lambda at: at < F.size("lines"))
-    kept = F.array_join(F.transform(F.sort_array(places), lambda at: F.get("lines", at)), "\n")
+    # Only lines that are not first need their words counted again.
+    every = F.sequence(F.lit(0), F.size("lines") - 1)
+    others = F.array_except(every, F.coalesce("first", F.array().cast("array<int>")))
+    gone = F.filter(others, lambda at: F.size(F.array_distinct(_split(F.get("lines", at)))) >= min_words)
+    kept = F.array_join(F.transform(F.array_except(every, gone), lambda at: F.get("lines", at)), "\n")
     text = F.when(F.col("id").isNull() | F.col("text").isNull(), F.col("text")).otherwise(kept)
     return found.select(*[text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in df.columns])
