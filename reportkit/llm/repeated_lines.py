@@ -42,20 +42,20 @@ def _bucket(hashed: Column) -> Column:
     return hashed.bitwiseAND(BUCKETS - 1)
 
 
-def _rarity(docs: DataFrame) -> Column:
-    """For each bucket of words, twice the binary logarithm of how often they occur in all texts, in the highest bits."""
+def _rarity(docs: DataFrame) -> bytes:
+    """For each bucket of words, twice the binary logarithm of how often they occur in all texts."""
     words = docs.select(F.explode(_split(F.translate("text", "\n", " "))).alias("word"))
-    levels = ["0"] * BUCKETS
+    levels = bytearray(BUCKETS)
     for bucket, n in words.groupBy(_bucket(F.xxhash64("word"))).count().collect():
-        levels[bucket] = str(int(2 * math.log2(n)) << _BITS)
-    # Of constants only, so Spark works the array out once, when it plans the query.
-    return F.split(F.lit(",".join(levels)), ",").cast("array<bigint>")
+        levels[bucket] = int(2 * math.log2(n))
+    return bytes(levels)
 
 
-def _words(line: Column, rarity: Column) -> Column:
+def _words(line: Column, rarity: bytes) -> Column:
     """Hashes of a line's distinct words, rarest first: the level of rarity stands in the highest bits."""
     def ranked(hashed: Column) -> Column:
-        return F.shiftrightunsigned(hashed, 64 - _BITS) + F.get(rarity, _bucket(hashed).cast("int"))
+        level = F.ascii(F.substr(F.lit(rarity), (_bucket(hashed) + 1).cast("int"), F.lit(1)).cast("string"))
+        return F.shiftrightunsigned(hashed, 64 - _BITS) + level.cast("long") * F.lit(1 << _BITS)
 
     return F.sort_array(F.array_distinct(F.transform(F.transform(_split(line), lambda word: F.xxhash64(word)), ranked)))
 
@@ -91,7 +91,7 @@ def _may_match(percent: int) -> Column:
             & ((100 + percent) * shared >= percent * total) & ((100 + percent) * apart <= (100 - percent) * total))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, rarity: Column, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, rarity: bytes, percent: int) -> DataFrame:
     """The ``x`` lines of the pairs that are alike enough on their full word sets."""
     pairs = stored(pairs.select("x.id", "x.at", F.struct("y.id", "y.at").alias("y")).distinct())
     wanted = pairs.select("id", "at").unionByName(pairs.select("y.id", "y.at")).groupBy("id").agg(F.collect_set("at").alias("places"))
