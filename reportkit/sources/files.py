@@ -126,18 +126,29 @@ def read_json(spark: SparkSession, path: str, multiline: bool = False, schema: s
         reader = reader.schema(schema)
     return reader.json(path)
 
+def _fits(raw: Column, t: str) -> Column:
+    """Whether a JSON value is written as type ``t`` asks; casts alone also take true as 1, 7.9 as 7 and any text that starts with a date."""
+    text = F.try_variant_get(raw, "$", "string")
+    if t == "date":
+        return text.rlike(r"^\d{4}-\d{2}-\d{2}\z")
+    if t in ("tinyint", "smallint", "int", "bigint"):
+        return text.rlike(r"^[+-]?\d+(\.0*)?\z")
+    if t in ("float", "double") or t.startswith("decimal"):
+        return F.schema_of_variant(raw) != "BOOLEAN"
+    return F.lit(True)
 
 
 def json_record(v: Column, fields: Mapping[str, str]) -> tuple[Column, Column]:
     """``(struct of typed fields, ok)`` for a parsed JSON object ``v``.
 
     Missing fields and JSON nulls are NULL; numbers given as text convert.  ``ok``
-    is false when ``v`` is not an object or a present field cannot take its type.
+    is false when ``v`` is not an object or a present field cannot take its type:
+    a boolean is no number, a fraction no whole number, a date is ``yyyy-MM-dd``.
     """
     typed, ok = [], is_object(v)
     for name, t in fields.items():
         raw = F.try_variant_get(v, f"$['{name}']", "variant")
-        val = F.try_variant_get(v, f"$['{name}']", t)
+        val = F.when(_fits(raw, t), F.try_variant_get(v, f"$['{name}']", t))
         present = raw.isNotNull() & ~F.coalesce(F.is_variant_null(raw), F.lit(False))
         ok = ok & ~(present & val.isNull())
         typed.append(val.alias(name))

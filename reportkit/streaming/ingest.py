@@ -82,7 +82,10 @@ class VersionedUpsert:
         files = done[-1]["files"] if done else []
         version = f"{self.folder}/v{batch_id:09d}"
         if files:
+            # The merge reads the batch several times; kept, its stateful work runs once.
+            batch = batch.persist()
             files = apply_batch(spark, files, batch.schema, batch, self.keys, version, mode="overwrite")
+            batch.unpersist()
         else:
             # First batch: the aggregate's rows (one per key) are the whole table.
             batch.write.mode("overwrite").parquet(version)

@@ -26,6 +26,16 @@ def test_arrays_of_other_values_are_not_documents(spark):
     assert {r.file_name for r in rest.collect()} == {"b", "d"}
 
 
+def test_fields_keep_to_their_json_type(spark):
+    # Made up for the test: values that a cast would bend into the field's type.
+    lines = ['{"account_id":7}', '{"account_id":"7"}', '{"account_id":true}', '{"account_id":7.9}', '{"account_id":7.0}',
+             '{"amount":true}', '{"amount":"1.50"}', '{"amount":2}', '{"order_date":"2024-01-02"}',
+             '{"order_date":"2024-01-02Tjunk"}', '{"order_date":"2024-01"}', '{"order_date":null}']
+    good, bad = files.parse_json_lines(spark.createDataFrame([(t,) for t in lines], "t string"), "t", files.ORDER_FIELDS, keep=("t",))
+    assert {r.raw_text for r in bad.collect()} == {lines[i] for i in (2, 3, 5, 9, 10)}
+    assert {r.account_id for r in good.collect()} == {7, None}
+
+
 def test_newest_file_may_have_pattern_characters_in_its_name(spark, tmp_path):
     (tmp_path / "orders_[1]{x}.json").write_text('{"order_no":"x"}\n')
     assert [r.order_no for r in files.read_latest_file(spark, str(tmp_path)).collect()] == ["x"]
