@@ -203,10 +203,11 @@ def update_columns(spark: SparkSession, name: str, assignments: Mapping[str, Col
     updated = current.withColumns(exprs)
     updated.write.mode("errorifexists").parquet(staging)
     new_cols = [c for c in updated.columns if c not in current.columns]
+    # The rows come first: a stop in between hides a new column, but never shows it empty.
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{staging}'")
     if new_cols:
         ddl = ", ".join(f"`{c}` {updated.schema[c].dataType.simpleString()}" for c in new_cols)
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl})")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{staging}'")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
