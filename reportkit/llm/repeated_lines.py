@@ -104,11 +104,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, rarity: bytes, percent: int) ->
     return stored(both.where((100 + percent) * common >= percent * (F.size("words") + F.size("others"))).select("id", "at").distinct())
 
 
-def first_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_words: int = 5) -> DataFrame:
+def first_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """The lines (``id``, ``at``) whose word set is less than ``percent`` like that of every earlier line (Jaccard).
 
     Earlier means a smaller id, or the same id and a smaller line number, from
-    0.  Lines with fewer than ``min_words`` different words are left out.
+    0.  Every line with a word takes part; lines without one are left out.
     """
     docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     rarity = _rarity(docs)
@@ -116,13 +116,14 @@ def first_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     # The shortest line that can match has percent of the words; the prefix leaves one word fewer than both must share.
     prefix = F.slice(words, 1, (F.size(words) - F.ceil(F.size(words) * percent / 100) + 1).cast("int"))
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")) \
-        .select("id", "at", _once(_words(F.col("line"), rarity)).alias("words")).where(F.size("words") >= min_words)
+        .select("id", "at", _once(_words(F.col("line"), rarity)).alias("words")).where(F.size("words") > 0)
     line = F.struct("id", "at", F.size("words").alias("n"), _parity(words, 0).alias("low"), _parity(words, 1).alias("high"), F.transform(prefix, lambda word: F.hash(word)).alias("prefix"))
     classes = stored(lines.select(F.xxhash64("words").alias("one"), F.xxhash64("words", F.lit(1)).alias("two"), line.alias("line"))
                      .groupBy("one", "two").agg(F.min("line").alias("line")).select("line.*"))
 
     def postings(of: DataFrame, left: Column, name: str) -> DataFrame:
-        return of.select("*", F.posexplode("prefix").alias("place", "word")) \
+        # The likest other set has one word more; below that size only equal sets match, and those are one class.
+        return of.where(100 * F.col("n") >= percent * (F.col("n") + 1)).select("*", F.posexplode("prefix").alias("place", "word")) \
             .select("word", "place", F.struct("id", "at", "n", left.cast("int").alias("left"), *_PARITIES).alias(name))
 
     left = F.col("n") - F.col("place")
@@ -136,21 +137,21 @@ def first_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     return marked.where("gone is null").select("id", "at").join(near_other, ["id", "at"], "left_anti")
 
 
-def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_words: int = 5) -> DataFrame:
+def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """All rows and columns of ``df``, with repeated lines taken out of the text.
 
-    See :func:`first_lines`; shorter lines always stay.  The lines that stay keep
+    See :func:`first_lines`; lines without a word always stay.  The lines that stay keep
     their order and wording; a text whose lines all repeat earlier ones becomes
     empty.  Null texts and rows without an id stay as they are.  Rows with the
     same id count as one document.  An empty table gives no rows.
     """
-    first = first_lines(df, id_col, text_col, percent, min_words).groupBy("id").agg(F.collect_set("at").alias("first"))
+    first = first_lines(df, id_col, text_col, percent).groupBy("id").agg(F.collect_set("at").alias("first"))
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = rows.join(first, "id", "left").select("row", "id", "first", "text", F.split("text", "\n").alias("lines"))
-    # Only lines that are not first need their words counted again.
+    # Lines that are not first go, unless they have no words.
     every = F.sequence(F.lit(0), F.size("lines") - 1)
     others = F.array_except(every, F.coalesce("first", F.array().cast("array<int>")))
-    gone = F.filter(others, lambda at: F.size(F.array_distinct(_split(F.get("lines", at)))) >= min_words)
+    gone = F.filter(others, lambda at: F.size(_split(F.get("lines", at))) > 0)
     kept = F.array_join(F.transform(F.array_except(every, gone), lambda at: F.get("lines", at)), "\n")
     text = F.when(F.col("id").isNull() | F.col("text").isNull(), F.col("text")).otherwise(kept)
     return found.select(*[text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in df.columns])

@@ -71,7 +71,7 @@ def test_repeated_lines(docs, empty):
         kept = []
         for line in (text or "").split("\n"):
             words = frozenset(SPACE.findall(low(line)))
-            if not (len(words) >= 5 and any(5 * len(words & s) >= 4 * len(words | s) for s in seen)):
+            if not (words and any(5 * len(words & s) >= 4 * len(words | s) for s in seen)):
                 kept.append(line)
             seen.append(words)
         want.append((i, None if text is None else "\n".join(kept)))
@@ -81,6 +81,14 @@ def test_repeated_lines(docs, empty):
     assert repeated_lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_short_repeated_lines(spark):
+    # Made up for the test: copies of short lines, and four words that stand in a line of five.
+    rows = spark.createDataFrame([(1, "All rights reserved.\n\nMenu\na b c d e"), (2, "all rights  reserved.\n\nmenu\na b c d\na b c"),
+                                  (3, "rights reserved.\na b c\na b")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(rows).collect()}
+    assert got == {1: rows.first().text, 2: "\na b c", 3: "rights reserved.\na b"}
+
+
 def test_licenses(docs, empty):
     found = {r.doc_id: r for r in licenses.scan_licenses(docs)[0].collect()}
     hit = found[9]
