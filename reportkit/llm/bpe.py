@@ -207,14 +207,17 @@ def _with_shared_ids(df: DataFrame, definition: Callable[[], str], text_col: str
     return texts.join(given, "text_key", "left")
 
 
-def encode_and_decode(df: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_and_decode(df: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
+                      with_ids: bool = False) -> DataFrame:
     """Encode every text and decode it again; digests of both.
 
     Returns a row per input row: id, ``n_tokens``, ``ids_sha256`` (of the ids as
     little-endian unsigned 32-bit integers) and ``decoded_sha256`` (of the
-    decoded text).  Null counts as empty; other columns are ignored.
+    decoded text).  ``with_ids`` adds those integers as ``ids``.  Null counts as
+    empty; other columns are ignored.
     """
     definition = _shared_definition(df, tokenizer_file)
+    names = ["n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids]
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(definition())
@@ -226,10 +229,10 @@ def encode_and_decode(df: DataFrame, tokenizer_file: str, id_col: str = "doc_id"
                 yield pa.RecordBatch.from_arrays([
                     part["text_key"], pa.array([len(i) // 4 for i in ids], pa.int64()),
                     pa.array([hashlib.sha256(i).hexdigest() for i in ids]),
-                    pa.array([hashlib.sha256(t.encode()).hexdigest() for t in decoded])],
-                    ["text_key", "n_tokens", "ids_sha256", "decoded_sha256"])
+                    pa.array([hashlib.sha256(t.encode()).hexdigest() for t in decoded]),
+                    *[pa.array(ids, pa.binary())] * with_ids], ["text_key", *names])
 
     done = _with_shared_ids(df, definition, text_col).mapInArrow(
-        digests, "text_key binary, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        digests, "text_key binary, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids binary" * with_ids)
     keys = df.select(F.col(id_col).alias("_id"), _key(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"))
-    return keys.join(done, "text_key").select(F.col("_id").alias(id_col), "n_tokens", "ids_sha256", "decoded_sha256")
+    return keys.join(done, "text_key").select(F.col("_id").alias(id_col), *names)
