@@ -112,14 +112,8 @@ def predict(texts: pa.Array, model: crf.Model, names: list[str]) -> tuple[list[s
     return [names[b] if b >= 0 else UNKNOWN for b in best], score.clip(0, 1)
 
 
-def language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                   per_language: int = 300) -> tuple[crf.Model, list[str]]:
-    """Train on about ``per_language`` texts of each language, chosen by a hash of the id.
-
-    This is the only bounded sample: from each chosen text comes one span of
-    ``SPAN_CHARS`` characters at a place that also depends on the hash.  Rows
-    without text or language are left out.
-    """
+def _spans(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int) -> tuple[list[str], list[str]]:
+    """Spans of about ``per_language`` texts of each language, and their languages."""
     labelled = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
         .where("text is not null and lang is not null")
     counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
@@ -129,7 +123,33 @@ def language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = labelled.join(F.broadcast(counts), "lang").where(chance * F.col("n") < per_language) \
         .select("id", "lang", F.substring("text", place, F.lit(SPAN_CHARS)).alias("text")).collect()
     rows.sort(key=lambda r: (str(r.id), r.lang, r.text))
-    return train([r.text for r in rows], [r.lang for r in rows])
+    return [r.text for r in rows], [r.lang for r in rows]
+
+
+def language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+                   per_language: int = 300) -> tuple[crf.Model, list[str]]:
+    """Train on about ``per_language`` texts of each language, chosen by a hash of the id.
+
+    From each chosen text comes one span of ``SPAN_CHARS`` characters at a place
+    that also depends on the hash.  Rows without text or language are left out.
+    """
+    return train(*_spans(labelled, id_col, text_col, lang_col, per_language))
+
+
+def score_limit(labelled: DataFrame, model: crf.Model, names: list[str], id_col: str = "doc_id", text_col: str = "text",
+                lang_col: str = "lang", per_language: int = 300, below: float = 0.001) -> float:
+    """The score that only a share ``below`` of correctly recognized texts stays under.
+
+    ``labelled`` are texts the model has not seen, sampled as for
+    :func:`language_model`; rows without an id are left out.  0 if there are
+    none, or if the model knows fewer than two languages and so cannot tell.
+    """
+    if len(names) < 2:
+        return 0.0
+    texts, own = _spans(labelled.where(F.col(id_col).isNotNull()), id_col, text_col, lang_col, per_language)
+    found, score = predict(pa.array(texts, pa.string()), model, names)
+    right = score[np.array([f == o for f, o in zip(found, own)], bool)]
+    return float(np.quantile(right, below)) if len(right) else 0.0
 
 
 def language_of(text: Column, model: crf.Model, names: list[str]) -> Column:
