@@ -1,8 +1,8 @@
 """Link tool calls with their results and write conversations as canonical JSON.
 
 Calls and results are joined by conversation and call identifier.  A linked
-call comes before its result, and a call that names earlier calls in ``after``
-comes behind those; otherwise turns keep their order.  Arguments are checked
+call comes before its result, and a call that names another call in ``after``
+comes behind that one; otherwise turns keep their order.  Arguments are checked
 against the tool's schema.
 """
 
@@ -17,9 +17,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reportkit.llm.tables import stored
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list}
+_KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list, "null": type(None)}
 
 
 def canonical(value: object) -> str:
@@ -27,6 +29,34 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def _is(value: object, kind: str) -> bool:
+    return isinstance(value, _KINDS[kind]) and (kind == "boolean" or not isinstance(value, bool))
+
+
+def _mismatch(value: object, schema: Mapping, name: str) -> str | None:
+    """What is wrong with a value called ``name``, with all it holds: type, enum, required, properties and items."""
+    kinds = schema.get("type", ())
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        return f"{name} is not of type {' or '.join(kinds)}"
+    if "enum" in schema and not any(value == v and isinstance(value, bool) == isinstance(v, bool) for v in schema["enum"]):
+        return f"{name} is not one of its values"
+    if isinstance(value, dict):
+        inside = f"{name}." if name else ""
+        for key in schema.get("required", ()):
+            if key not in value:
+                return f"missing {inside}{key}"
+        known = schema.get("properties")
+        for key in sorted(value) if known is not None else ():
+            if key not in known:
+                return f"unexpected {inside}{key}"
+            if wrong := _mismatch(value[key], known[key], f"{inside}{key}"):
+                return wrong
+    if isinstance(value, list) and "items" in schema:
+        return next(filter(None, (_mismatch(v, schema["items"], f"{name}[{i}]") for i, v in enumerate(value))), None)
+    return None
+
+
 def problem(arguments: str | None, schema: Mapping | None) -> tuple[str | None, str | None]:
     """(canonical arguments, what is wrong with them), for an object schema with properties and required names."""
     if schema is None:
@@ -37,17 +67,33 @@ def problem(arguments: str | None, schema: Mapping | None) -> tuple[str | None,
         return None, "arguments are not JSON"
     if not isinstance(given, dict):
         return None, "arguments are not an object"
-    for name in schema.get("required", ()):
-        if name not in given:
-            return canonical(given), f"missing {name}"
-    for name in sorted(given):
-        kind = schema.get("properties", {}).get(name)
-        if kind is None:
-            return canonical(given), f"unexpected {name}"
-        value = given[name]
-        if not isinstance(value, _KINDS[kind["type"]]) or (isinstance(value, bool) and kind["type"] != "boolean"):
-            return canonical(given), f"{name} is not of type {kind['type']}"
-    return canonical(given), None
+    # A tool without properties takes no arguments.
+    return canonical(given), _mismatch(given, {"properties": {}, **schema}, "")
+
+
+def _levels(calls: DataFrame) -> DataFrame:
+    """Where each call belongs: ``level``, the latest turn of it and all calls it must follow, and ``behind``, their number.
+
+    ``calls`` has one row per ``conv_id`` and ``call_id``, with ``turn`` and
+    ``after``.  Every round doubles the stretch of links that a call has
+    followed.  Links still open after as many steps as a conversation has calls
+    lead into a circle, and then they end on its calls; those follow nothing.
+    """
+    key = ["conv_id", "call_id"]
+    most = calls.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    state = stored(calls.select(*key, F.col("turn").alias("level"), F.lit(0).cast("long").alias("behind"), F.col("after").alias("next")))
+    steps = 1
+    while steps <= 2 * most and state.where("next is not null").limit(1).count():
+        ahead = state.select("conv_id", F.col("call_id").alias("next"), F.col("level").alias("_level"), F.col("behind").alias("_behind"),
+                             F.col("next").alias("_next"))
+        state = stored(state.join(ahead, ["conv_id", "next"], "left").select(
+            *key, F.greatest("level", "_level").alias("level"), (F.col("behind") + F.coalesce(F.col("_behind") + 1, F.lit(0))).alias("behind"),
+            F.col("_next").alias("next")))
+        steps *= 2
+    circle = state.where("next is not null").select("conv_id", F.col("next").alias("call_id"), F.lit(True).alias("_circle")).distinct()
+    if not circle.limit(1).count():
+        return state.drop("next")
+    return _levels(calls.join(circle, key, "left").withColumn("after", F.when(F.col("_circle").isNull(), F.col("after"))).drop("_circle"))
 
 
 def link_calls(events: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
@@ -62,8 +108,8 @@ def link_calls(events: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     identifier used again; the first by turn counts) or what is wrong with the
     arguments; plain turns have none.  ``place`` numbers the events of a
     conversation from 0 in their new order, and ``message`` is the event as
-    canonical JSON.  An event whose predecessors form a circle keeps its turn's
-    place.  Null identifiers link nothing.
+    canonical JSON.  Calls that follow each other in a circle keep their turns'
+    places.  Null identifiers link nothing.
     """
     known = {k: dict(v) for k, v in schemas.items()}
 
@@ -79,20 +125,15 @@ def link_calls(events: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
         .select("*", "checked.arguments", "checked.wrong").drop("checked")
     linked, plain = rows.where("kind != 'turn'"), rows.where("kind = 'turn'")
     linked = linked.withColumn("copy", F.row_number().over(same))
-    calls = linked.where("kind = 'call' and copy = 1").select(*key, F.col("turn").alias("call_turn"), F.col("after").alias("call_after"))
+    calls = _levels(stored(linked.where("kind = 'call' and copy = 1 and conv_id is not null").select(*key, "turn", "after")))
     results = linked.where("kind = 'result' and copy = 1").select(*key, F.lit(True).alias("answered"))
     linked = linked.join(calls, key, "left").join(results, key, "left")
-    # A call stands behind the call it names, a result behind its call.
-    before = calls.select("conv_id", F.col("call_id").alias("call_after"), F.col("call_turn").alias("after_turn"), F.col("call_after").alias("_next"))
-    linked = linked.join(before, ["conv_id", "call_after"], "left")
-    circle = F.col("_next").eqNullSafe(F.col("call_id"))
-    level = F.greatest("call_turn", F.when(~circle, F.col("after_turn")))
-    status = F.when(F.col("copy") > 1, "repeated").when(F.col("kind") == "result", F.when(F.col("call_turn").isNull(), "no call").otherwise("ok")) \
+    status = F.when(F.col("copy") > 1, "repeated").when(F.col("kind") == "result", F.when(F.col("level").isNull(), "no call").otherwise("ok")) \
         .when(F.col("wrong").isNotNull(), F.col("wrong")).when(F.col("answered").isNull(), "no result").otherwise("ok")
-    at = F.when(F.col("kind") == "call", F.greatest("turn", level)).otherwise(F.greatest("turn", level))
     shape = ["conv_id", "turn", "role", "text", "call_id", "tool", "arguments", "kind"]
-    depth = F.when(F.col("kind") == "result", 2).when(F.col("after_turn").isNotNull() & ~circle, 1).otherwise(0)
-    everything = linked.select(*shape, status.alias("status"), at.alias("_at"), depth.alias("_depth")).unionByName(
+    # At the same level a call stands behind the calls it follows, and a result right behind its call.
+    depth = 2 * F.coalesce("behind", F.lit(0)) + (F.col("kind") == "result").cast("int")
+    everything = linked.select(*shape, status.alias("status"), F.greatest("turn", "level").alias("_at"), depth.alias("_depth")).unionByName(
         plain.select(*shape, F.lit(None).cast("string").alias("status"), F.col("turn").alias("_at"), F.lit(0).alias("_depth")))
     order = Window.partitionBy("conv_id").orderBy("_at", "_depth", "turn", "kind", "call_id", "text")
 

@@ -44,3 +44,24 @@ def test_tool_calls(spark):
     assert [(r.turn, r.status) for r in rows] == [(0, None), (2, "ok"), (1, "ok"), (3, "x is not of type integer"), (4, "no call")]
     assert rows[1].message == '{"arguments":{"x":1,"y":2},"call_id":"a","role":"assistant","tool":"add"}'
     assert tool_calls.link_calls(events.limit(0), tools).count() == 0
+
+
+def test_calls_follow_whole_chains(spark):
+    links = {
+        1: [("z", 0, None), ("a", 5, "z"), ("b", 1, "a"), ("c", 3, "b")],
+        2: [("a", 4, None), ("b", 3, "a"), ("c", 2, "b"), ("d", 1, "c"), ("e", 0, "d")],
+        3: [("a", 0, "b"), ("b", 1, "c"), ("c", 2, "a"), ("d", 3, "e"), ("e", 4, "b"), ("f", 5, "f"), ("g", 6, "gone")],
+    }
+    events = spark.createDataFrame([(c, t, "assistant", None, i, "add", "{}", after) for c, calls in links.items() for i, t, after in calls],
+                                   "conv_id long, turn int, role string, text string, call_id string, tool string, arguments string, after string")
+    rows = tool_calls.link_calls(events, {"add": {}}).orderBy("conv_id", "place").collect()
+    assert ["".join(r.call_id for r in rows if r.conv_id == c) for c in links] == ["zabc", "abcde", "abcedfg"]
+
+
+def test_arguments_are_checked_inside():
+    schema = {"properties": {"unit": {"type": "string", "enum": ["m", "km"]}, "at": {"type": "array", "items": {"type": "integer"}},
+                             "to": {"type": "object", "properties": {"x": {"type": "number"}}, "required": ["x"]}}}
+    found = [tool_calls.problem(a, schema)[1] for a in (
+        '{"unit":"m","at":[1,2],"to":{"x":1.5}}', '{"unit":"mile"}', '{"at":[1,"2"]}', '{"to":{}}', '{"to":{"x":"1"}}', '{"to":{"x":1,"y":2}}', '{"on":1}')]
+    assert found == [None, "unit is not one of its values", "at[1] is not of type integer", "missing to.x", "to.x is not of type number",
+                     "unexpected to.y", "unexpected on"]
