@@ -2,9 +2,10 @@
 
 1. Each text becomes its set of distinct five-word shingles, hashed once.  Texts
    with the same set are one class from here on.
-2. The ``RETAINED`` smallest hashes of a set are its sketch.  Inverted lists hold
-   the classes by runs of ``RUN`` neighbouring retained values.  Sets as alike as
-   asked for share such a run but for odds of about one in a million.
+2. The smallest hashes of a set are its sketch, ``RETAINED`` or more.  Inverted
+   lists hold the classes by runs of neighbouring retained values.  How many are
+   retained and how long runs are follows from the likeness asked for: sets that
+   fit into their sketches always share a run, others but for odds of ``MISSED``.
 3. Each list links its classes to its smallest one.  Classes connected that way
    form a family, and no similar pair lies across families.
 4. Inside a family all classes meet, in blocks of bounded size.  The sketch of
@@ -33,10 +34,37 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SHINGLE_WORDS = 5
 RETAINED = 32
 RUN = 3
+MISSED = 1e-6
 ESTIMATE = 64
 BLOCK = 1000
 
 
+def sketch_plan(percent: int) -> tuple[int, list[set[int]]]:
+    """How many values to retain, and the lengths of runs to list for sets of 0, 1, ... values; the last entry is for all larger ones."""
+    alike = percent / 100
+    for run in range(RUN, 0, -1):
+        # Chances that no run is complete yet and the last 0, 1, ... values are shared.
+        open_runs, retained = np.eye(1, run)[0], 0
+        while open_runs.sum() > MISSED:
+            open_runs = np.concatenate([[open_runs.sum() * (1 - alike)], open_runs[:-1] * alike])
+            retained += 1
+        if retained <= 1.5 * RETAINED:
+            break
+    retained = max(retained, RETAINED)
+    lengths = []
+    for size in range(retained + 1):
+        found = set()
+        for union in range(size, min(100 * size // percent, retained + 1) + 1):
+            apart = (100 - percent) * union // 100
+            # Values that only one set has cut the shared ones into at most ``apart + 1`` runs; equal sets are one class.
+            if union > retained:
+                found.add(run)
+            elif apart:
+                found.add(min(run, -(-(union - apart) // (apart + 1))))
+        lengths.append(found - {0})
+    return retained, [*lengths, {run}]
+
+
 def shingle_sets(part: th.Slice) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, ascending, and where each text's begin (rows + 1 entries).
 
@@ -60,8 +88,9 @@ def shingle_sets(part: th.Slice) -> tuple[np.ndarray, np.ndarray]:
     return gram[new], np.searchsorted(row[new], np.arange(part.rows + 1))
 
 
-def _sketches(texts: pa.Array) -> pa.Array:
-    """Size and 128-bit key of each text's shingle set, and its runs of retained values."""
+def _sketches(texts: pa.Array, retained: int, lengths: list[set[int]]) -> pa.Array:
+    """Size and 128-bit key of each text's shingle set, and its runs of retained values, see :func:`sketch_plan`."""
+    listed = {n: np.array([n in found for found in lengths]) for n in sorted(set().union(*lengths))}
     sizes, one, two, runs, run_sizes = [], [], [], [], []
     for part in th.slices(texts):
         values, bounds = shingle_sets(part)
@@ -72,9 +101,15 @@ def _sketches(texts: pa.Array) -> pa.Array:
             np.cumsum(th.mix(values + np.uint64(salt)), out=sums[1:])
             total.append((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64))
         place = np.arange(len(values)) - bounds[row]
-        starts = np.flatnonzero((place <= RETAINED - RUN) & (place + RUN <= size[row]))
-        runs.append(th.rolling(values, RUN)[starts].view(np.int64) if len(starts) else np.empty(0, np.int64))
-        run_sizes.append(np.bincount(row[starts], minlength=part.rows))
+        found, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for n, wanted in listed.items():
+            starts = np.flatnonzero((place + n <= np.minimum(size, retained)[row]) & wanted[np.minimum(size, retained + 1)][row])
+            if len(starts):
+                found.append(th.rolling(values, n)[starts].view(np.int64))
+                owners.append(row[starts])
+        owner = np.concatenate(owners)
+        runs.append(np.concatenate(found)[np.argsort(owner, kind="stable")])
+        run_sizes.append(np.bincount(owner, minlength=part.rows))
         sizes.append(size)
     flat = [np.concatenate([np.empty(0, np.int64), *v]).astype(np.int64) for v in (sizes, one, two, runs, run_sizes)]
     lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(flat[4])]).astype(np.int32)), pa.array(flat[3]))
@@ -128,7 +163,12 @@ def near_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     without an id keep a null ``component_id`` and are ``kept``.  An empty table
     gives no rows; other columns are ignored.
     """
-    scan = F.arrow_udf(_sketches, "struct<n:bigint,one:bigint,two:bigint,runs:array<bigint>>")
+    retained, lengths = sketch_plan(percent)
+
+    def sketches(texts: pa.Array) -> pa.Array:
+        return _sketches(texts, retained, lengths)
+
+    scan = F.arrow_udf(sketches, "struct<n:bigint,one:bigint,two:bigint,runs:array<bigint>>")
     docs = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = stored(docs.select("id", scan("text").alias("set")).select("id", "set.*"))
     filled = rows.where("n > 0 and id is not null")

@@ -65,6 +65,14 @@ def test_near_copies(docs, empty):
     assert near_copies.near_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize(("percent", "short", "long"), [(80, 8, 9), (50, 6, 8)])
+def test_near_copies_of_short_texts(spark, percent, short, long):
+    # Made up for the test: texts at exactly the likeness asked for, one the beginning of the other.
+    rows = [(2 * i + n, " ".join(f"w{i}x{k}" for k in range((short, long)[n]))) for i in range(60) for n in (0, 1)]
+    found = near_copies.near_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=percent).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
+
+
 def test_repeated_lines(docs, empty):
     seen, want = [], []
     for i, text, *_ in TEXTS[:-1]:
