@@ -5,12 +5,16 @@ pairs of known notices.  A pair at word ``p`` of a text and word ``t`` of a
 notice votes for the diagonal ``p - t``: a literal copy puts all its votes on
 one diagonal, and a copy with words added or left out puts them on neighbouring
 ones, which are merged.  A span counts when enough of the notice stands in it.
+Of notices that differ in a few words only, such as two versions of one license,
+the one that fits a place best counts there.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator, Mapping
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +40,7 @@ NOTICES = {
     "bsd-terms": "redistribution and use in source and binary forms with or without modification are permitted "
                  "provided that the following conditions are met",
     "mit-release": "released under the mit license",
+    **json.loads(resources.files("reportkit.llm").joinpath("license_notices.json").read_text(encoding="utf-8")),
 }
 
 
@@ -56,6 +61,20 @@ def notice_pairs(phrases: Mapping[str, str], notices: Mapping[str, str]) -> list
             for part, found, grams, at in _pairs(pa.array([v for _, v, _ in known])) for gram, i in zip(grams, at)]
 
 
+def alike_notices(known: list[tuple[int, str, bool, int, int]], coverage: float) -> dict[str, str]:
+    """A common name for notices of which a copy of one would pass as another without holding all of it."""
+    pairs: dict[str, set[int]] = {}
+    for pair, label, exact, *_ in known:
+        if not exact:
+            pairs.setdefault(label, set()).add(pair)
+    group = {label: label for label in pairs}
+    for a in pairs:
+        for b in pairs:
+            if coverage <= len(pairs[a] & pairs[b]) / len(pairs[b]) < 1:
+                group = {k: group[a] if v == group[b] else v for k, v in group.items()}
+    return group
+
+
 def scan_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: Mapping[str, str] = PHRASES,
                   notices: Mapping[str, str] = NOTICES, coverage: float = 0.8, drift: int = 2) -> tuple[DataFrame, DataFrame]:
     """License notices in all texts, as (documents, spans).
@@ -110,6 +129,15 @@ def scan_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .withColumn("score", F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))) \
         .where(F.when(F.col("exact"), F.col("votes") == F.col("pairs")).otherwise(F.col("score") >= coverage))
     exact = F.col("exact")
+    groups = alike_notices(known, coverage)
+    named = spark.createDataFrame([(k, v) for k, v in groups.items()], "label string, alike string")
+    # Spans of notices that are alike and overlap stand for one place; the best score there counts.
+    beside = Window.partitionBy("_row", "exact", "alike").orderBy("first_word", "last_word", "label")
+    reach = F.max("last_word").over(beside.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("first_word") > reach, F.lit(True)).cast("int")
+    spans = spans.join(F.broadcast(named), "label", "left").withColumn("_begins", begins).withColumn("_place", F.sum("_begins").over(beside)) \
+        .withColumn("_best", F.max("score").over(Window.partitionBy("_row", "exact", "alike", "_place"))) \
+        .where(exact | (F.col("score") == F.col("_best"))).drop("alike", "_begins", "_place", "_best")
 
     def joined(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(labels)), ",")

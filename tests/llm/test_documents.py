@@ -106,6 +106,14 @@ def test_licenses(docs, empty):
     assert licenses.scan_licenses(empty)[0].count() == 0
 
 
+def test_common_license_notices(spark):
+    # Made up for the test: each standard notice between other words, as it stands at the top of a file.
+    names = [n for n in licenses.NOTICES if n.endswith(("-header", "-grant")) or n.startswith(("cc-by", "unlicense"))]
+    rows = [(i, f"Some file. {licenses.NOTICES[n]} And more.") for i, n in enumerate(names)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))[0].collect()
+    assert {names[r.doc_id]: [v for v in r.labels.split(",") if "-" in v or v == "unlicense"] for r in found} == {n: [n] for n in names}
+
+
 def test_encoding_equals_the_tokenizers_library(docs, empty):
     from tokenizers import Tokenizer
 
