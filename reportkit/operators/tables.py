@@ -212,6 +212,48 @@ def update_columns(spark: SparkSession, name: str, assignments: Mapping[str, Col
     return spark.table(name)
 
 
+def stage_table(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written to the new folder ``folder`` and read back, before any table uses it."""
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def switch_tables(spark: SparkSession, folders: Mapping[str, str]) -> None:
+    """Point several Parquet tables at staged folders as one step; missing tables are created.
+
+    Only catalog entries change.  If one of them can't, those already changed are
+    put back, so the tables never stay at different versions.  Readers between two
+    changes may still see both.  A table whose columns differ from its folder's is
+    refused before anything changes.  The former folders are left for their owner.
+    """
+    schemas = {name: spark.read.parquet(folder).schema for name, folder in folders.items()}
+    former = {}
+    for name, schema in schemas.items():
+        if not spark.catalog.tableExists(name):
+            continue
+        own = spark.table(name).schema
+        if [(f.name, f.dataType) for f in own] != [(f.name, f.dataType) for f in schema]:
+            raise ValueError(f"{name} has other columns than its new rows")
+        former[name] = spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first().data_type
+    done = []
+    try:
+        for name, folder in folders.items():
+            done.append(name)
+            if name in former:
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            else:
+                spark.catalog.createTable(name, path=folder, source="parquet", schema=schemas[name])
+            spark.catalog.refreshTable(name)
+    except Exception:
+        for name in done:
+            if name in former:
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{former[name]}'")
+                spark.catalog.refreshTable(name)
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+        raise
+
+
 def truncate_table(spark: SparkSession, name: str, staging: str | None = None) -> DataFrame:
     """Remove all rows and keep the table, its schema and its catalog entry.
 

@@ -17,6 +17,7 @@ from reportkit.functions import dates as D
 from reportkit.functions.numbers import lenient_number
 from reportkit.operators import shape as SH
 from reportkit.operators import tables as TB
+from reportkit.operators.history import version_intervals
 from reportkit.session import run_folder
 from reportkit.sources.storage import partition_values
 from reportkit.sources.tables import read_table
@@ -101,6 +102,27 @@ def account_feed_history_append(spark: SparkSession, base_dir: str) -> DataFrame
     return append_feed_history(spark, feed, run_folder(spark, "account_feed_history_append"))
 
 
+TRACKED = ["account_name", "status_code", "region_code", "phone", "email", "credit_limit"]
+
+
+def account_versions(feed: DataFrame, quarantine: str) -> DataFrame:
+    """Every version of each account in the feed, with the time it held.
+
+    Rows without a complete key are written to the new folder ``quarantine`` and
+    give no version.
+    """
+    complete = F.col("account_id").isNotNull() & F.col("company_code").isNotNull()
+    TB.stage_table(feed.where(~complete), quarantine)
+    return version_intervals(typed_feed(feed.where(complete)), ACCOUNT_KEYS, TRACKED, "extracted_at").select(
+        *ACCOUNT_KEYS, *TRACKED, "valid_from", "valid_to", "is_current", "conflicting")
+
+
+def account_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full change history of accounts, the current versions marked."""
+    run = run_folder(spark, "account_version_history")
+    return account_versions(read_table(spark, base_dir, "account_feed"), f"{run}/quarantine")
+
+
 def update_month_start_column(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the sales lines, set ``month_start_key`` on every row and rewrite the table."""
     run = run_folder(spark, "update_month_start_column")
@@ -159,6 +181,23 @@ SELECT batch_id, account_id, company_code, account_name, status_code, region_cod
   {_LENIENT_DECIMAL} AS credit_limit, source_system, extracted_at
 FROM account_feed"""
 
+ACCOUNT_VERSION_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT account_id, company_code, extracted_at, account_name, status_code, region_code, phone, email,
+    {_LENIENT_DECIMAL} AS credit_limit
+  FROM account_feed WHERE account_id IS NOT NULL AND company_code IS NOT NULL),
+s AS (
+  SELECT account_id, company_code, extracted_at, COUNT(*) AS n, list_sort(list(CAST(
+    {{'a': account_name, 'b': status_code, 'c': region_code, 'd': phone, 'e': email, 'f': credit_limit}} AS VARCHAR))) AS state
+  FROM r GROUP BY 1, 2, 3),
+c AS (SELECT *, lag(state) OVER (PARTITION BY account_id, company_code ORDER BY extracted_at) AS before FROM s),
+v AS (
+  SELECT *, lead(extracted_at) OVER (PARTITION BY account_id, company_code ORDER BY extracted_at) AS valid_to
+  FROM c WHERE before IS NULL OR before <> state)
+SELECT account_id, company_code, account_name, status_code, region_code, phone, email, credit_limit,
+  extracted_at AS valid_from, valid_to, valid_to IS NULL AS is_current, n > 1 AS conflicting
+FROM v JOIN r USING (account_id, company_code, extracted_at)"""
+
 UPDATE_MONTH_START_COLUMN_SQL = """
 SELECT line_id, date_key, CAST(date_key - date_key % 100 + 1 AS INTEGER) AS month_start_key FROM revenue_lines"""
 

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from reportkit.plans import accounts, calendar, files, gauges, inventory, payloads, quality, sales, streams, tables, tracks
+from reportkit.plans import (accounts, calendar, files, gauges, inventory, mart, payloads, quality, sales, scorecards, streams,
+                             tables, tracks)
 from tests.oracle_compare import duck, same_rows
 
 CASES = {
+    "account_version_history": (tables.account_version_history, tables.ACCOUNT_VERSION_HISTORY_SQL),
+    "sales_mart_refresh": (mart.sales_mart_refresh, mart.SALES_MART_REFRESH_SQL),
+    "store_scorecard_by_report_date": (scorecards.store_scorecard_by_report_date, scorecards.STORE_SCORECARD_BY_REPORT_DATE_SQL),
+    "sales_measures_by_grain": (scorecards.sales_measures_by_grain, scorecards.SALES_MEASURES_BY_GRAIN_SQL),
     "monthly_sales_overview": (sales.monthly_sales_overview, sales.MONTHLY_SALES_OVERVIEW_SQL),
     "trailing_sales_by_type": (sales.trailing_sales_by_type, sales.TRAILING_SALES_BY_TYPE_SQL),
     "growth_3m_sales": (sales.growth_3m_sales, sales.GROWTH_3M_SALES_SQL),
