@@ -47,7 +47,7 @@ def refresh_sales_mart(spark: SparkSession, lines: DataFrame, sites: DataFrame,
     complete = F.col("day").isNotNull() & F.col("amount").isNotNull()
     facts = TB.stage_table(current.where(complete), f"{folder}/lines")
     aside = TB.stage_table(current.where(~complete), f"{folder}/quarantine")
-    n_facts, n_aside, n_ids = facts.count(), aside.count(), lines.select("line_id").distinct().count()
+    n_facts, n_aside, n_ids = facts.count(), aside.count(), lines.agg(F.count_distinct("line_id")).first()[0]
     if n_facts + n_aside != n_ids:
         raise ValueError(f"{n_facts} lines and {n_aside} quarantined ones do not add up to {n_ids} line ids")
     monthly = TB.stage_table(monthly_mart(facts, sites, groups), f"{folder}/monthly")
