@@ -9,7 +9,7 @@ The vector has two parts:
 
 * ``STRICT_LANES`` lanes of 64 bits derived from the paragraph's own hash.
   They decide equality.
-* ``LIKENESS_LANES`` lanes of 16 bits.  Each pair of neighbouring words in the
+* ``LIKENESS_LANES`` lanes of 32 bits.  Each pair of neighbouring words in the
   paragraph adds +1 or -1 to one lane, so the scalar product of two
   fingerprints estimates how many word pairs the documents share.
 """
@@ -32,18 +32,18 @@ from reportkit.llm import texthash as th
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STRICT_LANES = 8
-LIKENESS_LANES = 128
+LIKENESS_LANES = 128  # of 32 bits: more word pairs than the longest text Spark holds
 _NEWLINE = th.byte_class((0, 9), (11, 255))
 _SALTS = th.mix(np.arange(1, STRICT_LANES + 1, dtype=np.uint64))
 
 
 def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of texts: (rows, STRICT_LANES) uint64 and (rows, LIKENESS_LANES) uint16.
+    """Fingerprints of texts: (rows, STRICT_LANES) uint64 and (rows, LIKENESS_LANES) uint32.
 
     Null, empty and blank texts have the all-zero fingerprint of no paragraphs.
     """
     strict = np.zeros((len(texts), STRICT_LANES), np.uint64)
-    likeness = np.zeros((len(texts), LIKENESS_LANES), np.uint16)
+    likeness = np.zeros((len(texts), LIKENESS_LANES), np.uint32)
     for part in th.slices(texts):
         rows = slice(part.first, part.first + part.rows)
         lines = th.words(part, _NEWLINE)
@@ -66,7 +66,7 @@ def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lane = (pair & np.uint64(LIKENESS_LANES - 1)).astype(np.int64)
         sign = 1.0 - 2.0 * ((pair >> np.uint64(32)) & np.uint64(1)).astype(np.float64)
         sums = np.bincount(found.row * LIKENESS_LANES + lane, sign, part.rows * LIKENESS_LANES)
-        likeness[rows] = sums.astype(np.int64).astype(np.uint16).reshape(part.rows, LIKENESS_LANES)
+        likeness[rows] = sums.astype(np.int64).astype(np.uint32).reshape(part.rows, LIKENESS_LANES)
     return strict, likeness
 
 
@@ -82,7 +82,7 @@ def reduced(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """0 to 1 per row: 1 for equal fingerprints, else the cosine of the likeness lanes, at least 0."""
-    x, y = (v[1].astype(np.int16).astype(np.float64) for v in (a, b))
+    x, y = (v[1].astype(np.int32).astype(np.float64) for v in (a, b))
     norm = np.sqrt((x * x).sum(1) * (y * y).sum(1))
     cosine = np.divide((x * y).sum(1), norm, out=np.zeros(len(norm)), where=norm > 0)
     equal = (a[0] == b[0]).all(1) & (a[1] == b[1]).all(1)
