@@ -118,14 +118,15 @@ def scan_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     table = spark.createDataFrame(known or [(0, "", False, 0, 1)], "pair long, label string, exact boolean, place long, pairs long")
     hits = rows.select("_row", F.explode(F.arrays_zip("at", "pair")).alias("hit")).select("_row", "hit.*")
     lines = hits.join(F.broadcast(table), "pair").groupBy("_row", "label", "exact", "pairs", (F.col("at") - F.col("place")).alias("diagonal")) \
-        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("votes"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.collect_set("place").alias("places"))
     # Neighbouring diagonals join up when their words also lie within one notice's length.
     along = Window.partitionBy("_row", "label", "exact").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > drift) \
         | (F.col("first") - F.lag("last").over(along) > F.col("pairs"))
     lines = lines.withColumn("_span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(along))
-    spans = lines.groupBy("_row", "label", "exact", "pairs", "_span").agg(
-        F.min("first").alias("first_word"), (F.max("last") + 1).alias("last_word"), F.sum("votes").alias("votes")) \
+    # Each place of a notice votes once a span, so repeating a few of its words doesn't make up for the others.
+    spans = lines.withColumn("place", F.explode("places")).groupBy("_row", "label", "exact", "pairs", "_span").agg(
+        F.min("first").alias("first_word"), (F.max("last") + 1).alias("last_word"), F.count_distinct("place").alias("votes")) \
         .withColumn("score", F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))) \
         .where(F.when(F.col("exact"), F.col("votes") == F.col("pairs")).otherwise(F.col("score") >= coverage))
     exact = F.col("exact")
