@@ -39,8 +39,9 @@ HIDDEN = frozenset("head iframe noscript script style svg template title".split(
 CLOSED_BY = {"p": frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav "
                             "ol p pre section table ul".split()),
              "li": frozenset({"li"}), "dt": frozenset({"dt", "dd"}), "dd": frozenset({"dt", "dd"}), "option": frozenset({"option"}),
-             "tr": frozenset({"tr"}), "td": frozenset({"td", "th", "tr"}), "th": frozenset({"td", "th", "tr"}),
-             "head": frozenset({"body"})}
+             "tr": frozenset({"tr"}), "td": frozenset({"td", "th", "tr"}), "th": frozenset({"td", "th", "tr"})}
+#: Anything else, words included, ends a head that has no end tag.
+IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 WORD = re.compile(r"[a-z]+")
 
 
@@ -66,7 +67,13 @@ class _Blocks(HTMLParser):
             self.found.append(Block(text, tuple(e[1] for e in self.open if e[0] not in INLINE), self.linked, self.marked > 0))
         self.pieces, self.linked = [], 0
 
+    def _leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._leave_head()
         if tag not in INLINE:
             self.finish()
             for at in range(len(self.open) - 1, -1, -1):
@@ -103,6 +110,8 @@ class _Blocks(HTMLParser):
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         if not self.hidden:
             self.pieces.append(data)
             self.linked += len(data) * (self.links > 0)
