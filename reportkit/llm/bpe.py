@@ -17,12 +17,15 @@ import hashlib
 import json
 import sys
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from reportkit.llm import texthash as th
 
@@ -34,14 +37,32 @@ CHUNK_WORDS = 64
 ROWS = 256
 
 
-def load_encoder(definition: str):
+@dataclass
+class Encoder:
+    """A fast encoder, and the definition's own library for the few texts that are beyond it."""
+
+    fast: tiktoken.Encoding
+    definition: str
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:  # the fast word split gives up on runs of about a million spaces
+            tokenizer = Tokenizer.from_str(self.definition)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def decode(self, ids: list[int]) -> str:
+        return self.fast.decode(ids)
+
+
+def load_encoder(definition: str) -> Encoder:
     """An encoder for the definition text of a byte-level BPE tokenizer; a worker process keeps it.
 
     The ids equal those of the definition's own library: its merges are listed
     in the order of their ids, which is what the faster library goes by.
     """
-    import tiktoken
-
     kept = tiktoken.__dict__.setdefault("_kept_by_definition", {})
     key = hashlib.sha256(definition.encode()).digest()
     if key not in kept:
@@ -56,12 +77,13 @@ def load_encoder(definition: str):
         others = [b for b in range(256) if b not in plain]
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
         ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in added}
-        kept[key] = tiktoken.Encoding("byte_level", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        kept[key] = Encoder(
+            tiktoken.Encoding("byte_level", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens=added), definition)
     return kept[key]
 
 
 def _encoded(encoder, texts: list[str]) -> list[bytes]:
-    return [np.array(encoder.encode(t, allowed_special="all"), "<u4").tobytes() for t in texts]
+    return [np.array(encoder.encode(t), "<u4").tobytes() for t in texts]
 
 
 def _key(text: Column) -> Column:

@@ -106,6 +106,12 @@ def test_licenses(docs, empty):
     assert licenses.scan_licenses(empty)[0].count() == 0
 
 
+def test_repeated_words_are_no_notice(spark):
+    # Made up for the test: a few words of a notice again and again.
+    rows = spark.createDataFrame([(1, "4 0 " * 6), (2, "MIT license " * 5)], "doc_id long, text string")
+    assert {r.doc_id: (r.labels, r.n_base) for r in licenses.scan_licenses(rows)[0].collect()} == {1: ("", 0), 2: ("mit", 5)}
+
+
 def test_common_license_notices(spark):
     # Made up for the test: each standard notice between other words, as it stands at the top of a file.
     names = [n for n in licenses.NOTICES if n.endswith(("-header", "-grant")) or n.startswith(("cc-by", "unlicense"))]
@@ -127,6 +133,24 @@ def test_encoding_equals_the_tokenizers_library(docs, empty):
     assert bpe.encode_and_decode(empty, file).count() == 0
 
 
+def test_encoding_of_very_long_white_space():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    text = "a" + " " * 1_200_000 + "b"
+    encoder = bpe.load_encoder(definition)
+    ids = encoder.encode(text)
+    assert ids == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids and encoder.decode(ids) == text
+
+
+def test_likeness_of_long_equal_words():
+    import pyarrow as pa
+
+    long, edited = (fingerprints.fingerprints(pa.array([t])) for t in ("same " * 200_000, "same " * 199_000 + "other"))
+    assert fingerprints.likeness(long, edited)[0] > 0.99
+
+
 def test_fingerprints(docs, empty):
     import pyarrow as pa
 

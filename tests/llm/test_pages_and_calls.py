@@ -23,6 +23,12 @@ def test_field_agrees_with_enumeration():
         assert np.allclose(total / total.sum(1, keepdims=True), chance[a:b]) and tuple(labels[a:b]) == best[1]
 
 
+def test_head_without_end_tag():
+    for page in ("<html><head><title>T</title><meta charset=x><p>One <b>two</b></p>", "<head><title>T</title><b>One</b> two",
+                 "<head><style>p {}</style> One two", "<head><script>x</script></head><body>One two"):
+        assert [b.text for b in pages.blocks(page)] == ["One two"]
+
+
 def test_main_text(spark):
     reader = pages.train()
     unseen = pages.labelled_pages(60, seed=99)
