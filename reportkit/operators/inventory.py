@@ -10,6 +10,8 @@ pass 365 for facts that hold daily totals.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,3 +156,18 @@ def prior_forward_l12m_doh(fact: DataFrame, date: str, value: str, inventory: Da
     """Trailing-12-month cover of the same month one year earlier, beside each month."""
     cur = forward_l12m_doh(fact, date, value, inventory)
     return _year_earlier(cur.select(D.month_index("month_start").alias(MI), "inventory", "days_on_hand"))
+
+
+def cover_on_dates(day_sales: DataFrame, stock: DataFrame, by: Sequence[str], days: int = 90) -> DataFrame:
+    """``stock`` with the mean day total of its group over the ``days`` days up to each row's own ``date``.
+
+    ``day_sales`` is ``(by, date, total)`` and ``stock`` any rows with ``by`` and
+    ``date``, on whatever dates they fall.  Both go into one ordered series per group,
+    so sparse days need no filling and no range join.  Days without a total are
+    skipped; without any the mean is NULL.
+    """
+    rows = day_sales.withColumn("_stock", F.lit(False)).unionByName(stock.withColumn("_stock", F.lit(True)), allowMissingColumns=True)
+    recent = Window.partitionBy(*by).orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    n = F.count("total").over(recent)
+    mean = F.when(n > 0, F.sum("total").over(recent).cast("double") / n)
+    return rows.withColumn("avg_daily_sales", mean).where("_stock").drop("_stock", "total")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.functions import dates as D
-from reportkit.functions.numbers import money
+from reportkit.functions.numbers import money, ratio
 from reportkit.operators import inventory as I
 from reportkit.operators import periods as P
 from reportkit.operators.periods import MI
@@ -61,6 +61,31 @@ def sales_inventory_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.align_months(sales, _inventory(spark, base_dir))
 
 
+
+def sales_daily_cover_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on hand of each site and product group on every snapshot date, against mean daily sales of 90 days.
+
+    Stores and products without a site or group count nowhere.  Sales are totalled
+    by day and code before the codes are looked up.
+    """
+    by = ["site_code", "product_group"]
+    sales = read_table(spark, base_dir, "revenue_lines", ["order_date", "store_code", "product_code", "amount"])
+    sites = read_table(spark, base_dir, "store_sites").where("site_code IS NOT NULL").select("store_code", "site_code")
+    groups = read_table(spark, base_dir, "product_groups").where("product_group IS NOT NULL").select("product_code", "product_group")
+    by_code = sales.where("order_date IS NOT NULL").groupBy("store_code", "product_code", F.col("order_date").alias("date")).agg(
+        F.sum("amount").alias("total"))
+    day_sales = by_code.join(P.checked_small_side(sites), "store_code").join(P.checked_small_side(groups), "product_code") \
+        .groupBy(*by, "date").agg(money(F.sum("total")).alias("total"))
+    snaps = read_table(spark, base_dir, "stock_snapshots", ["snapshot_id", *by, "snapshot_date", "snapshot_kind", "inventory_value"])
+    stock = snaps.dropDuplicates(["snapshot_id"]).groupBy(*by, F.col("snapshot_date").alias("date"), "snapshot_kind").agg(
+        money(F.sum("inventory_value")).alias("inventory"))
+    daily = F.col("avg_daily_sales_90")
+    return I.cover_on_dates(day_sales, stock, by, days=90).select(
+        *by, F.col("date").alias("snapshot_date"), "snapshot_kind", "inventory", F.col("avg_daily_sales").alias("avg_daily_sales_90")) \
+        .withColumns({"days_on_hand": ratio(F.col("inventory").cast("double"), daily * 12 / 365),
+                      "daily_cover": ratio(F.col("inventory").cast("double"), daily)})
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 
 _INVENTORY = """
@@ -119,3 +144,19 @@ s AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, CAST(
 SELECT COALESCE(s.month_start, inv.month_start) AS month_start, s.sales, COALESCE(s.sales_lines, 0) AS sales_lines,
   inv.inventory
 FROM s FULL OUTER JOIN inv ON s.month_start = inv.month_start"""
+
+SALES_DAILY_COVER_BY_SITE_SQL = """
+WITH d AS (
+  SELECT site_code, product_group, order_date, SUM(amount) AS s
+  FROM revenue_lines JOIN store_sites USING (store_code) JOIN product_groups USING (product_code)
+  WHERE order_date IS NOT NULL GROUP BY 1, 2, 3),
+i AS (
+  SELECT site_code, product_group, snapshot_date, snapshot_kind, SUM(inventory_value) AS inventory
+  FROM (SELECT DISTINCT ON (snapshot_id) * FROM stock_snapshots) GROUP BY 1, 2, 3, 4),
+t AS (
+  SELECT i.*, (SELECT AVG(CAST(s AS DOUBLE)) FROM d WHERE d.site_code = i.site_code AND d.product_group = i.product_group
+    AND order_date <= snapshot_date AND order_date > snapshot_date - 90) AS daily
+  FROM i)
+SELECT site_code, product_group, snapshot_date, snapshot_kind, CAST(inventory AS DECIMAL(38,2)), daily,
+  CASE WHEN daily <> 0 THEN inventory / (daily * 12 / 365) END, CASE WHEN daily <> 0 THEN inventory / daily END
+FROM t"""

@@ -9,6 +9,7 @@ from reportkit.plans import (accounts, calendar, files, gauges, inventory, mart,
 from tests.oracle_compare import duck, same_rows
 
 CASES = {
+    "sales_daily_cover_by_site": (inventory.sales_daily_cover_by_site, inventory.SALES_DAILY_COVER_BY_SITE_SQL),
     "account_version_history": (tables.account_version_history, tables.ACCOUNT_VERSION_HISTORY_SQL),
     "sales_mart_refresh": (mart.sales_mart_refresh, mart.SALES_MART_REFRESH_SQL),
     "store_scorecard_by_report_date": (scorecards.store_scorecard_by_report_date, scorecards.STORE_SCORECARD_BY_REPORT_DATE_SQL),
