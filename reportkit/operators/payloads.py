@@ -52,13 +52,28 @@ def extract_json_fields(df: DataFrame, col: str, fields: Mapping[str, str], keep
 # --- XML parsing (per-row helper, applied per Arrow batch) -------------------------------
 
 
+def _local(name: str) -> str:
+    """A name without the address of its namespace."""
+    return name.rpartition("}")[2]
+
+
 def _parse(text: str | None) -> ET.Element | None:
+    """The root of a well-formed body, else None; elements are named without their namespace.
+
+    So are attributes, unless two of one element would then share a name.
+    """
     if text is None:
         return None
     try:
-        return ET.fromstring(text)
+        root = ET.fromstring(text)
     except ET.ParseError:
         return None
+    for el in root.iter():
+        el.tag = _local(el.tag)
+        if any(name.startswith("{") for name in el.attrib):
+            names = [_local(name) for name in el.attrib]
+            el.attrib = {own if names.count(own) == 1 else name: value for own, (name, value) in zip(names, el.attrib.items())}
+    return root
 
 
 def _text(el: ET.Element | None) -> str | None:

@@ -83,3 +83,12 @@ def test_element_walk_children_only(spark):
     df = spark.createDataFrame([(1, "<r><a><b/></a><c/></r>"), (2, "<r")], "k long, x string")
     rows = PL.explode_xml_elements(df, "k", "x", children_only=True).orderBy("k", "position").collect()
     assert [(r.k, r.tag, r.depth) for r in rows] == [(1, "a", 1), (1, "c", 1), (2, None, None)]
+
+
+def test_elements_in_a_namespace(spark):
+    body = '<r xmlns="urn:a" xmlns:b="urn:b"><b:status b:x="1" y="2">ok</b:status><status b:x="1" x="2"/></r>'
+    df = spark.createDataFrame([(1, body)], "k int, x string")
+    assert PL.xml_first_tag_text(df, "k", "x", "status").first().value == "ok"
+    walked = PL.explode_xml_elements(df, "k", "x").orderBy("position").collect()
+    assert [(r.tag, r.attributes) for r in walked] == [
+        ("r", {}), ("status", {"x": "1", "y": "2"}), ("status", {"{urn:b}x": "1", "x": "2"})]
