@@ -9,6 +9,7 @@ against the tool's schema.
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections.abc import Mapping
 
@@ -25,12 +26,17 @@ _KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys, no spaces and no escapes beyond those JSON needs."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spaces and no escapes beyond those JSON needs; ValueError for numbers it can't hold."""
+    return _escaped(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def _escaped(text: str) -> str:
+    """Halves of surrogate pairs as escapes, since no text column can hold them."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def _is(value: object, kind: str) -> bool:
-    return isinstance(value, _KINDS[kind]) and (kind == "boolean" or not isinstance(value, bool))
+    return isinstance(value, _KINDS.get(kind, ())) and (kind == "boolean" or not isinstance(value, bool))
 
 
 def _mismatch(value: object, schema: Mapping, name: str) -> str | None:
@@ -63,12 +69,15 @@ def problem(arguments: str | None, schema: Mapping | None) -> tuple[str | None,
         return None, "unknown tool"
     try:
         given = json.loads(arguments or "")
-    except ValueError:
+        if not isinstance(given, dict):
+            return None, "arguments are not an object"
+        # A tool without properties takes no arguments.
+        wrong = _mismatch(given, {"properties": {}, **schema}, "")
+        return canonical(given), wrong and _escaped(wrong)
+    except ValueError:  # NaN and infinite numbers included
         return None, "arguments are not JSON"
-    if not isinstance(given, dict):
-        return None, "arguments are not an object"
-    # A tool without properties takes no arguments.
-    return canonical(given), _mismatch(given, {"properties": {}, **schema}, "")
+    except RecursionError:
+        return None, "arguments are nested too deeply"
 
 
 def _levels(calls: DataFrame) -> DataFrame:

@@ -71,3 +71,15 @@ def test_arguments_are_checked_inside():
         '{"unit":"m","at":[1,2],"to":{"x":1.5}}', '{"unit":"mile"}', '{"at":[1,"2"]}', '{"to":{}}', '{"to":{"x":"1"}}', '{"to":{"x":1,"y":2}}', '{"on":1}')]
     assert found == [None, "unit is not one of its values", "at[1] is not of type integer", "missing to.x", "to.x is not of type number",
                      "unexpected to.y", "unexpected on"]
+
+
+def test_odd_arguments_stop_nothing(spark):
+    # Made up for the test: half a surrogate pair, numbers that JSON lacks, very deep nesting, an unknown type.
+    given = ['{"a":"\\ud800"}', '{"a":NaN}', '{"a":1e999}', '{"a":' + "[" * 200_000 + "]" * 200_000 + "}", '{"\\udfff":1}']
+    events = spark.createDataFrame([(1, i, "assistant", None, f"c{i}", "add", a, None) for i, a in enumerate(given)],
+                                   "conv_id long, turn int, role string, text string, call_id string, tool string, arguments string, after string")
+    rows = tool_calls.link_calls(events, {"add": {"properties": {"a": {}}}}).orderBy("turn").collect()
+    assert [r.status for r in rows] == ["no result", "arguments are not JSON", "arguments are not JSON",
+                                        "arguments are nested too deeply", "unexpected \\udfff"]
+    assert "\\ud800" in rows[0].message
+    assert tool_calls.problem('{"a":1}', {"properties": {"a": {"type": "odd"}}})[1] == "a is not of type odd"
