@@ -7,11 +7,15 @@ An exact set-similarity join over the word sets of all lines:
 2. The words of a line are put in order of rarity, rare ones first.  Two lines
    that are alike enough share a word among the first few of each, their
    prefixes.  Rarity comes from word counts over all lines, in ``BUCKETS``
-   hashed counters of one byte, small enough to be part of the query.
-3. Each class is compared with the earliest class that shares one of its
-   ``LEADING`` rarest words, then those not yet removed with all earlier ones
-   that share a prefix word.  So a large group of near copies costs a few
-   comparisons per copy, not one per pair.
+   hashed counters of one byte, which each task gets once.
+3. Of each class, the two rarest words are taken, and ``DRAWN`` of the rarer half
+   by a fixed hash, which mostly takes the same ones of like classes.  Each class is compared
+   with the earliest one of which the same word was taken and with the ``BEFORE``
+   classes right before it, then those not yet removed with all earlier ones
+   that share a prefix word.
+   Copies that were each changed in another place are often alike to some of
+   the group but not to its first, so a large group costs a few comparisons per
+   copy, not one per pair.
 4. Length, position in the prefix and the parity of hashed words bound how much
    two lines can share; pairs that may still be alike are verified on their full
    word sets.
@@ -19,8 +23,6 @@ An exact set-similarity join over the word sets of all lines:
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,36 +30,48 @@ from reportkit.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BUCKETS = 1 << 16
-LEADING = 3
+DRAWN = 3
+BEFORE = 6
+WINDOW_ROWS = 1 << 16
 _BITS = 56
 _PARITIES = ("low", "high")
 
 
 def _split(line: Column) -> Column:
     """Words of a line, A-Z as a-z."""
-    return F.array_remove(F.split(F.translate(line, UPPER + "\t\x0b\x0c\r", LOWER + "    "), " "), "")
+    # Without other than ASCII characters, the much faster lower() does the same.
+    ascii_only = F.octet_length(line) == F.char_length(line)
+    low = F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, UPPER, LOWER))
+    spaced = F.when(line.rlike("[\\t\\x0b\\x0c\\r]"), F.translate(low, "\t\x0b\x0c\r", "    ")).otherwise(low)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _bucket(hashed: Column) -> Column:
-    return hashed.bitwiseAND(BUCKETS - 1)
+    return hashed.bitwiseAND(BUCKETS - 1).cast("int")
 
 
-def _rarity(docs: DataFrame) -> bytes:
-    """For each bucket of words, twice the binary logarithm of how often they occur in all texts."""
+def _rarity(docs: DataFrame) -> DataFrame:
+    """One row: for each bucket of words, twice the binary logarithm of how often they occur in all texts."""
     words = docs.select(F.explode(_split(F.translate("text", "\n", " "))).alias("word"))
-    levels = bytearray(BUCKETS)
-    for bucket, n in words.groupBy(_bucket(F.xxhash64("word"))).count().collect():
-        levels[bucket] = int(2 * math.log2(n))
-    return bytes(levels)
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).agg(F.count("*").alias("n"))
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"), F.lit(1).cast("long").alias("n"))
+    level = (2 * F.log2(F.max("n"))).cast("byte").alias("level")
+    levels = counts.unionByName(every).groupBy("bucket").agg(level)
+    return stored(levels.agg(F.sort_array(F.collect_list(F.struct("bucket", "level")))["level"].alias("levels")))
+
 
+def _with_words(lines: DataFrame, rarity: DataFrame) -> DataFrame:
+    """``lines`` with hashes of the line's distinct words, rarest first, instead of the line.
 
-def _words(line: Column, rarity: bytes) -> Column:
-    """Hashes of a line's distinct words, rarest first: the level of rarity stands in the highest bits."""
+    The level of rarity stands in the highest bits.
+    """
     def ranked(hashed: Column) -> Column:
-        level = F.ascii(F.substr(F.lit(rarity), (_bucket(hashed) + 1).cast("int"), F.lit(1)).cast("string"))
-        return F.shiftrightunsigned(hashed, 64 - _BITS) + level.cast("long") * F.lit(1 << _BITS)
+        return F.shiftrightunsigned(hashed, 64 - _BITS) + F.get("levels", _bucket(hashed)).cast("long") * F.lit(1 << _BITS)
 
-    return F.sort_array(F.array_distinct(F.transform(F.transform(_split(line), lambda word: F.xxhash64(word)), ranked)))
+    hashes = F.transform(_split(F.col("line")), lambda word: F.xxhash64(word))
+    words = F.sort_array(F.array_distinct(F.transform(hashes, ranked)))
+    # The table of levels is a subquery, which Spark works into the expression: it is no column of the rows.
+    return lines.select("*", rarity.scalar().alias("levels")).select(*[c for c in lines.columns if c != "line"], words.alias("words"))
 
 
 def _once(value: Column) -> Column:
@@ -75,6 +89,12 @@ def _parity(words: Column, half: int) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), flip)
 
 
+def _drawn(words: Column) -> Column:
+    """The two rarest words, and those of the rarer half whose hashes without the level are the smallest."""
+    half = F.transform(F.slice(words, 1, F.ceil(F.size(words) / 2).cast("int")), lambda word: word.bitwiseAND((1 << _BITS) - 1))
+    return F.array_union(F.slice(half, 1, 2), F.slice(F.sort_array(half), 1, DRAWN))
+
+
 def _may_match(percent: int) -> Column:
     """Length and position filters for a class ``x`` and an earlier one ``y`` that share a prefix word.
 
@@ -91,19 +111,30 @@ def _may_match(percent: int) -> Column:
             & ((100 + percent) * shared >= percent * total) & ((100 + percent) * apart <= (100 - percent) * total))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, rarity: bytes, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, rarity: DataFrame, percent: int) -> DataFrame:
     """The ``x`` lines of the pairs that are alike enough on their full word sets."""
     pairs = stored(pairs.select("x.id", "x.at", F.struct("y.id", "y.at").alias("y")).distinct())
     wanted = pairs.select("id", "at").unionByName(pairs.select("y.id", "y.at")).groupBy("id").agg(F.collect_set("at").alias("places"))
     lines = docs.join(wanted, "id").select("id", "places", F.split("text", "\n").alias("lines"))
-    sets = stored(lines.select("id", "lines", F.explode("places").alias("at")).where("at < size(lines)")
-                  .select("id", "at", _words(F.get("lines", "at"), rarity).alias("words")).dropDuplicates(["id", "at"]))
+    places = lines.select("id", "lines", F.explode("places").alias("at")).where("at < size(lines)")
+    sets = stored(_with_words(places.select("id", "at", F.get("lines", "at").alias("line")), rarity).dropDuplicates(["id", "at"]))
     both = pairs.join(sets, ["id", "at"]).join(
         sets.select(F.struct("id", "at").alias("y"), F.col("words").alias("others")), "y")
     common = F.size(F.array_intersect("words", "others"))
     return stored(both.where((100 + percent) * common >= percent * (F.size("words") + F.size("others"))).select("id", "at").distinct())
 
 
+def _neighbours(drawn: DataFrame, percent: int) -> DataFrame:
+    """Classes ``x`` with the earliest of those that have drawn the same word, and with the ones right before, where they may match."""
+    # A word of very many lines is split into parts of about WINDOW_ROWS; what that parts, the later join compares.
+    parts = F.ceil(F.count("*") / WINDOW_ROWS)
+    frequent = drawn.groupBy("word").agg(parts.alias("parts")).where("parts > 1")
+    rows = drawn.join(frequent, "word", "left").withColumn("part", F.pmod(F.hash("x.id", "x.at"), F.coalesce("parts", F.lit(1))))
+    order = Window.partitionBy("word", "part").orderBy("x.id", "x.at")
+    earlier = F.array(F.first("x").over(order), *[F.lag("x", n).over(order) for n in range(1, BEFORE + 1)])
+    return rows.select("x", earlier.alias("earlier")).select("x", F.explode("earlier").alias("y")).where(_may_match(percent))
+
+
 def first_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """The lines (``id``, ``at``) whose word set is less than ``percent`` like that of every earlier line (Jaccard).
 
@@ -115,9 +146,10 @@ def first_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     words = F.col("words")
     # The shortest line that can match has percent of the words; the prefix leaves one word fewer than both must share.
     prefix = F.slice(words, 1, (F.size(words) - F.ceil(F.size(words) * percent / 100) + 1).cast("int"))
-    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")) \
-        .select("id", "at", _once(_words(F.col("line"), rarity)).alias("words")).where(F.size("words") > 0)
-    line = F.struct("id", "at", F.size("words").alias("n"), _parity(words, 0).alias("low"), _parity(words, 1).alias("high"), F.transform(prefix, lambda word: F.hash(word)).alias("prefix"))
+    lines = _with_words(docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")), rarity) \
+        .select("id", "at", _once(words).alias("words")).where(F.size("words") > 0)
+    line = F.struct("id", "at", F.size("words").alias("n"), _parity(words, 0).alias("low"), _parity(words, 1).alias("high"), 
+                    F.transform(prefix, lambda word: F.hash(word)).alias("prefix"), _drawn(words).alias("drawn"))
     classes = stored(lines.select(F.xxhash64("words").alias("one"), F.xxhash64("words", F.lit(1)).alias("two"), line.alias("line"))
                      .groupBy("one", "two").agg(F.min("line").alias("line")).select("line.*"))
 
@@ -127,8 +159,8 @@ def first_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
             .select("word", "place", F.struct("id", "at", "n", left.cast("int").alias("left"), *_PARITIES).alias(name))
 
     left = F.col("n") - F.col("place")
-    earliest = postings(classes, left, "x").where(F.col("place") < LEADING).withColumn("y", F.min("x").over(Window.partitionBy("word")))
-    near_first = _verified(earliest.where(_may_match(percent)), docs, rarity, percent)
+    drawn = classes.select(F.struct("id", "at", "n", F.col("n").alias("left"), *_PARITIES).alias("x"), F.explode("drawn").alias("word"))
+    near_first = _verified(_neighbours(drawn, percent), docs, rarity, percent)
     marked = stored(classes.join(near_first.withColumn("gone", F.lit(True)), ["id", "at"], "left"))
     # Both sides of the join are the same rows, so Spark shuffles them once.
     left = F.when(F.col("gone"), -left).otherwise(left)
