@@ -30,7 +30,7 @@ from reportkit.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BUCKETS = 1 << 16
-DRAWN = 3
+DRAWN = 2
 BEFORE = 6
 WINDOW_ROWS = 1 << 16
 _BITS = 56
@@ -39,11 +39,11 @@ _PARITIES = ("low", "high")
 
 def _split(line: Column) -> Column:
     """Words of a line, A-Z as a-z."""
-    # Without other than ASCII characters, the much faster lower() does the same.
-    ascii_only = F.octet_length(line) == F.char_length(line)
-    low = F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, UPPER, LOWER))
-    spaced = F.when(line.rlike("[\\t\\x0b\\x0c\\r]"), F.translate(low, "\t\x0b\x0c\r", "    ")).otherwise(low)
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(_pieces(line), "")
+
+
+def _pieces(text: Column) -> Column:
+    return F.split(F.translate(text, UPPER + "\t\n\x0b\x0c\r", LOWER + "     "), " ")
 
 
 def _bucket(hashed: Column) -> Column:
@@ -52,7 +52,7 @@ def _bucket(hashed: Column) -> Column:
 
 def _rarity(docs: DataFrame) -> DataFrame:
     """One row: for each bucket of words, twice the binary logarithm of how often they occur in all texts."""
-    words = docs.select(F.explode(_split(F.translate("text", "\n", " "))).alias("word"))
+    words = docs.select(F.explode(_pieces(F.col("text"))).alias("word")).where("word <> ''")
     counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).agg(F.count("*").alias("n"))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"), F.lit(1).cast("long").alias("n"))
     level = (2 * F.log2(F.max("n"))).cast("byte").alias("level")
@@ -128,7 +128,7 @@ def _neighbours(drawn: DataFrame, percent: int) -> DataFrame:
     """Classes ``x`` with the earliest of those that have drawn the same word, and with the ones right before, where they may match."""
     # A word of very many lines is split into parts of about WINDOW_ROWS; what that parts, the later join compares.
     parts = F.ceil(F.count("*") / WINDOW_ROWS)
-    frequent = drawn.groupBy("word").agg(parts.alias("parts")).where("parts > 1")
+    frequent = stored(drawn.groupBy("word").agg(parts.alias("parts")).where("parts > 1"))
     rows = drawn.join(frequent, "word", "left").withColumn("part", F.pmod(F.hash("x.id", "x.at"), F.coalesce("parts", F.lit(1))))
     order = Window.partitionBy("word", "part").orderBy("x.id", "x.at")
     earlier = F.array(F.first("x").over(order), *[F.lag("x", n).over(order) for n in range(1, BEFORE + 1)])
