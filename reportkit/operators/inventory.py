@@ -171,3 +171,17 @@ def cover_on_dates(day_sales: DataFrame, stock: DataFrame, by: Sequence[str], da
     n = F.count("total").over(recent)
     mean = F.when(n > 0, F.sum("total").over(recent).cast("double") / n)
     return rows.withColumn("avg_daily_sales", mean).where("_stock").drop("_stock", "total")
+
+
+def planned_cover(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``t12`` and ``days_on_hand`` to the months of each group (``total`` sales and ``inventory``, either may be NULL).
+
+    ``inventory / (t12 * (1 + g) / 365)`` with ``g`` the growth of t12 over the 12
+    months before, 0 without such sales.  Months without a row count as months without sales.
+    """
+    w = Window.partitionBy(*by).orderBy(MI)
+    sums = monthly.withColumns({"t12": money(F.sum("total").over(w.rangeBetween(-11, 0))),
+                                "p12": F.sum("total").over(w.rangeBetween(-23, -12)).cast("double")})
+    t12 = F.col("t12").cast("double")
+    grown = t12 * (1 + F.coalesce(ratio(t12 - F.col("p12"), "p12"), F.lit(0.0))) / 365
+    return sums.withColumn("days_on_hand", ratio(F.col("inventory").cast("double"), grown)).drop("p12")

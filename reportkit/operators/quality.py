@@ -8,9 +8,10 @@ never has to fit in one task; nothing is collected.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -98,3 +99,34 @@ def resend_audit(df: DataFrame, key: str, ts: str) -> DataFrame:
         F.min(ts).alias(f"first_{ts}"), F.max(ts).alias(f"last_{ts}"))
     return out.where(F.col("copies") > 1).select(key, F.col("copies").cast("long"),
                                                  F.col("distinct_rows").cast("long"), f"first_{ts}", f"last_{ts}")
+
+
+def check_references(links: Sequence[tuple[str, DataFrame, Sequence[str]]], lookups: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    """One row per reference from a table's column to a lookup column, with what is wrong there.
+
+    ``links`` lists (table name, table, referring columns); ``lookups`` gives for
+    (table name, column) the one-column frame of values that it must hold.
+    Values are compared as text.  Each table is read and counted by value once
+    for all its columns, so the join sees no repeated value.
+    """
+    def name(table: str, column: str) -> Column:
+        return F.struct(F.lit(table).alias("from_table"), F.lit(column).alias("from_column")).alias("link")
+
+    def values(table: str, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        cells = F.array(*[F.struct(name(table, c), F.col(c).cast("string").alias("value")) for c in columns])
+        return df.select(F.explode(cells).alias("cell")).select("cell.*").groupBy("link", "value").agg(F.count("*").alias("rows"))
+
+    def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+        return functools.reduce(DataFrame.unionByName, frames)
+
+    used = stacked(values(table, df, columns) for table, df, columns in links)
+    known = stacked(df.select(name(*link), F.col(df.columns[0]).cast("string").alias("value")) for link, df in lookups.items()) \
+        .where("value IS NOT NULL").groupBy("link", "value").agg(F.count("*").alias("lookup_rows"))
+    # Every reference has a row, also one from an empty table.
+    every = used.sparkSession.range(1).select(F.explode(F.array(*[name(*link) for link in lookups])).alias("link"))
+    orphan = F.col("value").isNotNull() & F.col("lookup_rows").isNull()
+    found = used.join(known, ["link", "value"], "full").groupBy("link").agg(
+        F.sum("rows").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_rows"),
+        F.sum(F.when(orphan, F.col("rows"))).alias("orphan_rows"), F.count_if(orphan).alias("orphan_values"),
+        F.count_if(F.col("lookup_rows") > 1).alias("repeated_lookup_values"))
+    return every.join(found, "link", "left").select("link.*", *[F.coalesce(c, F.lit(0)).alias(c) for c in found.columns[1:]])

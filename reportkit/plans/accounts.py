@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportkit.functions.numbers import lenient_number
+from reportkit.functions.numbers import lenient_number, money
 from reportkit.operators import shape as SH
 from reportkit.operators.summaries import string_agg
 from reportkit.sources.tables import read_table
@@ -66,6 +66,29 @@ def staged_view_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """)
 
 
+def account_overview(master: DataFrame, lines: DataFrame, web_orders: DataFrame) -> DataFrame:
+    """One row per account found in the master, the sales lines or the web orders.
+
+    The three are stacked and aggregated once, so no source multiplies another
+    and an account may be missing from any of them.
+    """
+    def tagged(df: DataFrame, source: str, *cols: str) -> DataFrame:
+        return df.where("account_id IS NOT NULL").select("account_id", F.lit(source).alias("source"), *cols)
+
+    rows = tagged(master, "master", "account_name") \
+        .unionByName(tagged(lines, "line", "amount", "order_date"), allowMissingColumns=True) \
+        .unionByName(tagged(web_orders, "web", "amount", "order_date"), allowMissingColumns=True)
+
+    def of(source: str, value: str) -> Column:
+        return F.when(F.col("source") == source, F.col(value))
+
+    return rows.groupBy("account_id").agg(
+        F.min("account_name").alias("account_name"), F.count(of("master", "source")).alias("master_rows"),
+        money(F.sum(of("line", "amount"))).alias("line_sales"), F.count(of("line", "source")).alias("lines"),
+        money(F.sum(of("web", "amount"))).alias("web_sales"), F.count(of("web", "source")).alias("web_orders"),
+        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 
 RENAME_ACCOUNT_COLUMNS_SQL = """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportkit.functions import dates as D
@@ -10,6 +10,7 @@ from reportkit.functions.numbers import money, ratio
 from reportkit.operators import inventory as I
 from reportkit.operators import periods as P
 from reportkit.operators.periods import MI
+from reportkit.session import checkpointed
 from reportkit.sources.tables import read_table
 
 
@@ -60,6 +61,16 @@ def sales_inventory_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
         MI, money("total").alias("sales"), F.col("rows").alias("sales_lines"))
     return I.align_months(sales, _inventory(spark, base_dir))
 
+def _site_sales(spark: SparkSession, base_dir: str, period: Column) -> DataFrame:
+    """``total`` sales by site, product group and ``period``, a named part of the order date."""
+    sales = read_table(spark, base_dir, "revenue_lines", ["order_date", "store_code", "product_code", "amount"])
+    sites = read_table(spark, base_dir, "store_sites").where("site_code IS NOT NULL").select("store_code", "site_code")
+    groups = read_table(spark, base_dir, "product_groups").where("product_group IS NOT NULL").select("product_code", "product_group")
+    dated = sales.where("order_date IS NOT NULL").select("store_code", "product_code", "amount", period)
+    time = dated.columns[-1]
+    by_code = dated.groupBy("store_code", "product_code", time).agg(F.sum("amount").alias("total"))
+    return by_code.join(P.checked_small_side(sites), "store_code").join(P.checked_small_side(groups), "product_code") \
+        .groupBy("site_code", "product_group", time).agg(money(F.sum("total")).alias("total"))
 
 
 def sales_daily_cover_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,13 +80,7 @@ def sales_daily_cover_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
     by day and code before the codes are looked up.
     """
     by = ["site_code", "product_group"]
-    sales = read_table(spark, base_dir, "revenue_lines", ["order_date", "store_code", "product_code", "amount"])
-    sites = read_table(spark, base_dir, "store_sites").where("site_code IS NOT NULL").select("store_code", "site_code")
-    groups = read_table(spark, base_dir, "product_groups").where("product_group IS NOT NULL").select("product_code", "product_group")
-    by_code = sales.where("order_date IS NOT NULL").groupBy("store_code", "product_code", F.col("order_date").alias("date")).agg(
-        F.sum("amount").alias("total"))
-    day_sales = by_code.join(P.checked_small_side(sites), "store_code").join(P.checked_small_side(groups), "product_code") \
-        .groupBy(*by, "date").agg(money(F.sum("total")).alias("total"))
+    day_sales = _site_sales(spark, base_dir, F.col("order_date").alias("date"))
     snaps = read_table(spark, base_dir, "stock_snapshots", ["snapshot_id", *by, "snapshot_date", "snapshot_kind", "inventory_value"])
     stock = snaps.dropDuplicates(["snapshot_id"]).groupBy(*by, F.col("snapshot_date").alias("date"), "snapshot_kind").agg(
         money(F.sum("inventory_value")).alias("inventory"))
@@ -86,6 +91,30 @@ def sales_daily_cover_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
                       "daily_cover": ratio(F.col("inventory").cast("double"), daily)})
 
 
+def site_stock_planning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forward days on hand of each site and product group by month, a year earlier, and of the group over all sites.
+
+    The group's cover is worked out from its sums over all sites, not from the
+    sites' covers.  Months are those with a month-end snapshot.
+    """
+    by = ["site_code", "product_group"]
+    sales = _site_sales(spark, base_dir, D.month_index("order_date").alias(MI))
+    snaps = read_table(spark, base_dir, "stock_snapshots", ["snapshot_id", *by, "snapshot_date", "snapshot_kind", "inventory_value"])
+    stock = snaps.where("snapshot_kind = 'month_end'").dropDuplicates(["snapshot_id"]).select(
+        *by, D.month_index("snapshot_date").alias(MI), "inventory_value", F.lit(True).alias("stocked"))
+    # Both facts stacked and summed once: no join, and months with only one of them stay.
+    monthly = checkpointed(sales.unionByName(stock, allowMissingColumns=True).groupBy(*by, MI).agg(
+        money(F.sum("total")).alias("total"), money(F.sum("inventory_value")).alias("inventory"), F.max("stocked").alias("stocked")))
+    year_before = Window.partitionBy(*by).orderBy(MI).rangeBetween(-12, -12)
+    sites = I.planned_cover(monthly, by).withColumn("prior_days_on_hand", F.max(F.when(F.col("stocked"), F.col("days_on_hand"))).over(year_before))
+    all_sites = monthly.groupBy("product_group", MI).agg(money(F.sum("total")).alias("total"), money(F.sum("inventory")).alias("inventory"))
+    groups = I.planned_cover(all_sites, ["product_group"]).select(
+        F.col("product_group").alias("of_group"), F.col(MI).alias("of_month"), F.col("days_on_hand").alias("group_days_on_hand"))
+    same = F.col("product_group").eqNullSafe(F.col("of_group")) & (F.col(MI) == F.col("of_month"))
+    return sites.where("stocked").join(groups, same, "left").select(
+        *by, P.month_start_col(), "inventory", "t12", "days_on_hand", "prior_days_on_hand", "group_days_on_hand")
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 
 _INVENTORY = """
@@ -160,3 +189,30 @@ t AS (
 SELECT site_code, product_group, snapshot_date, snapshot_kind, CAST(inventory AS DECIMAL(38,2)), daily,
   CASE WHEN daily <> 0 THEN inventory / (daily * 12 / 365) END, CASE WHEN daily <> 0 THEN inventory / daily END
 FROM t"""
+
+SITE_STOCK_PLANNING_SQL = """
+WITH s AS (
+  SELECT site_code, product_group, date_trunc('month', order_date) AS m, amount
+  FROM revenue_lines JOIN store_sites USING (store_code) JOIN product_groups USING (product_code)
+  WHERE product_group IS NOT NULL AND site_code IS NOT NULL),
+i AS (
+  SELECT site_code, product_group, date_trunc('month', snapshot_date) AS m, SUM(inventory_value) AS inventory
+  FROM (SELECT DISTINCT ON (snapshot_id) * FROM stock_snapshots WHERE snapshot_kind = 'month_end') GROUP BY 1, 2, 3),
+every AS (SELECT site_code, product_group, m, inventory FROM i
+          UNION ALL SELECT NULL, product_group, m, SUM(inventory) FROM i GROUP BY 2, 3),
+t AS (
+  SELECT every.*,
+    (SELECT SUM(amount) FROM s WHERE (every.site_code IS NULL OR s.site_code = every.site_code) AND s.product_group = every.product_group
+       AND s.m <= every.m AND s.m > every.m - INTERVAL 12 MONTH) AS t12,
+    (SELECT SUM(amount) FROM s WHERE (every.site_code IS NULL OR s.site_code = every.site_code) AND s.product_group = every.product_group
+       AND s.m <= every.m - INTERVAL 12 MONTH AND s.m > every.m - INTERVAL 24 MONTH) AS p12
+  FROM every),
+c AS (
+  SELECT *, CAST(inventory AS DOUBLE) / NULLIF(CAST(t12 AS DOUBLE) * (1 + CASE WHEN p12 IS NULL OR p12 = 0 THEN 0
+    ELSE (CAST(t12 AS DOUBLE) - CAST(p12 AS DOUBLE)) / CAST(p12 AS DOUBLE) END) / 365, 0) AS doh
+  FROM t)
+SELECT c.site_code, c.product_group, CAST(c.m AS DATE), CAST(c.inventory AS DECIMAL(38,2)), CAST(c.t12 AS DECIMAL(38,2)), c.doh, b.doh, g.doh
+FROM c
+LEFT JOIN c b ON b.site_code = c.site_code AND b.product_group IS NOT DISTINCT FROM c.product_group AND b.m = c.m - INTERVAL 12 MONTH
+LEFT JOIN c g ON g.site_code IS NULL AND g.product_group IS NOT DISTINCT FROM c.product_group AND g.m = c.m
+WHERE c.site_code IS NOT NULL"""

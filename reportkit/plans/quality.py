@@ -54,6 +54,20 @@ def snapshot_resend_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.resend_audit(read_table(spark, base_dir, "stock_snapshots"), "snapshot_id", "received_at")
 
 
+def model_relationship_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing keys, keys without a match and repeated lookup keys of the reporting model's relationships."""
+    lines, master, feed, labels = (read_table(spark, base_dir, t) for t in ("revenue_lines", "account_master", "account_feed", "code_labels"))
+    codes = {kind: labels.where(F.col("code_type") == kind).select("code") for kind in ("status", "region")}
+    accounts = master.select("account_id")
+    return Q.check_references(
+        [("revenue_lines", lines, ["account_id", "store_code", "product_code"]), ("account_master", master, ["status_code", "region_code"]),
+         ("account_feed", feed, ["account_id", "status_code", "region_code"])],
+        {("revenue_lines", "account_id"): accounts, ("account_feed", "account_id"): accounts,
+         ("revenue_lines", "store_code"): read_table(spark, base_dir, "store_sites", ["store_code"]),
+         ("revenue_lines", "product_code"): read_table(spark, base_dir, "product_groups", ["product_code"]),
+         **{(table, f"{kind}_code"): codes[kind] for table in ("account_master", "account_feed") for kind in codes}})
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 
 _ALL_SALES_COLUMNS = ("line_id, order_no, line_no, order_date, date_key, order_type, account_id, store_code, "
@@ -96,3 +110,19 @@ SELECT snapshot_id, COUNT(*) AS copies,
   (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM stock_snapshots y WHERE y.snapshot_id = s.snapshot_id)) AS distinct_rows,
   MIN(received_at) AS first_received_at, MAX(received_at) AS last_received_at
 FROM stock_snapshots s GROUP BY snapshot_id HAVING COUNT(*) > 1"""
+
+_RELATIONSHIPS = [
+    ("revenue_lines", "account_id", "SELECT account_id AS k FROM account_master"),
+    ("account_feed", "account_id", "SELECT account_id AS k FROM account_master"),
+    ("revenue_lines", "store_code", "SELECT store_code AS k FROM store_sites"),
+    ("revenue_lines", "product_code", "SELECT product_code AS k FROM product_groups"),
+    *[(t, f"{c}_code", f"SELECT code AS k FROM code_labels WHERE code_type = '{c}'")
+      for t in ("account_master", "account_feed") for c in ("status", "region")],
+]
+
+MODEL_RELATIONSHIP_CHECK_SQL = " UNION ALL ".join(f"""
+SELECT '{table}', '{column}', COUNT(*), COUNT(*) - COUNT({column}),
+  COUNT(*) FILTER ({column} IS NOT NULL AND {column} NOT IN (SELECT k FROM ({lookup}) WHERE k IS NOT NULL)),
+  COUNT(DISTINCT {column}) FILTER ({column} NOT IN (SELECT k FROM ({lookup}) WHERE k IS NOT NULL)),
+  (SELECT COUNT(*) FROM (SELECT k FROM ({lookup}) WHERE k IS NOT NULL GROUP BY k HAVING COUNT(*) > 1))
+FROM {table}""" for table, column, lookup in _RELATIONSHIPS)

@@ -9,6 +9,8 @@ from reportkit.plans import (accounts, calendar, files, gauges, inventory, mart,
 from tests.oracle_compare import duck, same_rows
 
 CASES = {
+    "site_stock_planning": (inventory.site_stock_planning, inventory.SITE_STOCK_PLANNING_SQL),
+    "model_relationship_check": (quality.model_relationship_check, quality.MODEL_RELATIONSHIP_CHECK_SQL),
     "sales_daily_cover_by_site": (inventory.sales_daily_cover_by_site, inventory.SALES_DAILY_COVER_BY_SITE_SQL),
     "account_version_history": (tables.account_version_history, tables.ACCOUNT_VERSION_HISTORY_SQL),
     "sales_mart_refresh": (mart.sales_mart_refresh, mart.SALES_MART_REFRESH_SQL),
