@@ -27,7 +27,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNKNOWN = "und"
 TABLE = 1 << 16
-SPAN_CHARS = 400
 LETTERS = th.byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 
@@ -112,32 +111,33 @@ def predict(texts: pa.Array, model: crf.Model, names: list[str]) -> tuple[list[s
     return [names[b] if b >= 0 else UNKNOWN for b in best], score.clip(0, 1)
 
 
-def _spans(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int) -> tuple[list[str], list[str]]:
+def _spans(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int,
+           span_chars: int) -> tuple[list[str], list[str]]:
     """Spans of about ``per_language`` texts of each language, and their languages."""
     labelled = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
         .where("text is not null and lang is not null")
     counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     chance = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / float(1 << 40)
-    place = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.length("text") - SPAN_CHARS, F.lit(1))).cast("int") + 1
+    place = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.length("text") - span_chars, F.lit(1))).cast("int") + 1
     # One row per language, as many as the model has labels.
     rows = labelled.join(F.broadcast(counts), "lang").where(chance * F.col("n") < per_language) \
-        .select("id", "lang", F.substring("text", place, F.lit(SPAN_CHARS)).alias("text")).collect()
+        .select("id", "lang", F.substring("text", place, F.lit(span_chars)).alias("text")).collect()
     rows.sort(key=lambda r: (str(r.id), r.lang, r.text))
     return [r.text for r in rows], [r.lang for r in rows]
 
 
 def language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                   per_language: int = 300) -> tuple[crf.Model, list[str]]:
+                   per_language: int = 300, span_chars: int = 400) -> tuple[crf.Model, list[str]]:
     """Train on about ``per_language`` texts of each language, chosen by a hash of the id.
 
-    From each chosen text comes one span of ``SPAN_CHARS`` characters at a place
+    From each chosen text comes one span of ``span_chars`` characters at a place
     that also depends on the hash.  Rows without text or language are left out.
     """
-    return train(*_spans(labelled, id_col, text_col, lang_col, per_language))
+    return train(*_spans(labelled, id_col, text_col, lang_col, per_language, span_chars))
 
 
 def score_limit(labelled: DataFrame, model: crf.Model, names: list[str], id_col: str = "doc_id", text_col: str = "text",
-                lang_col: str = "lang", per_language: int = 300, below: float = 0.001) -> float:
+                lang_col: str = "lang", per_language: int = 300, below: float = 0.001, span_chars: int = 400) -> float:
     """The score that only a share ``below`` of correctly recognized texts stays under.
 
     ``labelled`` are texts the model has not seen, sampled as for
@@ -146,7 +146,7 @@ def score_limit(labelled: DataFrame, model: crf.Model, names: list[str], id_col:
     """
     if len(names) < 2:
         return 0.0
-    texts, own = _spans(labelled.where(F.col(id_col).isNotNull()), id_col, text_col, lang_col, per_language)
+    texts, own = _spans(labelled.where(F.col(id_col).isNotNull()), id_col, text_col, lang_col, per_language, span_chars)
     found, score = predict(pa.array(texts, pa.string()), model, names)
     right = score[np.array([f == o for f, o in zip(found, own)], bool)]
     return float(np.quantile(right, below)) if len(right) else 0.0
@@ -166,13 +166,16 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(True))
 
 
-def identify_languages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def identify_languages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+                       per_language: int = 300, span_chars: int = 400) -> DataFrame:
     """Learn from the labelled documents that are not held out, and predict all.
 
+    ``per_language`` and ``span_chars`` bound what is learned from, see
+    :func:`language_model`; predictions read whole texts.
     Returns a row per input row: id, ``held_out``, ``lang_pred`` and ``score``.
     Predictions see the text only.  Without any labelled text every text with a
     letter gets ``und``; an empty table gives no rows.
     """
-    model, names = language_model(df.where(~held_out(id_col)), id_col, text_col, lang_col)
+    model, names = language_model(df.where(~held_out(id_col)), id_col, text_col, lang_col, per_language, span_chars)
     return df.select(F.col(id_col), held_out(id_col).alias("held_out"), language_of(F.col(text_col), model, names).alias("_found")) \
         .select(F.col(id_col), "held_out", "_found.lang_pred", "_found.score")
