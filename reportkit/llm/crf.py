@@ -125,16 +125,37 @@ def best_labels(model: Model, scores: np.ndarray, first: np.ndarray) -> np.ndarr
     return labels
 
 
+def untrained(size: int, n_labels: int) -> Model:
+    """A model that finds all labels equally likely."""
+    return Model(np.zeros((size, n_labels), np.float32), np.zeros((n_labels, n_labels)), np.zeros(n_labels))
+
+
 def fit(features: Features, labels: np.ndarray, first: np.ndarray, size: int, n_labels: int,
         rounds: int = 25, rate: float = 0.5, decay: float = 1e-4) -> Model:
     """Maximum likelihood with a small quadratic penalty, by full-batch adaptive gradient steps."""
-    model = Model(np.zeros((size, n_labels), np.float32), np.zeros((n_labels, n_labels)), np.zeros(n_labels))
+    model = untrained(size, n_labels)
+    improve(model, squares(model), features, np.arange(len(labels)), labels, first, rounds, rate, decay)
+    return model
+
+
+def squares(model: Model) -> list[np.ndarray]:
+    """Sums of squared slopes, which shorten later steps; all 0 before the first one."""
+    return [np.zeros_like(a, np.float64) for a in (model.weights, model.transitions, model.start)]
+
+
+def improve(model: Model, seen: list[np.ndarray], features: Features, item: np.ndarray, labels: np.ndarray, first: np.ndarray,
+            rounds: int, rate: float = 0.5, decay: float = 1e-4) -> None:
+    """Take ``rounds`` steps of :func:`fit` on these items, changing ``model`` and ``seen``.
+
+    ``item`` tells which entry of ``features`` each item has, so that equal items share one.
+    """
+    size, n_labels = model.weights.shape
     truth = np.eye(n_labels)[labels]
     inner = np.flatnonzero(~first)
-    owner, seen = features.owner, [np.zeros_like(a, np.float64) for a in (model.weights, model.transitions, model.start)]
+    owner = features.owner
     moves = truth[inner - 1].T @ truth[inner]
     for _ in range(rounds):
-        scores = model.scores(features)
+        scores = model.scores(features)[item]
         forward, backward = messages(model, scores, first)
         chance = forward * backward
         chance /= chance.sum(1, keepdims=True)
@@ -142,10 +163,10 @@ def fit(features: Features, labels: np.ndarray, first: np.ndarray, size: int, n_
         pairs = forward[inner - 1][:, :, None] * np.exp(model.transitions - model.transitions.max()) * right[inner][:, None, :]
         pairs /= pairs.sum((1, 2), keepdims=True)
         miss = truth - chance
-        slopes = [np.stack([np.bincount(features.index, miss[owner, k], size) for k in range(n_labels)], 1),
+        missed = np.stack([np.bincount(item, miss[:, k], len(features.offset) - 1) for k in range(n_labels)], 1)
+        slopes = [np.stack([np.bincount(features.index, missed[owner, k], size) for k in range(n_labels)], 1),
                   moves - pairs.sum(0), miss[first].sum(0)]
         for value, slope, total in zip((model.weights, model.transitions, model.start), slopes, seen):
             slope = slope / len(labels) - decay * value
             total += slope * slope
             value += rate * slope / np.sqrt(total + 1e-12)
-    return model

@@ -13,10 +13,12 @@ strung together, so that languages change within a sequence.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.compute as pc
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNKNOWN = "und"
 TABLE = 1 << 16
+# Learning goes in steps of about BATCH_BYTES of text; the first ones are repeated, half as often each time.
+BATCH_BYTES, FIRST_ROUNDS = 1 << 17, 16
+PARTS = 64
+LEVELS = 10_000
 LETTERS = th.byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 
@@ -49,6 +55,17 @@ def word_features(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> crf.F
     return crf.Features(index, np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(start)))]))
 
 
+def _strung(n: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` words as spans of 4 to 24 in random order; a new sequence begins about every eighth span."""
+    cuts = np.cumsum(rng.integers(4, 25, n // 4 + 1))
+    cuts = np.concatenate([[0], cuts[cuts < n], [n]])
+    spans = rng.permutation(len(cuts) - 1)
+    order = np.concatenate([np.arange(cuts[s], cuts[s + 1]) for s in spans])
+    first = np.zeros(len(order), bool)
+    first[(np.cumsum(np.diff(cuts)[spans]) - np.diff(cuts)[spans])[::8]] = True
+    return order, first
+
+
 def train(texts: list[str], languages: list[str], seed: int = 5) -> tuple[crf.Model, list[str]]:
     """A model and its languages, from texts in one language each."""
     names = sorted(set(languages))
@@ -65,13 +82,7 @@ def train(texts: list[str], languages: list[str], seed: int = 5) -> tuple[crf.Mo
     start, end, label = (np.concatenate(v) if v else np.empty(0, np.int64) for v in (starts, ends, labels))
     if not len(start):
         return crf.Model(np.zeros((TABLE, 1), np.float32), np.zeros((1, 1)), np.zeros(1)), names[:1] or [UNKNOWN]
-    # Spans of 4 to 24 words in random order; a new sequence begins about every eighth span.
-    cuts = np.cumsum(rng.integers(4, 25, len(start) // 4 + 1))
-    cuts = np.concatenate([[0], cuts[cuts < len(start)], [len(start)]])
-    spans = rng.permutation(len(cuts) - 1)
-    order = np.concatenate([np.arange(cuts[s], cuts[s + 1]) for s in spans])
-    first = np.zeros(len(order), bool)
-    first[(np.cumsum(np.diff(cuts)[spans]) - np.diff(cuts)[spans])[::8]] = True
+    order, first = _strung(len(start), rng)
     features = word_features(np.concatenate(data), start, end)
     sizes = np.diff(features.offset)[order]
     begin = np.repeat(features.offset[order] - (np.cumsum(sizes) - sizes), sizes)
@@ -79,16 +90,22 @@ def train(texts: list[str], languages: list[str], seed: int = 5) -> tuple[crf.Mo
     return crf.fit(shuffled, label[order], first, TABLE, len(names)), names
 
 
-def word_languages(part: th.Slice, model: crf.Model) -> tuple[th.Words, np.ndarray]:
-    """The words of a slice of texts and the probability of each language for each word."""
-    found = th.words(part, LETTERS)
+def _distinct_features(part: th.Slice, found: th.Words) -> tuple[crf.Features, np.ndarray]:
+    """Features of the distinct words of a slice, and which of them each word is."""
     hashes = th.range_hashes(part.data, found.start, found.end)
     _, sample, word = np.unique(hashes, return_index=True, return_inverse=True)
     order = np.argsort(sample)  # hashing wants ascending positions
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
     at = sample[order]
-    scores = model.scores(word_features(part.data, found.start[at], found.end[at]))[place[word]]
+    return word_features(part.data, found.start[at], found.end[at]), place[word]
+
+
+def word_languages(part: th.Slice, model: crf.Model) -> tuple[th.Words, np.ndarray]:
+    """The words of a slice of texts and the probability of each language for each word."""
+    found = th.words(part, LETTERS)
+    features, word = _distinct_features(part, found)
+    scores = model.scores(features)[word]
     return found, crf.posteriors(model, scores, np.diff(found.row, prepend=-1) > 0)
 
 
@@ -136,20 +153,75 @@ def language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     return train(*_spans(labelled, id_col, text_col, lang_col, per_language, span_chars))
 
 
-def score_limit(labelled: DataFrame, model: crf.Model, names: list[str], id_col: str = "doc_id", text_col: str = "text",
-                lang_col: str = "lang", per_language: int = 300, below: float = 0.001, span_chars: int = 400) -> float:
-    """The score that only a share ``below`` of correctly recognized texts stays under.
-
-    ``labelled`` are texts the model has not seen, sampled as for
-    :func:`language_model`; rows without an id are left out.  0 if there are
-    none, or if the model knows fewer than two languages and so cannot tell.
+def _learned(names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A model of all texts of the task, in parts, each value times how often it was used, with those counts."""
+        model, task = crf.untrained(TABLE, len(names)), TaskContext.get().partitionId()
+        seen, rng = crf.squares(model), np.random.default_rng(task)
+        uses, words, starts, rounds = np.zeros(TABLE), 0, 0, FIRST_ROUNDS
+        for batch in batches:
+            label = pc.index_in(batch["lang"], pa.array(names, batch["lang"].type)).to_numpy(zero_copy_only=False)
+            for part in th.slices(batch["text"], BATCH_BYTES):
+                found = th.words(part, LETTERS)
+                if not len(found.start):
+                    continue
+                features, word = _distinct_features(part, found)
+                order, first = _strung(len(word), rng)
+                crf.improve(model, seen, features, word[order], label[part.first + found.row[order]], first, rounds)
+                rounds = max(rounds // 2, 1)
+                uses += np.bincount(features.index, np.bincount(word)[features.owner], TABLE)
+                words += len(word)
+                starts += int(first.sum())
+        if not words:
+            return
+        chain = np.concatenate([np.vstack([model.transitions, np.zeros(len(names))]) * words, [model.start * starts]])
+        chain = np.column_stack([chain, [words] * (len(names) + 1) + [starts]])
+        parts = [chain, *np.split(np.column_stack([model.weights * uses[:, None], uses]), PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([task] * len(parts), pa.int32()),
+                                          pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "task", "sums"])
+    return learn
+
+
+def _added(parts: pa.Table) -> pa.Table:
+    """The sum of one part of the models of all tasks, always in the same order."""
+    sums = sum(np.frombuffer(v, np.float64) for v in parts.sort_by("task")["sums"].to_pylist())
+    return pa.table({"part": parts["part"][:1], "sums": pa.array([sums.tobytes()], pa.binary())})
+
+
+def whole_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[crf.Model, list[str]]:
+    """Train on every word of all labelled texts.
+
+    Each task learns from its own texts, and the models are averaged; a weight
+    counts as often as the task met its feature.  Rows without text or language
+    are left out.
+    """
+    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")) \
+        .where("text is not null and lang is not null")
+    names = sorted(r.lang for r in rows.select("lang").distinct().collect())
+    sums = rows.mapInArrow(_learned(names), "part int, task int, sums binary").groupBy("part") \
+        .applyInArrow(_added, "part int, sums binary").collect() if names else []
+    if not sums:
+        return crf.untrained(TABLE, 1), names[:1] or [UNKNOWN]
+    chain, *weights = [np.frombuffer(r.sums, np.float64).reshape(-1, len(names) + 1) for r in sorted(sums, key=lambda r: r.part)]
+    chain, weights = (v[:, :-1] / np.maximum(v[:, -1:], 1) for v in (chain, np.concatenate(weights)))
+    return crf.Model(weights.astype(np.float32), chain[:len(names)], chain[-1]), names
+
+
+def score_limit(labelled: DataFrame, model: crf.Model, names: list[str], text_col: str = "text", lang_col: str = "lang",
+                below: float = 0.001) -> float:
+    """The score, in steps of 1 / ``LEVELS``, that at most a share ``below`` of all correctly recognized texts stays under.
+
+    ``labelled`` are texts the model has not seen.  0 if there are none, or if
+    the model knows fewer than two languages and so cannot tell.
     """
     if len(names) < 2:
         return 0.0
-    texts, own = _spans(labelled.where(F.col(id_col).isNotNull()), id_col, text_col, lang_col, per_language, span_chars)
-    found, score = predict(pa.array(texts, pa.string()), model, names)
-    right = score[np.array([f == o for f, o in zip(found, own)], bool)]
-    return float(np.quantile(right, below)) if len(right) else 0.0
+    found = labelled.select(F.col(lang_col).alias("lang"), language_of(F.col(text_col), model, names).alias("found"))
+    level = F.floor(F.col("found.score") * LEVELS).cast("int").alias("level")
+    # At most one row per level.
+    counts = sorted(found.where("found.lang_pred = lang").groupBy(level).count().collect())
+    under = np.cumsum([0] + [r["count"] for r in counts])
+    return max((r.level / LEVELS for r, n in zip(counts, under) if n <= below * under[-1]), default=0.0)
 
 
 def language_of(text: Column, model: crf.Model, names: list[str]) -> Column:

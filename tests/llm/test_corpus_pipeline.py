@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 import struct
 
+import pyarrow as pa
+
 import corpus_pipeline
+from reportkit.llm import languages
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -32,6 +36,29 @@ def test_known_language_rejects_other_languages_and_junk(spark, sf001):
     assert len(kept) - 1 >= 0.99 * docs.count()
 
 
+def test_language_is_learned_from_every_word_of_all_texts(spark):
+    # Words made up for the test from the same letters in both languages, so only the texts that hold a word tell its language.
+    made = random.Random(1)
+    words = {lang: ["".join(made.choices("abcdefghij", k=8)) for _ in range(2000)] for lang in ("aa", "bb")}
+    texts = [(i, " ".join(words[lang][i * 400:(i + 1) * 400]), lang, None) for lang in words for i in range(5)]
+    model, names = languages.whole_model(spark.createDataFrame([*texts, (10, None, "aa", None), (11, "some", None, None)], SCHEMA))
+    assert names == ["aa", "bb"]
+    for lang in words:
+        found, _ = languages.predict(pa.array([" ".join(words[lang][i:i + 5]) for i in range(0, 2000, 5)]), model, names)
+        assert found.count(lang) >= 0.97 * len(found)
+
+
+def test_score_limit_counts_every_text(spark):
+    texts = [(i, "uno dos tres" if i % 2 else "one two three", "es" if i % 2 else "en", None) for i in range(3000)]
+    docs = spark.createDataFrame([*texts, (-1, "one two tres", "en", None)], SCHEMA)
+    model, names = languages.whole_model(docs)
+    scores = dict(zip(("clear", "mixed"), languages.predict(pa.array(["one two three", "one two tres"]), model, names)[1]))
+    clear = min(scores["clear"], languages.predict(pa.array(["uno dos tres"]), model, names)[1][0])
+    # One text in 3,001 is less than a thousandth; of 501 it is more.
+    assert clear - 0.0002 <= languages.score_limit(docs, model, names) <= clear
+    assert scores["mixed"] - 0.0002 <= languages.score_limit(docs.where("doc_id < 500"), model, names) <= scores["mixed"]
+
+
 def test_known_language_keeps_texts_without_labels(spark):
     docs = spark.createDataFrame([(1, "some words", None, None), (2, "12 !?", None, None), (3, None, None, None)], SCHEMA)
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
