@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reportkit.llm import crf
 from reportkit.llm import texthash as th
+from reportkit.llm.tables import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -188,18 +189,20 @@ def _added(parts: pa.Table) -> pa.Table:
     return pa.table({"part": parts["part"][:1], "sums": pa.array([sums.tobytes()], pa.binary())})
 
 
-def whole_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[crf.Model, list[str]]:
+def whole_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                lang_col: str = "lang") -> tuple[crf.Model, list[str]]:
     """Train on every word of all labelled texts.
 
-    Each task learns from its own texts, and the models are averaged; a weight
-    counts as often as the task met its feature.  Rows without text or language
-    are left out.
+    Rows are dealt by a hash, so that each task learns from all languages, and
+    the models of the tasks are averaged; a weight counts as often as the task
+    met its feature.  Rows without text or language are left out.
     """
-    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")) \
+    rows = labelled.select(F.xxhash64(id_col, text_col).alias("dealt"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")) \
         .where("text is not null and lang is not null")
     names = sorted(r.lang for r in rows.select("lang").distinct().collect())
-    sums = rows.mapInArrow(_learned(names), "part int, task int, sums binary").groupBy("part") \
-        .applyInArrow(_added, "part int, sums binary").collect() if names else []
+    # In a fixed order, since each step starts from what the earlier ones learned.
+    learned = rows.repartition("dealt").sortWithinPartitions("dealt", "lang").mapInArrow(_learned(names), "part int, task int, sums binary")
+    sums = stored(learned.groupBy("part").applyInArrow(_added, "part int, sums binary")).collect() if names else []
     if not sums:
         return crf.untrained(TABLE, 1), names[:1] or [UNKNOWN]
     chain, *weights = [np.frombuffer(r.sums, np.float64).reshape(-1, len(names) + 1) for r in sorted(sums, key=lambda r: r.part)]
