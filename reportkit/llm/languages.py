@@ -110,10 +110,13 @@ def word_languages(part: th.Slice, model: crf.Model) -> tuple[th.Words, np.ndarr
     return found, crf.posteriors(model, scores, np.diff(found.row, prepend=-1) > 0)
 
 
-def predict(texts: pa.Array, model: crf.Model, names: list[str]) -> tuple[list[str], np.ndarray]:
-    """Language and mean probability of each text; ``und`` and 0 without a letter."""
+def predict(texts: pa.Array, model: crf.Model, names: list[str], slice_bytes: int = th.SLICE_BYTES) -> tuple[list[str], np.ndarray]:
+    """Language and mean probability of each text; ``und`` and 0 without a letter.
+
+    Whole texts are worked through about ``slice_bytes`` at a time; less takes less memory.
+    """
     best, score = np.full(len(texts), -1), np.zeros(len(texts))
-    for part in th.slices(texts):
+    for part in th.slices(texts, slice_bytes):
         found, chance = word_languages(part, model)
         count = np.diff(found.first)
         means = np.stack([np.bincount(found.row, chance[:, k], part.rows) for k in range(len(names))], 1) / np.maximum(count, 1)[:, None]
@@ -219,7 +222,7 @@ def score_limit(labelled: DataFrame, model: crf.Model, names: list[str], text_co
     """
     if len(names) < 2:
         return 0.0
-    found = labelled.select(F.col(lang_col).alias("lang"), language_of(F.col(text_col), model, names).alias("found"))
+    found = labelled.select(F.col(lang_col).alias("lang"), language_of(F.col(text_col), model, names, BATCH_BYTES).alias("found"))
     level = F.floor(F.col("found.score") * LEVELS).cast("int").alias("level")
     # At most one row per level.
     counts = sorted(found.where("found.lang_pred = lang").groupBy(level).count().collect())
@@ -227,10 +230,10 @@ def score_limit(labelled: DataFrame, model: crf.Model, names: list[str], text_co
     return max((r.level / LEVELS for r, n in zip(counts, under) if n <= below * under[-1]), default=0.0)
 
 
-def language_of(text: Column, model: crf.Model, names: list[str]) -> Column:
-    """A struct column with the language ``lang_pred`` and its ``score`` from 0 to 1."""
+def language_of(text: Column, model: crf.Model, names: list[str], slice_bytes: int = th.SLICE_BYTES) -> Column:
+    """A struct column with the language ``lang_pred`` and its ``score`` from 0 to 1; see :func:`predict`."""
     def apply(texts: pa.Array) -> pa.Array:
-        found, score = predict(texts, model, names)
+        found, score = predict(texts, model, names, slice_bytes)
         return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(score)], ["lang_pred", "score"])
 
     return F.arrow_udf(apply, "struct<lang_pred:string,score:double>")(text.cast("string"))

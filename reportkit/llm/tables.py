@@ -2,17 +2,41 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from reportkit.session import run_folder
+from reportkit.sources.storage import fs_and_path
+
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps read the files, so neither a second use nor a lost executor
-    computes the table again.
+    computes the table again.  What the write shuffled is removed right after it.
     """
-    folder = run_folder(df.sparkSession, "stored")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = run_folder(spark, "stored")
+    before = spark.conf.get(CLEAN_UP, None)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEAN_UP)
+        else:
+            spark.conf.set(CLEAN_UP, before)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _FOLDERS[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`stored` returned and that nothing reads any more."""
+    for table in tables:
+        fs, path = fs_and_path(_FOLDERS.pop(table))
+        fs.delete_dir(path)
