@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportkit.llm.tables import stored
+from reportkit.llm.tables import discard, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BUCKETS = 1 << 16
@@ -115,13 +115,16 @@ def _verified(pairs: DataFrame, docs: DataFrame, rarity: DataFrame, percent: int
     """The ``x`` lines of the pairs that are alike enough on their full word sets."""
     pairs = stored(pairs.select("x.id", "x.at", F.struct("y.id", "y.at").alias("y")).distinct())
     wanted = pairs.select("id", "at").unionByName(pairs.select("y.id", "y.at")).groupBy("id").agg(F.collect_set("at").alias("places"))
-    lines = docs.join(wanted, "id").select("id", "places", F.split("text", "\n").alias("lines"))
+    # The same kind of join at every size, so that a small run tells what a large one costs.
+    lines = docs.join(wanted.hint("merge"), "id").select("id", "places", F.split("text", "\n").alias("lines"))
     places = lines.select("id", "lines", F.explode("places").alias("at")).where("at < size(lines)")
     sets = stored(_with_words(places.select("id", "at", F.get("lines", "at").alias("line")), rarity).dropDuplicates(["id", "at"]))
     both = pairs.join(sets, ["id", "at"]).join(
         sets.select(F.struct("id", "at").alias("y"), F.col("words").alias("others")), "y")
     common = F.size(F.array_intersect("words", "others"))
-    return stored(both.where((100 + percent) * common >= percent * (F.size("words") + F.size("others"))).select("id", "at").distinct())
+    alike = stored(both.where((100 + percent) * common >= percent * (F.size("words") + F.size("others"))).select("id", "at").distinct())
+    discard(pairs, sets)
+    return alike
 
 
 def _neighbours(drawn: DataFrame, percent: int) -> DataFrame:
@@ -162,11 +165,14 @@ def first_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     drawn = classes.select(F.struct("id", "at", "n", F.col("n").alias("left"), *_PARITIES).alias("x"), F.explode("drawn").alias("word"))
     near_first = _verified(_neighbours(drawn, percent), docs, rarity, percent)
     marked = stored(classes.join(near_first.withColumn("gone", F.lit(True)), ["id", "at"], "left"))
+    discard(classes, near_first)
     # Both sides of the join are the same rows, so Spark shuffles them once.
     left = F.when(F.col("gone"), -left).otherwise(left)
     pairs = postings(marked, left, "x").drop("place").join(postings(marked, left, "y").drop("place"), "word").where(_may_match(percent))
     near_other = _verified(pairs, docs, rarity, percent)
-    return marked.where("gone is null").select("id", "at").join(near_other, ["id", "at"], "left_anti")
+    first = stored(marked.where("gone is null").select("id", "at").join(near_other, ["id", "at"], "left_anti"))
+    discard(marked, near_other, rarity)
+    return first
 
 
 def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -178,7 +184,9 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     same id count as one document.  An empty table gives no rows.
     """
     first = first_lines(df, id_col, text_col, percent).groupBy("id").agg(F.collect_set("at").alias("first"))
-    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # The text stands beside the row, not in it too.
+    rest = [F.col(f"`{c}`") for c in df.columns if c != text_col] or [F.col(id_col)]
+    rows = df.select(F.struct(*rest).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = rows.join(first, "id", "left").select("row", "id", "first", "text", F.split("text", "\n").alias("lines"))
     # Lines that are not first go, unless they have no words.
     every = F.sequence(F.lit(0), F.size("lines") - 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 import struct
@@ -9,7 +10,8 @@ import struct
 import pyarrow as pa
 
 import corpus_pipeline
-from reportkit.llm import languages
+from reportkit.llm import languages, repeated_lines
+from reportkit.session import shared_root
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -87,3 +89,12 @@ def test_columns_of_any_name_and_type(spark):
             kept = stage(spark, rows, "")
             assert kept.columns == docs.columns
             assert sorted(map(str, kept.collect())) == sorted(map(str, rows.collect()))
+
+
+def test_repeated_lines_leave_no_large_tables_behind(spark):
+    docs = spark.createDataFrame([(i, f"one two three four five six seven w{i}\nalone{i} b{i} c{i}", "en", "a") for i in range(50)], SCHEMA)
+    folders = f"{shared_root(spark)}/reportkit/stored/*".removeprefix("file:")
+    before = set(glob.glob(folders))
+    assert repeated_lines.drop_repeated_lines(docs).count() == 50
+    # The lines that stay, and the words that were split into parts.
+    assert len(set(glob.glob(folders)) - before) == 2
