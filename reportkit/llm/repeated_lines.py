@@ -12,7 +12,7 @@ An exact set-similarity join over the word sets of all lines:
    by a fixed hash, which mostly takes the same ones of like classes.  Each class is compared
    with the earliest one of which the same word was taken and with the ``BEFORE``
    classes right before it, then those not yet removed with all earlier ones
-   that share a prefix word.
+   of a similar length that share a prefix word.
    Copies that were each changed in another place are often alike to some of
    the group but not to its first, so a large group costs a few comparisons per
    copy, not one per pair.
@@ -23,12 +23,15 @@ An exact set-similarity join over the word sets of all lines:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportkit.llm.tables import discard, stored
+from reportkit.llm.tables import SHARED_KEYS, discard, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SPACES = "\t\n\x0b\x0c\r"
 BUCKETS = 1 << 16
 DRAWN = 2
 BEFORE = 6
@@ -43,7 +46,7 @@ def _split(line: Column) -> Column:
 
 
 def _pieces(text: Column) -> Column:
-    return F.split(F.translate(text, UPPER + "\t\n\x0b\x0c\r", LOWER + "     "), " ")
+    return F.split(F.translate(text, UPPER + SPACES, LOWER + " " * len(SPACES)), " ")
 
 
 def _bucket(hashed: Column) -> Column:
@@ -82,9 +85,9 @@ def _once(value: Column) -> Column:
 def _parity(words: Column, half: int) -> Column:
     """64 bits, each telling whether an odd number of words picks it; every word belongs to one of the two halves."""
     def flip(bits: Column, word: Column) -> Column:
-        own = F.shiftright(word, 30).bitwiseAND(1)
-        place = F.shiftright(word, 20).bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", own if half else 1 - own, place))
+        own = word.bitwiseAND(1)
+        # A shift goes by the last six bits of the hash.
+        return bits.bitwiseXOR(F.call_function("shiftleft", own if half else 1 - own, F.hash(word)))
 
     return F.aggregate(words, F.lit(0).cast("long"), flip)
 
@@ -95,25 +98,51 @@ def _drawn(words: Column) -> Column:
     return F.array_union(F.slice(half, 1, 2), F.slice(F.sort_array(half), 1, DRAWN))
 
 
+def _before() -> Column:
+    """Whether line ``y`` stands before line ``x``."""
+    return (F.col("y.id") < F.col("x.id")) | ((F.col("y.id") == F.col("x.id")) & (F.col("y.at") < F.col("x.at")))
+
+
 def _may_match(percent: int) -> Column:
-    """Length and position filters for a class ``x`` and an earlier one ``y`` that share a prefix word.
+    """Length and position filters for two classes ``x`` and ``y`` that share a prefix word.
 
     At the first word that two lines share, all they share still lies ahead; a
     pair that fails there cannot pass at a later word.  ``left`` counts the words
     from there on, and is negative for lines that need no more comparing.
     """
-    shared = F.least("x.left", F.abs("y.left"))
+    shared = F.least(F.abs("x.left"), F.abs("y.left"))
     total = F.col("x.n") + F.col("y.n")
     # Each word that only one of the lines has flips one bit, so at least this many words differ.
     apart = sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in _PARITIES), F.lit(0))
-    before = (F.col("y.id") < F.col("x.id")) | ((F.col("y.id") == F.col("x.id")) & (F.col("y.at") < F.col("x.at")))
-    return (before & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+    return ((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
             & ((100 + percent) * shared >= percent * total) & ((100 + percent) * apart <= (100 - percent) * total))
 
 
+def _sharing(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a line ``x`` and an earlier one ``y`` that share a prefix word (``word``) and may match, unless ``x`` needs no more comparing.
+
+    The longer line of a pair is looked up with its whole prefix, the shorter one
+    with the part of it that suffices for lines that are no shorter.  Both lengths
+    belong to the same or to neighbouring ones of classes that grow by a little
+    more than a match can, so lines of other lengths never meet.
+    """
+    length = F.coalesce(F.floor(F.log("line.n") / math.log(101 / percent)).cast("int"), F.lit(0))
+    # Both sides are the same rows until here, so Spark shuffles them once.
+    rows = rows.repartition("word")
+    longer = rows.select("word", length.alias("length"), F.col("line").alias("x"))
+    enough = (100 + percent) * F.abs("line.left") >= 2 * percent * F.col("line.n")
+    shorter = rows.select("word", F.explode_outer(F.when(enough, F.array(length, length + 1))).alias("length"), F.col("line").alias("y"))
+    ordered = (F.col("y.n") < F.col("x.n")) | ((F.col("y.n") == F.col("x.n")) & _before())
+    wanted = F.when(_before(), F.col("x.left")).otherwise(F.col("y.left")) > 0
+    # Rows with the same id may have two lines in one place, of which none is earlier.
+    apart = (F.col("x.id") != F.col("y.id")) | (F.col("x.at") != F.col("y.at"))
+    pairs = longer.join(shorter, ["word", "length"]).where(ordered & apart & wanted & _may_match(percent))
+    return pairs.select(F.when(_before(), F.col("x")).otherwise(F.col("y")).alias("x"), F.when(_before(), F.col("y")).otherwise(F.col("x")).alias("y"))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, rarity: DataFrame, percent: int) -> DataFrame:
     """The ``x`` lines of the pairs that are alike enough on their full word sets."""
-    pairs = stored(pairs.select("x.id", "x.at", F.struct("y.id", "y.at").alias("y")).distinct())
+    pairs = stored(pairs.select("x.id", "x.at", F.struct("y.id", "y.at").alias("y")).distinct(), SHARED_KEYS)
     wanted = pairs.select("id", "at").unionByName(pairs.select("y.id", "y.at")).groupBy("id").agg(F.collect_set("at").alias("places"))
     # The same kind of join at every size, so that a small run tells what a large one costs.
     lines = docs.join(wanted.hint("merge"), "id").select("id", "places", F.split("text", "\n").alias("lines"))
@@ -135,7 +164,7 @@ def _neighbours(drawn: DataFrame, percent: int) -> DataFrame:
     rows = drawn.join(frequent, "word", "left").withColumn("part", F.pmod(F.hash("x.id", "x.at"), F.coalesce("parts", F.lit(1))))
     order = Window.partitionBy("word", "part").orderBy("x.id", "x.at")
     earlier = F.array(F.first("x").over(order), *[F.lag("x", n).over(order) for n in range(1, BEFORE + 1)])
-    return rows.select("x", earlier.alias("earlier")).select("x", F.explode("earlier").alias("y")).where(_may_match(percent))
+    return rows.select("x", earlier.alias("earlier")).select("x", F.explode("earlier").alias("y")).where(_before() & _may_match(percent))
 
 
 def first_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -156,19 +185,15 @@ def first_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     classes = stored(lines.select(F.xxhash64("words").alias("one"), F.xxhash64("words", F.lit(1)).alias("two"), line.alias("line"))
                      .groupBy("one", "two").agg(F.min("line").alias("line")).select("line.*"))
 
-    def postings(of: DataFrame, left: Column, name: str) -> DataFrame:
-        # The likest other set has one word more; below that size only equal sets match, and those are one class.
-        return of.where(100 * F.col("n") >= percent * (F.col("n") + 1)).select("*", F.posexplode("prefix").alias("place", "word")) \
-            .select("word", "place", F.struct("id", "at", "n", left.cast("int").alias("left"), *_PARITIES).alias(name))
-
-    left = F.col("n") - F.col("place")
     drawn = classes.select(F.struct("id", "at", "n", F.col("n").alias("left"), *_PARITIES).alias("x"), F.explode("drawn").alias("word"))
     near_first = _verified(_neighbours(drawn, percent), docs, rarity, percent)
     marked = stored(classes.join(near_first.withColumn("gone", F.lit(True)), ["id", "at"], "left"))
     discard(classes, near_first)
-    # Both sides of the join are the same rows, so Spark shuffles them once.
-    left = F.when(F.col("gone"), -left).otherwise(left)
-    pairs = postings(marked, left, "x").drop("place").join(postings(marked, left, "y").drop("place"), "word").where(_may_match(percent))
+    # The likest other set has one word more; below that size only equal sets match, and those are one class.
+    rows = marked.where(100 * F.col("n") >= percent * (F.col("n") + 1)).select("*", F.posexplode("prefix").alias("place", "word"))
+    left = F.col("n") - F.col("place")
+    left = F.when(F.col("gone"), -left).otherwise(left).cast("int").alias("left")
+    pairs = _sharing(rows.select("word", F.struct("id", "at", "n", left, *_PARITIES).alias("line")), percent)
     near_other = _verified(pairs, docs, rarity, percent)
     first = stored(marked.where("gone is null").select("id", "at").join(near_other, ["id", "at"], "left_anti"))
     discard(marked, near_other, rarity)
@@ -191,7 +216,7 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Lines that are not first go, unless they have no words.
     every = F.sequence(F.lit(0), F.size("lines") - 1)
     others = F.array_except(every, F.coalesce("first", F.array().cast("array<int>")))
-    gone = F.filter(others, lambda at: F.size(_split(F.get("lines", at))) > 0)
+    gone = F.filter(others, lambda at: F.get("lines", at).rlike(f"[^ {SPACES}]"))
     kept = F.array_join(F.transform(F.array_except(every, gone), lambda at: F.get("lines", at)), "\n")
     text = F.when(F.col("id").isNull() | F.col("text").isNull(), F.col("text")).otherwise(kept)
     return found.select(*[text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in df.columns])

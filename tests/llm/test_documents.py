@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import struct
 
@@ -97,6 +98,33 @@ def test_short_repeated_lines(spark):
     assert got == {1: rows.first().text, 2: "\na b c", 3: "rights reserved.\na b"}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_repeated_lines_of_many_lengths(spark, percent):
+    # Made up for the test: families of lines, each line with other words changed, left out or added.
+    made = random.Random(percent)
+    lines = []
+    for family in range(12):
+        base = [f"f{family}w{i}" for i in range(made.randint(2, 60))]
+        for copy in range(25):
+            kept = [w for w in base if made.random() > 0.12] + [f"c{family}x{copy}y{i}" for i in range(made.randint(0, len(base) // 6))]
+            lines.append(" ".join([*kept, "common"]))
+    made.shuffle(lines)
+    sets = [frozenset(line.split()) for line in lines]
+    want = {i for i, s in enumerate(sets) if not any(100 * len(s & t) >= percent * len(s | t) for t in sets[:i])}
+    found = repeated_lines.first_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), percent=percent)
+    assert {r.id for r in found.collect()} == want
+
+
+def test_lines_of_other_lengths_never_meet(spark):
+    rows = spark.createDataFrame([(1, (1, 0, 10, 10, 0, 0)), (1, (2, 0, 11, 11, 0, 0)), (1, (2, 0, 12, 12, 0, 0)), (1, (3, 0, 40, 40, 0, 0))],
+                                 "word int, line struct<id:long,at:int,n:int,left:int,low:long,high:long>")
+    pairs = repeated_lines._sharing(rows, 80)
+    # Two lines stand in one place of rows with the same id: neither repeats the other.
+    assert sorted((r.x.n, r.y.n) for r in pairs.collect()) == [(11, 10), (12, 10)]
+    # The length is a key of the join, not only a condition on all pairs that share a word.
+    assert re.search(r"Join \[word#\d+, length#\d+\]", pairs._jdf.queryExecution().sparkPlan().toString())
+
+
 def test_licenses(docs, empty):
     found = {r.doc_id: r for r in licenses.scan_licenses(docs)[0].collect()}
     hit = found[9]
